@@ -1,0 +1,26 @@
+"""Small aggregate and comparison expressions."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """Sum the non-null values, giving 0 instead of null where there are none."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
+def filled(*columns: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this is pushed into file scans."""
+    return all_of(F.col(column).isNotNull() for column in columns)
