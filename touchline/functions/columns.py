@@ -1,4 +1,4 @@
-"""Small aggregate and comparison expressions."""
+"""Small general-purpose column expressions."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -24,3 +24,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def filled(*columns: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this is pushed into file scans."""
     return all_of(F.col(column).isNotNull() for column in columns)
+
+
+def evaluated_once(**values: Column) -> Column:
+    """Select `values` as columns in a way that later filters cannot be pushed through.
+
+    The optimizer would otherwise copy a costly expression into every filter that uses its result.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

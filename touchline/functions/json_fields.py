@@ -1,8 +1,8 @@
 """Strict reading of JSON records against declared fields.
 
-`from_json` cannot tell an absent key from a null, gives up on a whole document for one bad value
-and accepts text that is not JSON. Documents are therefore parsed once into Spark's variant type,
-which keeps each value's JSON type, and the declared fields are read from there.
+`from_json` cannot tell an absent key from a null or a number from a string, and it accepts text
+that is not JSON. Documents are therefore parsed once into Spark's variant type, which keeps each
+value's JSON type, and cast from there to their declared schema.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import any_of
+from touchline.functions.columns import evaluated_once
 
 BAD_JSON, MISSING_KEY, BAD_VALUE, TOO_LONG = "bad_json", "missing_key", "bad_value", "too_long"
 
@@ -42,56 +42,57 @@ class JsonField:
     type: str = "string"
     presence: Presence = Presence.OPTIONAL
 
+    @property
+    def is_integer(self) -> bool:
+        return self.type in ("int", "bigint")
 
-def evaluated_once(**values: Column) -> Column:
-    """Select `values` as columns in a way that later filters cannot be pushed through.
 
-    The optimizer would otherwise copy a costly expression into every filter that uses its result.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+def json_schema(fields: Sequence[JsonField]) -> str:
+    """The nested members that hold the fields. Integers stay variants, to check their JSON type."""
+    tree: dict = {}
+    for field in fields:
+        *parents, key = field.path.split(".")
+        node = tree
+        for parent in parents:
+            node = node.setdefault(parent, {})
+        node[key] = "variant" if field.is_integer else "string"
+
+    def members(node: dict) -> str:
+        return ", ".join(
+            f"`{key}`: {kind if isinstance(kind, str) else f'struct<{members(kind)}>'}"
+            for key, kind in node.items()
+        )
+
+    return members(tree)
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `document`: the text as a variant, or null unless it is exactly one JSON object."""
+def with_document(rows: DataFrame, text: Column, sql_type: str = "variant") -> DataFrame:
+    """Add `document`: the text as `sql_type`, or null unless it is exactly one JSON object."""
     # The parser stops after the first value. In an array, anything that follows is an error.
     enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(enclosed))
+    parsed = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(enclosed))
     is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
     return (
         rows.select("*", evaluated_once(_parsed=parsed))
-        .withColumn("document", F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant")))
+        .withColumn("document", F.when(is_whole, F.try_variant_get("_parsed", "$[0]", sql_type)))
         .drop("_parsed")
     )
 
 
-def member(record: Column | str, path: str, sql_type: str = "variant") -> Column:
-    """The value at a dotted path; null if it is absent or not of the type."""
-    return F.try_variant_get(record, f"$.{path}", sql_type)
-
-
-def elements(record: Column | str, path: str) -> Column:
-    """The elements of the array at a dotted path; null if there is no array."""
-    return member(record, path, "array<variant>")
+def is_integer_sql(variant: str) -> str:
+    """SQL that is true for a JSON integer of up to 64 bits, or a string of digits."""
+    json_type = f"schema_of_variant({variant})"
+    is_digits = f"try_cast({variant} AS string) RLIKE r'{DIGITS}'"
+    return f"({json_type} = 'BIGINT' OR {json_type} = 'STRING' AND {is_digits})"
 
 
-def is_integer(value: Column) -> Column:
-    """True for a JSON integer or a string of digits, however large."""
-    json_type = F.schema_of_variant(value)
-    text = value.try_cast("string")
-    return (
-        F.when(json_type == "BIGINT", True)
-        .when(json_type == "STRING", text.rlike(DIGITS))
-        .otherwise(text.rlike(r"\A-?[0-9]{19,}\z"))
-    )
-
-
-def readable(value: Column, sql_type: str) -> Column:
-    """Convert a variant, or give null. A time's zone suffix is ignored, not applied."""
-    if sql_type == "string":
-        return value.try_cast("string")
-    if sql_type == "timestamp_ntz":
-        return F.regexp_extract(value.try_cast("string"), _ISO_TIME, 1).try_cast(sql_type)
-    return F.when(is_integer(value), value.try_cast(sql_type))
+def _value_sql(field: JsonField, raw: str) -> str:
+    """SQL for a field's value, null if it is unreadable. A time's zone is ignored, not applied."""
+    if field.is_integer:
+        return f"if({is_integer_sql(raw)}, try_cast({raw} AS {field.type}), NULL)"
+    if field.type == "timestamp_ntz":
+        return f"try_cast(regexp_extract({raw}, r'{_ISO_TIME}', 1) AS timestamp_ntz)"
+    return raw
 
 
 def with_fields(
@@ -102,25 +103,25 @@ def with_fields(
     `reason` is the first of `missing_key`, `bad_value` and `too_long` that applies, else null.
     `max_lengths` may also name columns that `rows` already has.
     """
-    raw_names = {field: f"_json_{field.column}" for field in fields}
     values, missing, unreadable = {}, [], []
-    for field, name in raw_names.items():
-        raw = F.col(name)
-        values[field.column] = readable(raw, field.type)
-        if field.presence is not Presence.OPTIONAL:
-            missing.append(raw.isNull())
+    for field in fields:
+        raw = f"_json.{field.path}"
+        is_null = f"{raw} IS NULL"
+        if field.is_integer:
+            is_null = f"({is_null} OR is_variant_null({raw}))"
+        values[field.column] = F.expr(_value_sql(field, raw))
+        if field.presence is Presence.KEY:
+            missing.append(f"{raw} IS NULL AND variant_get({record}, '$.{field.path}') IS NULL")
         if field.presence is Presence.VALUE:
-            missing.append(F.is_variant_null(raw))
+            missing.append(is_null)
         if field.type != "string":
-            unreadable.append(F.isnull(field.column) & raw.isNotNull() & ~F.is_variant_null(raw))
-    reason = (
-        F.when(any_of(missing), MISSING_KEY)
-        .when(any_of(unreadable), BAD_VALUE)
-        .when(any_of(F.length(name) > limit for name, limit in max_lengths.items()), TOO_LONG)
-    )
+            unreadable.append(f"{field.column} IS NULL AND NOT {is_null}")
+    too_long = [f"length({column}) > {limit}" for column, limit in max_lengths.items()]
+    flaws = {MISSING_KEY: missing, BAD_VALUE: unreadable, TOO_LONG: too_long}
+    cases = (f"WHEN {' OR '.join(tests) or 'false'} THEN '{flaw}'" for flaw, tests in flaws.items())
     return (
-        rows.withColumns({name: member(record, field.path) for field, name in raw_names.items()})
+        rows.selectExpr("*", f"try_cast({record} AS struct<{json_schema(fields)}>) AS _json")
         .select("*", evaluated_once(**values))
-        .select("*", evaluated_once(reason=reason))
-        .drop(*raw_names.values())
+        .select("*", evaluated_once(reason=F.expr(f"CASE {' '.join(cases)} END")))
+        .drop("_json")
     )

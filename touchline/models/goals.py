@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled, sum_or_zero
+from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.matches import by_side, has_two_teams, is_finished
 from touchline.functions.times import time_literal
 from touchline.operators.games import match_sides

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled, sum_or_zero
+from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.events import GOAL, RED_CARD, is_type
 from touchline.functions.matches import (
     AWAY,

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ratings import decided_games
 from touchline.session import checkpointed

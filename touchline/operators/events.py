@@ -7,7 +7,7 @@ the pitch first collapse rows that agree in everything but the id.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.events import GOAL, RED_CARD, YELLOW_CARD, acting_side, is_type
 from touchline.functions.matches import AWAY, HOME, by_side, season_year
 from touchline.operators.games import finished_matches, match_sides

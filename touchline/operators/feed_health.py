@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.matches import month_start
 from touchline.functions.times import seconds_between
 from touchline.operators.messages import decode_messages

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.matches import has_two_teams
 from touchline.operators.games import match_sides, played_games, team_results
 from touchline.operators.ordered import as_of_join, greatest, ordered_groups, recent, row_count

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import sum_or_zero
 from touchline.functions.matches import has_two_teams
 from touchline.operators.games import finished_matches
 from touchline.session import checkpointed, shuffle_partitions, staging
@@ -31,24 +30,26 @@ class TeamGraph:
     size: int
     _edges: DataFrame
 
-    def with_inflow(self, state: DataFrame, value: Column) -> DataFrame:
+    def with_inflow(self, state: DataFrame, value: str) -> DataFrame:
         """Add `inflow`: the sum, over a team's incoming edges, of weight times the source's `value`.
 
-        `state` is `teams` with any further numeric columns.
+        `state` has a row per team, with `team_id`, `shards` and any other numeric columns; `value` is
+        a SQL expression over them.
         """
-        offers = state.select(
-            F.col("team_id").alias("source"),
-            F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-            value.alias("value"),
+        offers = state.selectExpr(
+            "team_id AS source", "explode(sequence(0, shards - 1)) AS shard", f"{value} AS value"
         )
         flows = self._edges.join(offers.hint("shuffle_hash"), ["source", "shard"]).selectExpr(
             "target AS team_id", "weight * value AS inflow"
         )
-        kept = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "team_id"]
+        # The flows have nulls in the state's columns, so summing those just carries them over.
+        summed = [*(column for column in state.columns if column != "team_id"), "inflow"]
         return (
-            state.unionByName(flows, allowMissingColumns=True)
+            state.selectExpr("*", "0D AS inflow")
+            .unionByName(flows, allowMissingColumns=True)
             .groupBy("team_id")
-            .agg(*kept, sum_or_zero("inflow").alias("inflow"))
+            .sum(*summed)
+            .toDF("team_id", *summed)
         )
 
 

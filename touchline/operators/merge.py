@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import all_of
+from touchline.functions.columns import all_of
 from touchline.schemas import TableSpec
 
 DELETED = "_deleted"

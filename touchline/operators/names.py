@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.events import plain_name
 from touchline.session import checkpointed
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import evaluated_once, filled
 from touchline.functions.times import MICROSECOND_FORMAT
 from touchline.session import shuffle_partitions
 
@@ -26,7 +26,8 @@ _DEFAULT_MIN_SLICE_ROWS = 2000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 10_000
-_SLICE = "_slice"
+_JSON_OPTIONS = {"timestampNTZFormat": MICROSECOND_FORMAT}
+_SLICE, _SORT_KEY = "_slice", "_sort_key_"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ class OrderedGroups:
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _order: Sequence[Column]
+    _order: Sequence[str]
     _is_sliced: bool
 
     def running(self, *, backwards: bool = False, **measures: Measure) -> "OrderedGroups":
@@ -123,7 +124,7 @@ class OrderedGroups:
             return replace(self, _rows=rows)
 
         def last(value: Column) -> Column:
-            return (F.min_by if backwards else F.max_by)(value, _tuple(self._order))
+            return (F.min_by if backwards else F.max_by)(value, F.struct(*self._order))
 
         slices = Window.partitionBy(*self._keys).orderBy(direction(_SLICE))
         summaries = [m.summary(F.col(name), last).alias(name) for name, m in measures.items()]
@@ -146,7 +147,7 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, *(key for key in self._order if key.startswith(_SORT_KEY)))
 
 
 def ordered_groups(
@@ -160,58 +161,55 @@ def ordered_groups(
     Choosing the cuts takes two narrow passes over the rows. If they are costly to compute,
     checkpoint them, or name as `sample_from` cheaper rows with much the same keys and order.
     """
-    order = [F.col(column) if isinstance(column, str) else column for column in order]
-    group = _tuple([F.lit(0), *map(F.col, keys)])
-    point = F.struct(group.alias("group"), _tuple(order).alias("order"))
-    cuts, count = _choose_cuts(rows if sample_from is None else sample_from, point)
-    if count:
-        rows = rows.withColumn(_SLICE, _slice_number(point, cuts, count))
-    return OrderedGroups(rows, keys, order, count > 0)
-
-
-def _tuple(columns: Sequence[Column]) -> Column:
-    return F.struct(*(column.alias(f"c{index}") for index, column in enumerate(columns)))
-
-
-def _choose_cuts(rows: DataFrame, point: Column) -> tuple[Column | None, int]:
-    """Return a sorted constant array of the points at which to cut, and its length."""
-    spark = rows.sparkSession
-    size = rows.count()
+    computed = {
+        f"{_SORT_KEY}{at}": column for at, column in enumerate(order) if isinstance(column, Column)
+    }
+    order = [column if isinstance(column, str) else f"{_SORT_KEY}{at}" for at, column in enumerate(order)]
+    point = F.struct(F.struct(F.lit(0), *keys).alias("group"), F.struct(*order).alias("order"))
+    points = (rows if sample_from is None else sample_from).withColumns(computed).select(point.alias("point"))
+    rows, cuts = rows.withColumns(computed), _choose_cuts(points)
+    return OrderedGroups(_with_slices(rows, point, cuts) if cuts else rows, keys, order, bool(cuts))
+
+
+def _choose_cuts(points: DataFrame) -> list[dict]:
+    """Return, as parsed JSON, the values of `point` at which to cut the oversized groups."""
+    spark = points.sparkSession
+    size = points.count()
     slices = min(
         size // int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
         _SLICES_PER_PARTITION * shuffle_partitions(spark),
         _MAX_SLICES,
     )
     if slices < 2:
-        return None, 0
+        return []
 
-    points = rows.select(point.alias("point"))
     stride = min(_SAMPLES_PER_SLICE, size // slices)
     sample = points.sample(fraction=stride * slices / size, seed=0)
-    quantiles = F.filter(F.sort_array(F.collect_list("point")), lambda _, at: at % stride == 0)
-    options = {"timestampNTZFormat": MICROSECOND_FORMAT}
-    candidates = json.loads(sample.select(F.to_json(quantiles, options)).first()[0])
+    evenly_spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, at: at % stride == 0)
+    quantiles = json.loads(sample.select(F.to_json(evenly_spaced, _JSON_OPTIONS)).first()[0])
 
     # A group that holds two neighbouring quantiles is larger than a slice. The others stay whole.
-    groups = [None, *(candidate["group"] for candidate in candidates), None]
-    cuts = [cut for at, cut in enumerate(candidates) if cut["group"] in (groups[at], groups[at + 2])]
-    cut_type = ArrayType(points.schema["point"].dataType)
-    return F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, options)), len(cuts)
+    groups = [None, *(quantile["group"] for quantile in quantiles), None]
+    return [cut for at, cut in enumerate(quantiles) if cut["group"] in (groups[at], groups[at + 2])]
 
 
-def _slice_number(point: Column, cuts: Column, count: int) -> Column:
-    """Number the slices of cut groups in order, by binary search; null for the other groups."""
+def _with_slices(rows: DataFrame, point: Column, cuts: list[dict]) -> DataFrame:
+    """Number the slices of cut groups in order; rows of the other groups get null.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        follows_cut = F.get(cuts, passed - 1)["group"] == point["group"]
-        precedes_cut = F.get(cuts, passed)["group"] == point["group"]
-        return F.when(follows_cut, 2 * passed).when(precedes_cut, 2 * passed + 1)
-
-    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, number)
+    This is a binary search for the number of cuts that a row has passed. It takes one projection
+    per step, because a higher-order function would not be compiled and runs many times slower.
+    """
+    [(_, point_type)] = rows.select(point).dtypes
+    bounds = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{point_type}>", _JSON_OPTIONS))
+    placed = rows.withColumns({"_cuts": bounds, "_point": point.cast(point_type), "_passed": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = f"_passed + {1 << bit}"
+        step = f"if(try_element_at(_cuts, {further}) <= _point, {further}, _passed)"
+        placed = placed.withColumn("_passed", F.expr(step))
+    number = """
+        CASE _point.group WHEN get(_cuts, _passed - 1).group THEN 2 * _passed
+                          WHEN get(_cuts, _passed).group THEN 2 * _passed + 1 END"""
+    return placed.select(*rows.columns, evaluated_once(**{_SLICE: F.expr(number)}))
 
 
 def with_line_numbers(

@@ -5,13 +5,13 @@ the record is sound. An unusable response gives a single row with null indexes a
 the reason. `sound` and `rejected` divide these rows, so nothing is lost between the two.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import any_of, filled
+from touchline.functions.columns import any_of, filled
 from touchline.functions.json_fields import (
     BAD_JSON,
     BAD_VALUE,
@@ -19,16 +19,13 @@ from touchline.functions.json_fields import (
     MISSING_KEY,
     JsonField,
     Presence,
-    elements,
-    is_integer,
-    member,
+    is_integer_sql,
+    json_schema,
     with_document,
     with_fields,
 )
 from touchline.schemas import COMPETITIONS, MATCHES, REJECTED_RECORDS, RESPONSE_KEY, TEAMS
 
-KINDS = ("competition", "teams", "matches", "standings")
-
 UNTRACKED, HTTP_ERROR = "untracked", "http_error"
 NO_COMPETITION, UNKNOWN_TEAM = "no_competition", "unknown_team"
 
@@ -68,6 +65,18 @@ STANDING_FIELDS = (
     JsonField("points", "points", "int", Presence.KEY),
 )
 
+# The members of each kind of body. Records stay variants, so that a bad one spoils only itself.
+BODY_SCHEMAS = {
+    "competition": json_schema(COMPETITION_FIELDS),
+    "teams": "teams: array<variant>",
+    "matches": "matches: array<variant>",
+    "standings": (
+        "season: struct<startDate: string>, "
+        "standings: array<struct<type: string, `table`: array<variant>>>"
+    ),
+}
+KINDS = tuple(BODY_SCHEMAS)
+
 # The type of the standings blocks that cover home and away games together.
 OVERALL_TABLE = "TOTAL"
 
@@ -95,63 +104,66 @@ def rejected(*records: DataFrame) -> DataFrame:
 
 
 def _opened(responses: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Add each response's `document`, its top-level `items` and the `problem` that bars its use."""
-    kind = F.col("kind")
-    is_tracked = filled("tracked_name") & kind.isin(*KINDS)
+    """Add each response's `document`, its number of `elements` and any `problem` barring its use."""
+    is_tracked = filled("tracked_name") & F.col("kind").isin(*KINDS)
     is_answered = F.col("http_status") == 200
-    has_id = is_integer(member("document", "id"))
-    items = (
-        F.when(kind == "competition", F.when(has_id, F.array("document")))
-        .when(kind == "teams", elements("document", "teams"))
-        .when(kind == "matches", elements("document", "matches"))
-        .when(filled("document"), F.coalesce(elements("document", "standings"), F.array()))
-    )
+    # An id that is an integer but too large spoils the record, not the response.
+    is_huge = "try_cast(document.id AS string) RLIKE '^-?[0-9]{19,}$'"
+    elements = f"""
+        CASE WHEN kind = 'competition' THEN if({is_integer_sql("document.id")} OR {is_huge}, 1, NULL)
+             WHEN kind = 'teams' THEN array_size(document.teams)
+             WHEN kind = 'matches' THEN array_size(document.matches)
+             WHEN document IS NOT NULL THEN coalesce(array_size(document.standings), 0)
+        END"""
     problem = (
         F.when(~is_tracked, UNTRACKED)
         .when(~is_answered, HTTP_ERROR)
         .when(F.isnull("document"), BAD_JSON)
-        .when(F.isnull("items"), MISSING_KEY)
+        .when(F.isnull("elements"), MISSING_KEY)
     )
-    named = responses.join(tracked.select("code", F.col("name").alias("tracked_name")), "code", "left")
+    named = responses.join(tracked.selectExpr("code", "name AS tracked_name"), "code", "left")
+    body = F.when(is_tracked & is_answered, F.col("body"))
     return (
-        with_document(named, F.when(is_tracked & is_answered, F.col("body")))
-        .withColumn("items", items)
+        with_document(named, body, f"struct<{', '.join(BODY_SCHEMAS.values())}>")
+        .withColumn("elements", F.expr(elements))
         .withColumn("problem", problem)
     )
 
 
 def scan_responses(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """Tell for each response why it is unusable, or else how many top-level elements it holds."""
-    return _opened(responses, tracked).select(
-        *RESPONSE_KEY, "problem", F.array_size("items").alias("elements")
-    )
+    return _opened(responses, tracked).select(*RESPONSE_KEY, "problem", "elements")
 
 
-def _items(responses: DataFrame, tracked: DataFrame, kind: str, *kept: Column | str) -> DataFrame:
-    """A `record` per top-level item of the usable responses, and a bare row per unusable one."""
-    heads = _opened(responses.where(F.col("kind") == kind), tracked).select(
-        *RESPONSE_KEY,
-        "fetched_at",
-        "problem",
-        F.when(filled("problem"), F.col("body")).alias("unusable_body"),
-        F.when(F.isnull("problem"), 0).alias("block_index"),
-        *kept,
-        "items",
-    )
-    return _exploded(heads)
-
+def _records(
+    responses: DataFrame, tracked: DataFrame, kind: str, blocks: str, *kept: str
+) -> DataFrame:
+    """A variant `record` per element of `blocks`, and a bare row per unusable response.
 
-def _exploded(rows: DataFrame) -> DataFrame:
+    `blocks` is SQL for an array of arrays of records; `kept` is SQL for further columns.
+    """
     return (
-        rows.select("*", F.posexplode_outer("items").alias("element_index", "record"))
-        .where(filled("problem") | filled("element_index"))
-        .drop("items")
+        _opened(responses.where(F.col("kind") == kind), tracked)
+        .selectExpr(
+            *RESPONSE_KEY,
+            "fetched_at",
+            "problem",
+            "if(problem IS NOT NULL, body, NULL) AS unusable_body",
+            *kept,
+            f"if(problem IS NULL, {blocks}, NULL) AS blocks",
+        )
+        .selectExpr("*", "posexplode_outer(blocks) AS (block_index, block)")
+        .selectExpr("*", "posexplode_outer(block) AS (element_index, record)")
+        .where("problem IS NOT NULL OR element_index IS NOT NULL")
+        .drop("blocks", "block")
     )
 
 
-def _validated(items: DataFrame, fields: Sequence[JsonField], max_lengths) -> DataFrame:
+def _validated(
+    records: DataFrame, fields: Sequence[JsonField], max_lengths: Mapping[str, int]
+) -> DataFrame:
     return (
-        with_fields(items, "record", fields, max_lengths)
+        with_fields(records, "record", fields, max_lengths)
         .withColumn("reason", F.coalesce("problem", "reason"))
         .drop("problem")
     )
@@ -159,33 +171,30 @@ def _validated(items: DataFrame, fields: Sequence[JsonField], max_lengths) -> Da
 
 def competition_records(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """A record per competition response. Name and code are the tracked ones, not the provider's."""
-    items = _items(responses, tracked, "competition", F.col("tracked_name").alias("name"))
-    return _validated(items, COMPETITION_FIELDS, COMPETITIONS.max_lengths)
+    whole_body = "array(array(try_parse_json(body)))"
+    records = _records(responses, tracked, "competition", whole_body, "tracked_name AS name")
+    return _validated(records, COMPETITION_FIELDS, COMPETITIONS.max_lengths)
 
 
 def team_records(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """A record per element of the team lists."""
-    return _validated(_items(responses, tracked, "teams"), TEAM_FIELDS, TEAMS.max_lengths)
+    records = _records(responses, tracked, "teams", "array(document.teams)")
+    return _validated(records, TEAM_FIELDS, TEAMS.max_lengths)
 
 
 def match_records(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """A record per element of the match lists; `with_competition` adds their competition."""
-    return _validated(_items(responses, tracked, "matches"), MATCH_FIELDS, MATCHES.max_lengths)
+    records = _records(responses, tracked, "matches", "array(document.matches)")
+    return _validated(records, MATCH_FIELDS, MATCHES.max_lengths)
 
 
 def standing_records(responses: DataFrame, tracked: DataFrame) -> DataFrame:
     """A record per entry of the overall tables; `with_competition` adds their competition."""
-    start = F.coalesce(member("document", "season.startDate", "string"), F.lit(DEFAULT_SEASON))
-    year = F.substring(start, 1, 4)
-    season = F.when(year.rlike(DIGITS), year.try_cast("int")).alias("season_year")
-    is_overall = member("record", "type", "string") == OVERALL_TABLE
-    blocks = (
-        _items(responses, tracked, "standings", season)
-        .withColumn("block_index", F.col("element_index"))
-        .withColumn("items", F.when(is_overall, elements("record", "table")))
-        .drop("element_index", "record")
-    )
-    return _validated(_exploded(blocks), STANDING_FIELDS, {}).withColumn(
+    tables = f"transform(document.standings, b -> if(b.type = '{OVERALL_TABLE}', b.`table`, NULL))"
+    year = f"left(coalesce(document.season.startDate, '{DEFAULT_SEASON}'), 4)"
+    season = f"if({year} RLIKE r'{DIGITS}', try_cast({year} AS int), NULL) AS season_year"
+    records = _records(responses, tracked, "standings", tables, season)
+    return _validated(records, STANDING_FIELDS, {}).withColumn(
         "reason", F.coalesce("reason", F.when(F.isnull("season_year"), BAD_VALUE))
     )
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.matches import (
     AWAY_TEAM,
     DRAW,

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled, sum_or_zero
+from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.matches import has_outcome, has_two_teams, month_start
 from touchline.operators.games import match_sides
 from touchline.operators.graph import team_graph
@@ -84,13 +84,13 @@ def win_graph_rank(matches: DataFrame, steps: int = 20, damping: float = 0.85) -
     with team_graph(defeats.selectExpr("opponent_id AS source", "team_id AS target")) as graph:
         size = max(graph.size, 1)
         unbeaten = sum_or_zero(F.when(F.col("outgoing") == 0, F.col("score")))
-        per_defeat = F.try_divide("score", "outgoing")
+        fixed = graph.teams.columns
         state = graph.teams.withColumn("score", F.lit(1 / size))
         state, figures = _checkpointed_with(state, unbeaten=unbeaten)
         for _ in range(steps):
             for_all = (1 - damping + damping * figures["unbeaten"]) / size
-            state = graph.with_inflow(state, per_defeat).select(
-                *graph.teams.columns, (for_all + damping * F.col("inflow")).alias("score")
+            state = graph.with_inflow(state, "try_divide(score, outgoing)").selectExpr(
+                *fixed, f"{for_all!r}D + {damping!r}D * inflow AS score"
             )
             state, figures = _checkpointed_with(state, unbeaten=unbeaten)
     return state.selectExpr("team_id", "incoming AS wins", "outgoing AS losses", "score")
@@ -121,7 +121,7 @@ def schedule_adjusted_win_rate(matches: DataFrame, tolerance: float = 1e-5) -> D
         )
         energy = stride = float("inf")
         for _ in range(_MAX_SOLVER_STEPS):
-            state, now = _checkpointed_with(graph.with_inflow(state, F.expr(scaled)), **figures)
+            state, now = _checkpointed_with(graph.with_inflow(state, scaled), **figures)
             if now["error"] <= tolerance:
                 return state.selectExpr("team_id", "outgoing AS games", "wins", "losses", "rating")
             momentum, energy = now["energy"] / energy, now["energy"]

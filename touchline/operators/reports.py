@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled, sum_or_zero
+from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.matches import HOME, HOME_TEAM, is_finished, match_goals, season_year
 from touchline.operators.games import best_win_rate_first, finished_matches, match_sides, team_names
 from touchline.operators.ordered import nulls_last, with_line_numbers

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import all_of, filled, sum_or_zero
+from touchline.functions.columns import all_of, filled, sum_or_zero
 from touchline.functions.matches import AWAY, HOME, has_two_teams, season_year
 from touchline.operators.games import finished_matches, match_sides, played_games
 from touchline.operators.ordered import as_of_join, greatest, ordered_groups, previous, row_count

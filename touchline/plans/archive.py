@@ -28,6 +28,9 @@ ARCHIVED_MONTHS = TableSpec(
 
 _ARCHIVED_EVENTS = LIVE_EVENTS.extended(event_month="date", edition="string")
 
+# What Spark calls the folder of a null partition value.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def archive_path(store: Store) -> str:
     return f"{store.root}/event_archive"
@@ -80,6 +83,22 @@ def read_archive(store: Store) -> DataFrame:
     )
 
 
+def superseded_editions(store: Store) -> list[str]:
+    """Return the folders of editions that do not count. Ask only while no archive job is running."""
+    current = {
+        (f"event_month={row.event_month or _UNDATED}", f"edition={row.edition}")
+        for row in store.read(ARCHIVED_MONTHS).collect()
+    }
+    root = Folder(store.spark, archive_path(store))
+    return [
+        f"{root.path}/{month}/{edition}"
+        for month in root.names()
+        if month.startswith("event_month=")
+        for edition in root.child(month).names()
+        if (month, edition) not in current
+    ]
+
+
 def archive_contents(archive: DataFrame) -> DataFrame:
     """Summarise each month of the archive, to reconcile it with the log."""
     return archive.groupBy("event_month").agg(

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.operators import payloads
 from touchline.operators.merge import changed_rows
 from touchline.operators.ordered import with_serial_ids
@@ -26,7 +26,7 @@ from touchline.schemas import (
     TEAMS,
     TableSpec,
 )
-from touchline.session import staging
+from touchline.session import concurrently, staging
 from touchline.sources.store import Store
 
 LOADED_TABLES = (COMPETITIONS, TEAMS, MATCHES, STANDINGS)
@@ -65,6 +65,15 @@ class Load:
     def standings(self) -> DataFrame:
         return self._staged(self._linked(payloads.standing_records(self._responses, self._tracked)))
 
+    def parents(self) -> list[DataFrame]:
+        """Parse the competitions and the teams side by side."""
+        return concurrently(self._store.spark, lambda: self.competitions, lambda: self.teams)
+
+    def children(self) -> list[DataFrame]:
+        """Parse the matches and the standings side by side."""
+        self.parents()
+        return concurrently(self._store.spark, lambda: self.matches, lambda: self.standings)
+
     def upsert_competitions(self) -> Changes:
         return self._upsert(COMPETITIONS, self.competitions)
 
@@ -87,13 +96,8 @@ class Load:
 
     def quarantine(self, *records: DataFrame) -> None:
         """Keep what was rejected among `records`, or else among everything, with its JSON text."""
-        records = records or (
-            self.competitions,
-            self.teams,
-            self.matches,
-            self.standings,
-            payloads.stray_responses(self._responses),
-        )
+        if not records:
+            records = (*self.parents(), *self.children(), payloads.stray_responses(self._responses))
         rejects = self._not_yet_in(REJECTED_RECORDS, payloads.rejected(*records), list(RESPONSE_KEY))
         self._store.table(REJECTED_RECORDS).append(rejects)
 
@@ -107,13 +111,15 @@ class Load:
 
     def _linked(self, records: DataFrame) -> DataFrame:
         """Resolve references against what is stored and what this load brings."""
+        competitions, teams = self.parents()
         sightings = (
             self._store.read(LOADED_RESPONSES)
             .where(filled("competition_id"))
-            .unionByName(payloads.competition_sightings(self.competitions))
+            .unionByName(payloads.competition_sightings(competitions))
         )
-        teams = self._store.read(TEAMS).select("id").union(payloads.sound(self.teams).select("id"))
-        return payloads.with_teams_checked(payloads.with_competition(records, sightings), teams.distinct())
+        known = self._store.read(TEAMS).select("id").union(payloads.sound(teams).select("id"))
+        placed = payloads.with_competition(records, sightings)
+        return payloads.with_teams_checked(placed, known.distinct())
 
     def _upsert(self, spec: TableSpec, records: DataFrame) -> Changes:
         table = self._store.table(spec)
@@ -163,12 +169,13 @@ def load_responses(store: Store, responses: DataFrame, tracked: DataFrame) -> di
     if pending is None:
         return {spec.name: Changes() for spec in LOADED_TABLES}
     with open_load(store, pending, tracked) as load:
-        changes = {
-            COMPETITIONS.name: load.upsert_competitions(),
-            TEAMS.name: load.upsert_teams(),
-            MATCHES.name: load.upsert_matches(),
-            STANDINGS.name: load.append_standings(),
-        }
-        load.quarantine()
+        load.parents()
+        competitions, teams, _ = concurrently(
+            store.spark, load.upsert_competitions, load.upsert_teams, load.children
+        )
+        matches, standings, _ = concurrently(
+            store.spark, load.upsert_matches, load.append_standings, load.quarantine
+        )
         load.mark_loaded()
-    return changes
+    changes = (competitions, teams, matches, standings)
+    return {spec.name: change for spec, change in zip(LOADED_TABLES, changes)}

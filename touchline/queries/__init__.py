@@ -1,4 +1,4 @@
-"""Every report and job as a function of `(spark, data_dir)`, where `data_dir` is a table export.
+"""Every report and job as a function of `(spark, data_dir)`, over a table export or a store.
 
 Jobs that write do so in a new store under the session's shared folder, and return what they wrote.
 Where plain SQL can state a result, the constant `<NAME>_SQL` beside the function does so, in DuckDB's

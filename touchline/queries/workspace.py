@@ -7,27 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import schemas
 from touchline.schemas import TableSpec
 from touchline.session import scratch_folder
-from touchline.sources.exports import read_export, spread, stream_export
+from touchline.sources.exports import is_exported, read_export, spread, stream_export
 from touchline.sources.store import Store
+from touchline.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """The tables of the export in `data_dir`."""
+    """The tables in `data_dir`, which holds a table export or a store. It is never written to."""
 
     spark: SparkSession
     data_dir: str
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return read_export(self.spark, self.data_dir, spec)
+        if is_exported(self.spark, self.data_dir, spec):
+            return read_export(self.spark, self.data_dir, spec)
+        return self._stored(spec).read()
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        return stream_export(self.spark, self.data_dir, spec)
+        if is_exported(self.spark, self.data_dir, spec):
+            return stream_export(self.spark, self.data_dir, spec)
+        return self._stored(spec).read_stream()
 
     def new_store(self, *starting_from: TableSpec) -> Store:
-        """A store in a scratch folder, empty but for the exported tables that it is `starting_from`."""
-        root = scratch_folder(self.spark, "store")
-        return Store.from_export(self.spark, root, self.data_dir, starting_from)
+        """A store in a scratch folder, empty but for the tables that it is `starting_from`."""
+        initial = {spec.name: self.read(spec) for spec in starting_from}
+        return Store(self.spark, scratch_folder(self.spark, "store"), initial)
+
+    def _stored(self, spec: TableSpec) -> Table:
+        table = Store(self.spark, self.data_dir).table(spec)
+        if not table.exists():
+            raise FileNotFoundError(f"{self.data_dir} has no table {spec.name}")
+        return table
 
     @property
     def competitions(self) -> DataFrame:

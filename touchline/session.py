@@ -3,8 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.folders import Folder
@@ -17,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -40,6 +44,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Submit independent steps to the cluster together and return their results in order.
+
+    An error is raised only once all steps have ended, so a retry never overlaps a running step.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import MATCHES, TableSpec
+from touchline.sources.folders import Folder
 
 # Tables whose name in an export differs from their name in a store.
 EXPORT_NAMES = {MATCHES.name: "stored_matches"}
@@ -16,6 +17,10 @@ def export_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{export_name(spec)}.parquet"
 
 
+def is_exported(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    return Folder(spark, export_path(folder, spec)).exists()
+
+
 def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read one table with its declared schema; columns that the export lacks are null."""
     return spark.read.schema(spec.ddl).parquet(export_path(folder, spec))

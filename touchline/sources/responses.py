@@ -1,13 +1,51 @@
-"""Provider responses saved as files: `<root>/<kind>/sync_id=<n>/code=<code>/<response_id>.json`."""
+"""The inputs of the load: the tracked competitions and the provider's saved responses.
+
+Responses are a Parquet table, or files named `<root>/<kind>/sync_id=<n>/code=<code>/<response_id>.json`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.times import utc_time
+from touchline.operators.payloads import KINDS
+from touchline.schemas import RESPONSES, TRACKED_COMPETITIONS
+from touchline.sources.exports import spread
+from touchline.sources.folders import Folder
+
+# The provider's codes for the competitions that are tracked unless a list is given, and their names.
+DEFAULT_COMPETITIONS = {
+    "CL": "Champions League",
+    "PL": "Premier League",
+    "PD": "La Liga",
+    "BL1": "Bundesliga",
+    "SA": "Serie A",
+}
 
 _FILE_PATH = r"/([^/]+)/sync_id=(\d+)/code=([^/]+)/([^/]+)\.json\z"
 
 
+def read_tracked(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """Read the tracked competitions from Parquet, or from a `.csv` file with the header `code,name`."""
+    if path is None:
+        return spark.createDataFrame(list(DEFAULT_COMPETITIONS.items()), TRACKED_COMPETITIONS.ddl)
+    reader = spark.read.schema(TRACKED_COMPETITIONS.ddl)
+    return reader.csv(path, header=True, escape='"') if path.endswith(".csv") else reader.parquet(path)
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved responses from a folder of JSON files, or else from a Parquet table."""
+    if _holds_files(spark, path):
+        return read_response_files(spark, path)
+    return spread(spark.read.schema(RESPONSES.ddl).parquet(path))
+
+
+def stream_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_responses`, as a stream that picks up files as they land in the folder."""
+    if _holds_files(spark, path):
+        return _as_responses(spark.readStream.text(_file_pattern(path), wholetext=True))
+    return spark.readStream.schema(RESPONSES.ddl).parquet(path)
+
+
 def read_response_files(spark: SparkSession, root: str) -> DataFrame:
     """Read the files in parallel, with the columns of the response table.
 
@@ -17,9 +55,8 @@ def read_response_files(spark: SparkSession, root: str) -> DataFrame:
     return _as_responses(spark.read.text(_file_pattern(root), wholetext=True))
 
 
-def stream_response_files(spark: SparkSession, root: str) -> DataFrame:
-    """Like `read_response_files`, as a stream that picks up files as they land."""
-    return _as_responses(spark.readStream.text(_file_pattern(root), wholetext=True))
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    return any(name in KINDS for name in Folder(spark, path).names())
 
 
 def _file_pattern(root: str) -> str:

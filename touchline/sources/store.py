@@ -5,9 +5,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.schemas import STORE_TABLES, TableSpec
-from touchline.sources.exports import read_export
-from touchline.sources.tables import Table
+from touchline.schemas import BASE_TABLES, STORE_TABLES, TableSpec
+from touchline.sources.exports import is_exported, read_export
+from touchline.sources.folders import Folder
+from touchline.sources.tables import Table, superseded_parts
 
 
 class Store:
@@ -25,11 +26,12 @@ class Store:
         self._initial = initial or {}
 
     @classmethod
-    def from_export(
-        cls, spark: SparkSession, root: str, export: str, specs: Iterable[TableSpec]
-    ) -> "Store":
-        """Open a store whose tables `specs` start from their copies in the folder `export`."""
-        return cls(spark, root, {spec.name: read_export(spark, export, spec) for spec in specs})
+    def from_export(cls, spark: SparkSession, root: str, export: str) -> "Store":
+        """Open a store whose base tables start from their copies, if any, in the folder `export`."""
+        exported = [spec for spec in BASE_TABLES if is_exported(spark, export, spec)]
+        if not exported:
+            raise FileNotFoundError(f"{export} holds no exported table")
+        return cls(spark, root, {spec.name: read_export(spark, export, spec) for spec in exported})
 
     def table(self, spec: TableSpec, initial: DataFrame | None = None) -> Table:
         """Open a table; `initial` is what it starts from if the store names nothing else."""
@@ -43,6 +45,11 @@ class Store:
         """Return where a streaming job saves its position; it belongs with the job's tables."""
         return f"{self.root}/checkpoints/{job}"
 
+    def superseded(self) -> list[str]:
+        """Return the folders that new readers no longer need, for a retention policy to remove."""
+        root = Folder(self.spark, self.root)
+        return [path for name in root.names() for path in superseded_parts(root.child(name))]
+
     def sql(
         self,
         statement: str,

@@ -4,8 +4,8 @@ Plain Parquet cannot be overwritten by a job that also reads it, and a repeated
 twice. So every write goes to a new numbered subfolder, a *part*, which is renamed into place once
 it is complete:
 
-    matches/00000001.full.          all rows; earlier parts no longer count
-    matches/00000002.upsert.        rows that take the place of those with the same key
+    matches/00000001.full           all rows; earlier parts no longer count
+    matches/00000002.upsert         rows that take the place of those with the same key
     live_events/00000002.append.b7  more rows, written under the label "b7"
 
 A table is either appended to or upserted, and has one writer at a time.
@@ -30,7 +30,7 @@ MAX_UPSERTS = 20
 # Writes for which a superseded part is kept, so that readers who started on it can finish.
 GRACE_WRITES = 200
 
-_PART_NAME = re.compile(rf"(\d+)\.({FULL}|{APPEND}|{UPSERT})\.(.*)")
+_PART_NAME = re.compile(rf"(\d+)\.({FULL}|{APPEND}|{UPSERT})\.?(.*)")
 _VERSION = "_version"
 
 
@@ -41,7 +41,23 @@ class Part(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.version:08d}.{self.kind}.{self.label}"
+        return f"{self.version:08d}.{self.kind}.{self.label}".rstrip(".")
+
+
+def _parts_in(folder: Folder) -> list[Part]:
+    found = filter(None, map(_PART_NAME.fullmatch, folder.names()))
+    return sorted(Part(int(name[1]), name[2], name[3]) for name in found)
+
+
+def _current(parts: list[Part]) -> list[Part]:
+    start = max((part.version for part in parts if part.kind == FULL), default=0)
+    return [part for part in parts if part.version >= start]
+
+
+def superseded_parts(table: Folder) -> list[str]:
+    """Return the paths of a table's parts that new readers no longer need."""
+    parts = _parts_in(table)
+    return [f"{table.path}/{part.name}" for part in parts[: len(parts) - len(_current(parts))]]
 
 
 class Table:
@@ -58,8 +74,7 @@ class Table:
 
     def parts(self) -> list[Part]:
         """Return the completed writes, oldest first."""
-        found = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return sorted(Part(int(name[1]), name[2], name[3]) for name in found)
+        return _parts_in(self._folder)
 
     def exists(self) -> bool:
         return bool(self.parts())
@@ -77,7 +92,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the rows as they are now; later writes do not change the result."""
-        parts = self._current_parts()
+        parts = _current(self.parts())
         if not parts:
             return self._initial_rows()
         rows = self._scan([part for part in parts if part.kind != UPSERT], self.spec)
@@ -86,6 +101,8 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """Follow a table that is only appended to."""
+        if any(part.kind != APPEND for part in self.parts()[1:]):
+            raise ValueError(f"{self.spec.name} has been changed in place and cannot be followed")
         return self._spark.readStream.schema(self.spec.ddl).parquet(f"{self._folder.path}/[0-9]*")
 
     def read_last_write(self) -> DataFrame:
@@ -127,19 +144,9 @@ class Table:
             self.replace(apply_changes(self._initial_rows(), changes, self.spec.key), label)
         elif not self.has(label):
             self._write(changes, UPSERT, label)
-            if len(self._current_parts()) > MAX_UPSERTS:
+            if len(_current(self.parts())) > MAX_UPSERTS:
                 self.replace(self.read(), label)
 
-    def superseded(self) -> list[str]:
-        """Return the folders that new readers no longer need, for a retention policy to remove."""
-        current = self._current_parts()
-        return [self._path(part) for part in self.parts() if part < current[0]]
-
-    def _current_parts(self) -> list[Part]:
-        parts = self.parts()
-        start = max((part.version for part in parts if part.kind == FULL), default=0)
-        return [part for part in parts if part.version >= start]
-
     def _path(self, part: Part) -> str:
         return f"{self._folder.path}/{part.name}"
 

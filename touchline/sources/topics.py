@@ -106,5 +106,13 @@ class FolderTopic:
         )
 
 
+def open_topic(address: str) -> KafkaTopic | FolderTopic:
+    """Return the topic at `kafka://host:port[,host:port][/name]`, or else in the folder `address`."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or DEFAULT_TOPIC)
+
+
 def _next_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.operators.merge import without_keys_of
 from touchline.operators.messages import decode_messages
 from touchline.operators.ordered import with_serial_ids
 from touchline.operators.payloads import sound
 from touchline.schemas import EVENT_VALUES, LIVE_EVENTS, REJECTED_MESSAGES, TableSpec
+from touchline.sources.exports import spread
 from touchline.sources.store import Store
 from touchline.streaming.runner import cached, start_job
 
+DEFAULT_GROUP = "touchline"
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "topic_offset")
 
 UNIQUE_EVENTS = TableSpec("unique_events", {**EVENT_VALUES, "event_day": "date"})
@@ -22,7 +24,7 @@ UNIQUE_EVENT_REJECTS = replace(REJECTED_MESSAGES, name="unique_event_rejects")
 
 
 def start_event_consumer(
-    messages: DataFrame, store: Store, every: str | None = None, group: str = "event_consumer"
+    messages: DataFrame, store: Store, every: str | None = None, group: str = DEFAULT_GROUP
 ) -> StreamingQuery:
     """Append every sound message to `live_events`, repeats and late ones included.
 
@@ -31,7 +33,7 @@ def start_event_consumer(
     events, rejects = store.table(LIVE_EVENTS), store.table(REJECTED_MESSAGES)
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(decode_messages(batch)) as decoded:
+        with cached(decode_messages(spread(batch))) as decoded:
             received, bad = decoded.agg(F.count("*"), F.count("reason")).first()
             if bad:
                 rejects.append(decoded.where(filled("reason")), label)
@@ -40,10 +42,12 @@ def start_event_consumer(
                 events.append(numbered, label)
             events.create()
 
-    return start_job(messages, store, group, write, every)
+    return start_job(messages, store, f"{LIVE_EVENTS.name}-{group}", write, every)
 
 
-def start_unique_events(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_unique_events(
+    messages: DataFrame, store: Store, every: str | None = None, group: str = DEFAULT_GROUP
+) -> StreamingQuery:
     """Append each distinct event to `unique_events` once, however late its copies come.
 
     The table itself is the memory of what has been seen, rather than a second copy of every event in
@@ -53,7 +57,7 @@ def start_unique_events(messages: DataFrame, store: Store, every: str | None = N
     day = F.col("event_day")
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(decode_messages(batch).withColumn("event_day", F.to_date("event_time"))) as decoded:
+        with cached(decode_messages(spread(batch)).withColumn("event_day", F.to_date("event_time"))) as decoded:
             days, bad = decoded.agg(F.collect_set(day), F.count("reason")).first()
             if bad:
                 rejects.append(decoded.where(filled("reason")), label)
@@ -62,4 +66,4 @@ def start_unique_events(messages: DataFrame, store: Store, every: str | None = N
             unseen = without_keys_of(distinct, seen, list(EVENT_VALUES))
             events.append(unseen.sortWithinPartitions(day), label)
 
-    return start_job(messages, store, UNIQUE_EVENTS.name, write, every)
+    return start_job(messages, store, f"{UNIQUE_EVENTS.name}-{group}", write, every)

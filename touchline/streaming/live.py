@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.events import GOAL, RED_CARD, VAR_REVIEW, YELLOW_CARD, acting_side, is_type
 from touchline.functions.matches import AWAY, HOME
 from touchline.operators.events import enrich_events

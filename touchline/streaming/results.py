@@ -11,6 +11,7 @@ from touchline.operators.form import FORM_LENGTH, check_form_length, latest_resu
 from touchline.operators.games import team_results
 from touchline.operators.merge import with_keys_of
 from touchline.schemas import MATCHES, REJECTED_RECORDS, TableSpec
+from touchline.sources.exports import spread
 from touchline.sources.store import Store
 from touchline.streaming.runner import cached, start_job
 
@@ -61,7 +62,7 @@ def start_match_results(
     results = store.table(MATCH_RESULTS, initial=stored)
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(payloads.with_json_text(payloads.match_records(batch, tracked))) as records:
+        with cached(payloads.with_json_text(payloads.match_records(spread(batch), tracked))) as records:
             store.table(MATCH_RESULT_REJECTS).append(payloads.rejected(records), label)
             with cached(newer_results(results.read(), payloads.sound(records))) as changes:
                 results.upsert(changes, label)

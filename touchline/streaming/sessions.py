@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.aggregates import filled
+from touchline.functions.columns import filled
 from touchline.functions.events import GOAL, is_type
 from touchline.operators.merge import DELETED
 from touchline.schemas import TableSpec
