@@ -35,6 +35,10 @@ HALF_TIME = 45
 # Every team starts with this many goalless draws, so few games mean a strength near 0.
 PRIOR_GAMES = 8
 
+# The regression starts as if from this many matches in which nothing foretold the outcome. That keeps
+# a short history from being overfitted, and every chance above 0.
+PRIOR_MATCHES = 120
+
 # A larger goal margin says no more about a team than this one.
 MAX_MARGIN = 4
 
@@ -78,16 +82,14 @@ def with_chances(examples: DataFrame, features: Sequence[str], is_training: Colu
     """
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("winner")) - 1
     on_grid = [(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name in features]
-    observed = examples.where(is_training & has_outcome()).select(label.alias("label"), *on_grid)
-    # One neutral match per outcome keeps every chance above 0 even if that outcome never occurred.
+    observed = examples.where(is_training & has_outcome()).groupBy(label.alias("label"), *on_grid).count()
     neutral = examples.sparkSession.range(len(OUTCOMES), numPartitions=1).select(
-        "id", *(F.lit(0.0) for _ in features)
+        "id", *(F.lit(0.0) for _ in features), F.lit(PRIOR_MATCHES // len(OUTCOMES))
     )
-    counts = checkpointed(observed.union(neutral).groupBy("label", *features).count())
-    weak_penalty = 1 / counts.agg(F.sum("count")).first()[0]
-    model = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=weak_penalty, maxIter=50, tol=1e-4
-    ).fit(counts.withColumn("features", array_to_vector(F.array(*features))))
+    counts = checkpointed(observed.union(neutral))
+    penalty = PRIOR_MATCHES / len(OUTCOMES) / counts.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(family="multinomial", weightCol="count", regParam=penalty, tol=1e-4)
+    model = regression.fit(counts.withColumn("features", array_to_vector(F.array(*features))))
 
     odds = [
         F.exp(_clamped(sum(w * F.col(name) for w, name in zip(weights, features)) + intercept, 15.0))
@@ -156,7 +158,8 @@ def half_time_chances(events: DataFrame, matches: DataFrame, train_before: datet
 def season_points_forecast(matches: DataFrame, as_of: datetime) -> DataFrame:
     """Forecast each team's final points in the season running at `as_of`, knowing no later result.
 
-    The forecast is the points so far plus the expected points of every remaining fixture.
+    The forecast is the points so far plus the expected points of every remaining fixture, allowing for
+    the share of past fixtures that were never decided.
     """
     is_past = F.col("match_date") < time_literal(as_of)
     season = as_of.year - (as_of.month < SEASON_START_MONTH)
@@ -167,7 +170,8 @@ def season_points_forecast(matches: DataFrame, as_of: datetime) -> DataFrame:
         .withColumns({"home_goals": F.lit(None), "away_goals": F.lit(None)})
     )
     won = sum_or_zero(F.when(is_finished(), F.col("points")))
-    expected = WIN_POINTS * by_side("p_home", "p_away") + DRAW_POINTS * F.col("p_draw")
+    decided = fixtures.where(is_past).agg((F.count_if(has_outcome()) + 1) / (F.count("*") + 1)).first()[0]
+    expected = decided * (WIN_POINTS * by_side("p_home", "p_away") + DRAW_POINTS * F.col("p_draw"))
     return (
         match_sides(fixtures)
         .groupBy("competition_id", "team_id")

@@ -1,8 +1,8 @@
 """Teams as points in a space of win rate, scoring and defence."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import filled
@@ -14,6 +14,8 @@ MIN_GAMES = 10
 MEASURES = ("win_rate", "goals_per_game", "clean_sheet_rate")
 AXES = tuple(f"scaled_{measure}" for measure in MEASURES)
 
+_SEEDS = 5
+
 
 def team_profiles(matches: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The `MEASURES` of teams with enough games, and as `AXES` the same in standard deviations."""
@@ -43,12 +45,23 @@ def similar_teams(matches: DataFrame, count: int = 5, min_games: int = MIN_GAMES
 def team_style_clusters(matches: DataFrame, count: int = 5, min_games: int = MIN_GAMES) -> DataFrame:
     """Divide the teams into `count` clusters of similar profiles with k-means."""
     profiles = team_profiles(matches, min_games)
-    if profiles.isEmpty():
-        return profiles.select("team_id", *MEASURES, F.lit(0).alias("cluster"))
-    features = array_to_vector(F.array(*AXES))
     # Equal profiles become one weighted point, so that they cannot seed several clusters.
-    distinct = profiles.groupBy(*AXES).count().withColumn("features", features)
-    model = KMeans(k=count, weightCol="count", maxIter=100, tol=5e-3, seed=1).fit(distinct)
-    return model.transform(profiles.withColumn("features", features)).select(
-        "team_id", *MEASURES, F.col("prediction").alias("cluster")
-    )
+    distinct = checkpointed(profiles.groupBy(*AXES).count())
+    if distinct.count() <= count:
+        own_cluster = F.row_number().over(Window.orderBy(*AXES)) - 1
+        clustered = profiles.join(distinct.withColumn("cluster", own_cluster), list(AXES))
+    else:
+        features = array_to_vector(F.array(*AXES))
+        model = _fit_clusters(distinct.withColumn("features", features), count)
+        clustered = model.transform(profiles.withColumn("features", features))
+    return clustered.select("team_id", *MEASURES, "cluster")
+
+
+def _fit_clusters(points: DataFrame, count: int) -> KMeansModel:
+    """Fit k-means, with another seed in the rare case that a cluster ends up empty."""
+    kmeans = KMeans(k=count, weightCol="count", predictionCol="cluster", maxIter=100, tol=5e-3)
+    for seed in range(_SEEDS):
+        model = kmeans.setSeed(seed).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == count:
+            break
+    return model

@@ -195,7 +195,7 @@ SYNC_COMPETITIONS_SQL = " UNION ALL ".join(
         ("competitions", "FROM competitions", UPSERT_COMPETITIONS_SQL),
         ("teams", "FROM teams", UPSERT_TEAMS_SQL),
         ("matches", "FROM stored_matches", UPSERT_MATCHES_SQL),
-        ("standings", "FROM standings", f"SELECT * EXCLUDE (sync_id) FROM ({APPEND_STANDINGS_SQL})"),
+        ("standings", "SELECT id FROM standings", f"SELECT stored_id FROM ({APPEND_STANDINGS_SQL})"),
     ]
 )
 
