@@ -3,10 +3,11 @@
 from collections import defaultdict
 from math import ceil, floor
 
-from tests.support import read_rows, run_sql
+from tests.support import bag, frame, read_rows, run_sql
 from touchline.operators.feed_health import coverage_by_period, daily_coverage_summaries
+from touchline.plans.refresh import update_feed_coverage
 from touchline.queries import events
-from touchline.schemas import LIVE_EVENTS
+from touchline.schemas import FEED_COVERAGE, LIVE_EVENTS
 
 
 def test_coverage_is_close_to_the_exact_counts(spark, export):
@@ -29,6 +30,7 @@ def test_coverage_is_close_to_the_exact_counts(spark, export):
 
 def test_summaries_stay_small_and_accurate_for_many_values(spark):
     log = spark.range(400_000).selectExpr(
+        "id",
         "id % 250000 AS match_id",
         "CAST(NULL AS string) AS team",
         "timestamp_ntz'2024-01-31' + make_dt_interval(CAST(id % 3 AS int)) AS event_time",
@@ -39,6 +41,15 @@ def test_summaries_stay_small_and_accurate_for_many_values(spark):
     assert abs(overall.approx_matches - 250_000) < 0.05 * 250_000 and overall.approx_teams == 0
 
 
+def test_later_events_are_merged_into_the_stored_summaries(spark, store, odd):
+    log = odd[LIVE_EVENTS.name]
+    for arrivals in (log[:200], log[200:], []):
+        store.table(LIVE_EVENTS).append(frame(spark, LIVE_EVENTS, arrivals))
+        update_feed_coverage(store)
+    at_once = daily_coverage_summaries(store.read(LIVE_EVENTS))
+    assert bag(coverage_by_period(store.read(FEED_COVERAGE))) == bag(coverage_by_period(at_once))
+
+
 def test_delay_quantiles_lie_at_their_ranks(spark, export):
     days = defaultdict(list)
     for message in run_sql(export, events.DECODED_MESSAGES).to_pylist():

@@ -25,7 +25,7 @@ from touchline.schemas import (
 )
 from touchline.sources.store import Store
 from touchline.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
-from touchline.streaming import consumer, live, results, sessions
+from touchline.streaming import alerts, consumer, live, results, sessions
 
 BATCHES = 3
 
@@ -67,7 +67,7 @@ def forget_commit(store, batch_id):
         (live.start_scoreboard, live.SCOREBOARD, streams.STREAM_SCOREBOARD_SQL),
         (live.start_event_rates, live.EVENT_RATES, streams.STREAM_EVENT_RATES_SQL),
         (live.start_event_enrichment, live.ENRICHED_EVENTS, streams.STREAM_ENRICH_EVENTS_SQL),
-        (live.start_goal_reviews, live.GOAL_REVIEWS, streams.STREAM_GOAL_REVIEWS_SQL),
+        (alerts.start_goal_reviews, alerts.GOAL_REVIEWS, streams.STREAM_GOAL_REVIEWS_SQL),
     ],
     ids=["scoreboard", "event_rates", "enriched_events", "goal_reviews"],
 )

@@ -20,7 +20,7 @@ from touchline.sources.jdbc import SETTINGS_PREFIX, Database
 from touchline.sources.responses import read_responses, read_tracked, stream_responses
 from touchline.sources.store import Store
 from touchline.sources.topics import open_topic
-from touchline.streaming import consumer, live, results, sessions
+from touchline.streaming import alerts, consumer, live, results, sessions
 
 PAGES = {
     "overview": pages.overview_page,
@@ -34,7 +34,7 @@ LIVE_VIEWS = {
     live.SCOREBOARD.name: live.start_scoreboard,
     live.EVENT_RATES.name: live.start_event_rates,
     live.ENRICHED_EVENTS.name: live.start_event_enrichment,
-    live.GOAL_REVIEWS.name: live.start_goal_reviews,
+    alerts.GOAL_REVIEWS.name: alerts.start_goal_reviews,
     sessions.MATCH_SESSIONS.name: sessions.start_match_sessions,
 }
 

@@ -20,7 +20,7 @@ DIGITS = r"\A[0-9]+\z"
 
 # An ISO-8601 date with an optional time of day (together group 1) and an optional zone.
 _ISO_TIME = (
-    r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 _END_MARK = "end of document"
 

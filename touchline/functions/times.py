@@ -1,6 +1,6 @@
 """Arithmetic on times without a zone that never passes through the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +16,18 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def interval(length: timedelta) -> Column:
+    return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
+
+
+def slot_start(time: str, length: timedelta) -> Column:
+    """The start of the slot that holds `time`, when the clock is cut into slots of one length."""
+    return F.window(time, f"{length.total_seconds():.6f} seconds").start
+
+
 def utc_time(instant: Column) -> Column:
     """What a clock in UTC shows at a `timestamp`."""
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    since_epoch = F.unix_micros(instant) * interval(timedelta(microseconds=1))
     return time_literal(datetime(1970, 1, 1)) + since_epoch
 
 

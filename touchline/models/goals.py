@@ -9,6 +9,7 @@ from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.matches import by_side, has_two_teams, is_finished
 from touchline.functions.times import time_literal
 from touchline.operators.games import match_sides
+from touchline.operators.joins import splittable_join
 from touchline.session import checkpointed
 
 # Every team starts with this many goals at the average rate, so few games mean a factor near 1.
@@ -18,7 +19,7 @@ PRIOR_GOALS = 12.0
 def _with_factors(rows: DataFrame, factors: DataFrame, team: str, prefix: str) -> DataFrame:
     """Add the attack and defence of the team in the column `team`; an unseen team is average."""
     names = [f"{prefix}_attack", f"{prefix}_defence"]
-    return rows.join(factors.toDF(team, *names), team, "left").fillna(1.0, names)
+    return splittable_join(rows, factors.toDF(team, *names), [team], "left").fillna(1.0, names)
 
 
 def expected_goals(matches: DataFrame, train_before: datetime) -> DataFrame:

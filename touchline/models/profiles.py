@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import filled
+from touchline.operators.joins import splittable_join
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ratings import decided_games
 from touchline.session import checkpointed
@@ -49,7 +50,7 @@ def team_style_clusters(matches: DataFrame, count: int = 5, min_games: int = MIN
     distinct = checkpointed(profiles.groupBy(*AXES).count())
     if distinct.count() <= count:
         own_cluster = F.row_number().over(Window.orderBy(*AXES)) - 1
-        clustered = profiles.join(distinct.withColumn("cluster", own_cluster), list(AXES))
+        clustered = splittable_join(profiles, distinct.withColumn("cluster", own_cluster), AXES)
     else:
         features = array_to_vector(F.array(*AXES))
         model = _fit_clusters(distinct.withColumn("features", features), count)

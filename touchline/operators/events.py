@@ -11,6 +11,7 @@ from touchline.functions.columns import filled
 from touchline.functions.events import GOAL, RED_CARD, YELLOW_CARD, acting_side, is_type
 from touchline.functions.matches import AWAY, HOME, by_side, season_year
 from touchline.operators.games import finished_matches, match_sides
+from touchline.operators.joins import splittable_join
 from touchline.operators.ordered import greatest, nulls_last, ordered_groups, total
 from touchline.schemas import EVENT_VALUES
 
@@ -119,32 +120,29 @@ def red_card_impact(events: DataFrame) -> DataFrame:
         events.where(is_type(GOAL, RED_CARD) & filled("match_id", "team", "minute"))
     )
 
-    def goals_around_cards(scope: str, *keys: str) -> DataFrame:
+    def with_goals_around(cards: DataFrame, scope: str, *keys: str) -> DataFrame:
         whole_match = Window.partitionBy(*keys)
         before = F.sum("goals").over(whole_match.orderBy("minute"))
-        return (
+        after = F.sum("goals").over(whole_match) - before
+        minutes = (
             moments.groupBy(*keys, "minute")
-            .agg(F.count_if(is_type(GOAL)).alias("goals"), F.bool_or(is_type(RED_CARD)).alias("card"))
-            .withColumn(f"{scope}_before", before)
-            .withColumn(f"{scope}_after", F.sum("goals").over(whole_match) - F.col(f"{scope}_before"))
-            .where("card")
-            .drop("goals", "card")
-        )
-
-    return (
-        moments.where(is_type(RED_CARD))
-        .join(goals_around_cards("scored", "match_id", "team"), ["match_id", "team", "minute"])
-        .join(goals_around_cards("all", "match_id"), ["match_id", "minute"])
-        .select(
-            F.col("id").alias("event_id"),
-            "match_id",
-            "team",
-            "minute",
-            "scored_before",
-            (F.col("all_before") - F.col("scored_before")).alias("conceded_before"),
-            "scored_after",
-            (F.col("all_after") - F.col("scored_after")).alias("conceded_after"),
+            .agg(F.count_if(is_type(GOAL)).alias("goals"), F.bool_or(is_type(RED_CARD)).alias("has_card"))
+            .withColumns({f"{scope}_before": before, f"{scope}_after": after})
+            .where("has_card")
+            .drop("goals", "has_card")
         )
+        return splittable_join(cards, minutes, [*keys, "minute"])
+
+    cards = with_goals_around(moments.where(is_type(RED_CARD)), "scored", "match_id", "team")
+    return with_goals_around(cards, "all", "match_id").select(
+        F.col("id").alias("event_id"),
+        "match_id",
+        "team",
+        "minute",
+        "scored_before",
+        (F.col("all_before") - F.col("scored_before")).alias("conceded_before"),
+        "scored_after",
+        (F.col("all_after") - F.col("scored_after")).alias("conceded_after"),
     )
 
 
@@ -175,7 +173,7 @@ def enrich_events(events: DataFrame, matches: DataFrame, competitions: DataFrame
         .withColumn("is_stored", F.lit(True))
     )
     return (
-        events.join(context, "match_id", "left")
+        splittable_join(events, context, ["match_id"], "left")
         .withColumn("side", acting_side())
         .select(
             "id",

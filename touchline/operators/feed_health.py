@@ -96,12 +96,23 @@ def daily_coverage_summaries(events: DataFrame) -> DataFrame:
         .groupBy(F.to_date("event_time").alias("day"))
         .agg(
             F.count("*").alias("events"),
+            F.max("id").alias("last_id"),
             F.hll_sketch_agg("match_id", SUMMARY_BITS).alias("matches"),
             F.hll_sketch_agg(team, SUMMARY_BITS).alias("teams"),
         )
     )
 
 
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine summaries of the same day, such as a stored one and one of late events."""
+    return summaries.groupBy("day").agg(
+        F.sum("events").alias("events"),
+        F.max("last_id").alias("last_id"),
+        F.hll_union_agg("matches").alias("matches"),
+        F.hll_union_agg("teams").alias("teams"),
+    )
+
+
 def coverage_by_period(summaries: DataFrame) -> DataFrame:
     """Estimate distinct matches and team names per day, per month and overall from daily summaries."""
 

@@ -17,7 +17,7 @@ from touchline.functions.matches import (
     is_finished,
     season_year,
 )
-from touchline.operators.merge import with_keys_of
+from touchline.operators.joins import with_keys_of
 from touchline.schemas import TEAM_MEASURES
 
 
@@ -97,7 +97,7 @@ def team_stat_changes(
     """
     games = played_games(matches)
     if changed_matches is not None:
-        touched = match_sides(changed_matches).select("team_id").distinct()
+        touched = match_sides(changed_matches)
         games, stats = (with_keys_of(rows, touched, ["team_id"]) for rows in (games, stats))
     measures = F.struct(*TEAM_MEASURES)
     old = stats.select(F.col("team_id").alias("old_id"), measures.alias("old"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.matches import has_two_teams
 from touchline.operators.games import finished_matches
+from touchline.operators.joins import splittable_join
 from touchline.session import checkpointed, shuffle_partitions, staging
 
 # A team with more outgoing edges than this has them divided among several tasks.
@@ -89,11 +90,11 @@ def connected_team_groups(matches: DataFrame, teams: DataFrame) -> DataFrame:
         .join(ids.toDF("b"), "b", "left_semi")
     )
     with staging(matches.sparkSession) as stage:
-        labelled = checkpointed(_relabelled(ids.withColumn("label", F.col("node")), _components(links, stage)))
-    groups = labelled.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return labelled.join(groups, "label").select(F.col("node").alias("team_id"), "group_id", "group_size")
+        alone = ids.withColumn("label", F.col("node"))
+        labelled = checkpointed(_relabelled(alone, _components(links, stage)))
+    groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    members = splittable_join(labelled, groups, ["label"])
+    return members.select(F.col("node").alias("team_id"), "group_id", "group_size")
 
 
 def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -104,7 +105,7 @@ def _relabelled(rows: DataFrame, labels: DataFrame, column: str = "label") -> Da
     """Replace each value of `column` that is a `node` in `labels` by that node's `label`."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
     return (
-        rows.join(lookup, column, "left")
+        splittable_join(rows, lookup, [column], "left")
         .withColumn(column, F.coalesce("new_label", column))
         .drop("new_label")
     )

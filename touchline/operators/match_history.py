@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import splittable_join
 from touchline.operators.ordered import ordered_groups, previous
 from touchline.operators.payloads import LOAD_ORDER
 from touchline.schemas import MATCHES
@@ -21,12 +22,14 @@ def match_change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         for column in MATCHES.updatable
         for age in ("old", "new")
     ]
-    return (
+    differing = (
         ordered_groups(sightings, ["id"], LOAD_ORDER)
         .running(earlier=previous(*MATCHES.updatable))
         .where(~result.eqNullSafe(F.col("earlier")))
         .rows()
-        .join(stored.select("id", result.alias("stored")), "id", "left")
+    )
+    return (
+        splittable_join(differing, stored.select("id", result.alias("stored")), ["id"], "left")
         .withColumns({"old": F.coalesce("earlier", "stored"), "new": result})
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(

@@ -5,28 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import all_of
+from touchline.operators.joins import without_keys_of
 from touchline.schemas import TableSpec
 
 DELETED = "_deleted"
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in `others`, null matching null."""
-    return _filter_by_key(rows, others, key, "left_semi")
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key does not occur in `others`, null matching null."""
-    return _filter_by_key(rows, others, key, "left_anti")
-
-
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(column).alias(f"_other_{column}") for column in key))
-    same_key = all_of(F.col(column).eqNullSafe(F.col(f"_other_{column}")) for column in key)
-    return rows.join(keys, same_key, how)
-
-
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put each change in the place of the row with its key; one flagged `DELETED` leaves none.
 
@@ -51,7 +35,8 @@ def changed_rows(
         F.min_by(F.struct(*fixed), position).alias("first_fixed"),
         F.max_by(F.struct(*spec.updatable), position).alias("last_values"),
     )
-    present = stored.select(
+    # A left join cannot broadcast its left side. The semi join can, so a small batch shuffles little.
+    present = stored.join(arrived.select(*spec.key), list(spec.key), "left_semi").select(
         *spec.key,
         F.struct(*fixed).alias("stored_fixed"),
         F.struct(*spec.updatable).alias("stored_values"),

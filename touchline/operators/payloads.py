@@ -24,6 +24,7 @@ from touchline.functions.json_fields import (
     with_document,
     with_fields,
 )
+from touchline.operators.joins import splittable_join
 from touchline.schemas import COMPETITIONS, MATCHES, REJECTED_RECORDS, RESPONSE_KEY, TEAMS
 
 UNTRACKED, HTTP_ERROR = "untracked", "http_error"
@@ -223,7 +224,7 @@ def with_competition(records: DataFrame, sightings: DataFrame) -> DataFrame:
         F.max_by("competition_id", "response_id").alias("competition_id")
     )
     is_adrift = filled("element_index") & F.isnull("competition_id")
-    return records.join(ids, ["sync_id", "code"], "left").withColumn(
+    return splittable_join(records, ids, ["sync_id", "code"], "left").withColumn(
         "reason", F.when(is_adrift, NO_COMPETITION).otherwise(F.col("reason"))
     )
 
@@ -234,7 +235,7 @@ def with_teams_checked(records: DataFrame, teams: DataFrame) -> DataFrame:
     checked = records
     for column in columns:
         known = teams.select(F.col("id").alias(column), F.lit(True).alias(f"_known_{column}"))
-        checked = checked.join(known, column, "left")
+        checked = splittable_join(checked, known, [column], "left")
     is_unknown = any_of(filled(column) & F.isnull(f"_known_{column}") for column in columns)
     reason = F.coalesce("reason", F.when(is_unknown, UNKNOWN_TEAM))
     return checked.withColumn("reason", reason).select(*records.columns)

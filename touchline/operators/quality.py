@@ -18,6 +18,7 @@ from touchline.functions.matches import (
 )
 from touchline.functions.times import time_literal
 from touchline.operators.games import finished_matches
+from touchline.operators.joins import splittable_join
 from touchline.operators.reports import side_by_side
 from touchline.schemas import TableSpec
 
@@ -111,7 +112,7 @@ def match_result_audit(matches: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     duplicates = (
-        identified.join(repeated, fixture)
+        splittable_join(identified, repeated, fixture)
         .where(F.col("id") > F.col("original_id"))
         .select("id", F.lit("duplicate").alias("flaw"), "original_id")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.matches import HOME, HOME_TEAM, is_finished, match_goals, season_year
 from touchline.operators.games import best_win_rate_first, finished_matches, match_sides, team_names
+from touchline.operators.joins import splittable_join
 from touchline.operators.ordered import nulls_last, with_line_numbers
 from touchline.operators.standings import current_standings
 from touchline.schemas import STANDING_VALUES, TEAM_MEASURES
@@ -115,7 +116,7 @@ def competition_list(competitions: DataFrame) -> DataFrame:
     """The competitions, numbered by name, each with the id that its name resolves to."""
     chosen = competition_by_name(competitions).withColumnRenamed("id", "chosen_id")
     numbered = with_line_numbers(competitions.select("id", "name"), [], ["name", "id"])
-    return numbered.join(chosen, "name").select("id", "name", "line", "chosen_id")
+    return splittable_join(numbered, chosen, ["name"]).select("id", "name", "line", "chosen_id")
 
 
 def league_table(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import all_of, filled, sum_or_zero
 from touchline.functions.matches import AWAY, HOME, has_two_teams, season_year
 from touchline.operators.games import finished_matches, match_sides, played_games
+from touchline.operators.joins import splittable_join
 from touchline.operators.ordered import as_of_join, greatest, ordered_groups, previous, row_count
 from touchline.schemas import STANDING_VALUES
 from touchline.session import checkpointed
@@ -27,7 +28,7 @@ def current_standings(standings: DataFrame) -> DataFrame:
     placed = standings.where(filled(*TEAM_SEASON))
     seasons = placed.groupBy("competition_id").agg(F.max("season_year").alias("season_year"))
     latest = _last_rows(placed, ["competition_id", "team_id"], ["season_year", *SNAPSHOT_ORDER])
-    return latest.join(seasons, list(SEASON), "left_semi")
+    return splittable_join(latest, seasons, SEASON, "left_semi")
 
 
 def standings_history(standings: DataFrame) -> DataFrame:
@@ -60,13 +61,11 @@ def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFr
         "counted_points": "points",
         "counted_goals": "goals_for",
     }
-    # Grouping by the snapshot's id, not by the join keys, leaves Spark free to split a skewed join.
+    games = played_games(matches).withColumn("season_year", season_year())
     counted = (
-        played_games(matches)
-        .withColumn("season_year", season_year())
-        .join(latest.select(*TEAM_SEASON, *SNAPSHOT_ORDER), list(TEAM_SEASON))
+        splittable_join(games, latest.select(*TEAM_SEASON, "updated_at"), TEAM_SEASON)
         .where(F.col("match_date") < F.col("updated_at"))
-        .groupBy("id")
+        .groupBy(*TEAM_SEASON)
         .agg(
             F.count("*").alias("counted_games"),
             F.sum("points").alias("counted_points"),
@@ -75,7 +74,7 @@ def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFr
     )
     agrees = all_of(F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in reported.items())
     return (
-        latest.join(counted, "id", "left")
+        latest.join(counted, list(TEAM_SEASON), "left")
         .fillna(0, list(reported))
         .select(*TEAM_SEASON, *reported.values(), *reported, agrees.alias("agrees"))
     )
@@ -137,7 +136,7 @@ def _totals_by_matchday(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*TEAM_SEASON).orderBy("matchday")
     start = F.array_position("matchdays", F.col("matchday"))
     end = F.coalesce(F.array_position("matchdays", F.col("next_played")), F.size("matchdays") + 1)
-    return (
+    after_playing = (
         match_sides(counted)
         .groupBy(*TEAM_SEASON, "matchday")
         .agg(*(gain.alias(name) for name, gain in gains.items()))
@@ -147,7 +146,9 @@ def _totals_by_matchday(matches: DataFrame) -> DataFrame:
             F.lead("matchday").over(in_order).alias("next_played"),
             *(F.sum(name).over(in_order).alias(name) for name in gains),
         )
-        .join(calendars, list(SEASON))
+    )
+    return (
+        splittable_join(after_playing, calendars, SEASON)
         .withColumn("matchday", F.explode(F.slice("matchdays", start, end - start)))
         .select(*TEAM_SEASON, "matchday", *gains)
     )

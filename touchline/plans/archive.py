@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.matches import month_start
-from touchline.operators.merge import without_keys_of
+from touchline.operators.joins import without_keys_of
 from touchline.schemas import LIVE_EVENTS, TableSpec
 from touchline.session import checkpointed
 from touchline.sources.folders import Folder
@@ -42,19 +42,20 @@ def _is_among(months: Sequence[date | None]) -> Column:
 
 
 def archive_events(store: Store, months: Sequence[date | None] | None = None) -> list[date | None]:
-    """Archive the months whose events differ from their archived copy, and return those months.
+    """Archive the months that have gained or lost events since the last run, and return them.
 
-    A month is named by its first day; None stands for the events without a time. `months` limits the
-    job to some of them.
+    Given `months`, exactly those are written instead. A month is named by its first day; None stands for
+    the events without a time.
     """
     events = store.read(LIVE_EVENTS).withColumn("event_month", month_start("event_time"))
-    if months is not None:
-        events = events.where(_is_among(months))
+    archived = store.table(ARCHIVED_MONTHS)
     contents = events.groupBy("event_month").agg(
-        F.count("*").alias("events"), F.bit_xor(F.xxhash64(*LIVE_EVENTS.columns)).alias("checksum")
+        F.count("*").alias("events"), F.bit_xor(F.xxhash64("id")).alias("checksum")
     )
-    archived = store.table(ARCHIVED_MONTHS)
-    outdated = checkpointed(without_keys_of(contents, archived.read(), contents.columns))
+    if months is None:
+        outdated = checkpointed(without_keys_of(contents, archived.read(), contents.columns))
+    else:
+        outdated = checkpointed(contents.where(_is_among(months)))
     rewritten = [row.event_month for row in outdated.collect()]
     if rewritten:
         edition = F.lit(uuid.uuid4().hex)

@@ -90,7 +90,7 @@ class Load:
         entries = self._not_yet_in(STANDINGS, entries, ["response_id", "sync_id", "competition_id"])
         count = entries.count()
         if count:
-            table.append(with_serial_ids(entries, payloads.LOAD_ORDER, after=table.read()))
+            table.append(with_serial_ids(entries, payloads.LOAD_ORDER, after=table.read_last_write()))
         table.create()
         return Changes(inserted=count)
 

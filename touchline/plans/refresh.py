@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.feed_health import daily_coverage_summaries
+from touchline.operators.feed_health import daily_coverage_summaries, merged_summaries
 from touchline.operators.form import FORM_LENGTH, check_form_length, team_form
 from touchline.operators.games import team_stat_changes, team_stats
 from touchline.operators.merge import DELETED
@@ -61,6 +61,12 @@ def refresh_standings_history(store: Store) -> None:
     store.table(STANDINGS_HISTORY).replace(standings_history(store.read(STANDINGS)))
 
 
-def refresh_feed_coverage(store: Store) -> None:
-    """Recompute and replace `feed_coverage`."""
-    store.table(FEED_COVERAGE).replace(daily_coverage_summaries(store.read(LIVE_EVENTS)))
+def update_feed_coverage(store: Store) -> None:
+    """Merge the events that arrived since the last update into the daily sketches of `feed_coverage`."""
+    coverage, events = store.table(FEED_COVERAGE), store.read(LIVE_EVENTS)
+    last_id = coverage.read().agg(F.max("last_id")).first()[0] if coverage.exists() else None
+    if last_id is None:
+        coverage.replace(daily_coverage_summaries(events))
+    else:
+        additions = daily_coverage_summaries(events.where(F.col("id") > last_id))
+        coverage.replace(merged_summaries(coverage.read().unionByName(additions)))

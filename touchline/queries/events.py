@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import events, feed_health, messages, names
 from touchline.plans import archive
-from touchline.plans.refresh import refresh_feed_coverage
+from touchline.plans.refresh import update_feed_coverage
 from touchline.queries.payloads import integer_sql, is_unreadable_sql, time_sql
 from touchline.queries.teams import sides_sql
 from touchline.queries.workspace import Workspace
@@ -214,7 +214,7 @@ GROUP BY topic_partition
 def approx_live_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of the feed, and estimate its matches and teams per period from them."""
     store = Workspace(spark, data_dir).new_store(LIVE_EVENTS)
-    refresh_feed_coverage(store)
+    update_feed_coverage(store)
     return feed_health.coverage_by_period(store.read(FEED_COVERAGE))
 
 

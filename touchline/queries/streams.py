@@ -17,7 +17,7 @@ from touchline.schemas import (
     MESSAGES,
     RESPONSES,
 )
-from touchline.streaming import consumer, live, results, sessions
+from touchline.streaming import alerts, consumer, live, results, sessions
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def stream_goal_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the event log with an alert for each goal that soon goes to the video referee."""
     data = Workspace(spark, data_dir)
     store = data.new_store()
-    live.start_goal_reviews(data.stream(LIVE_EVENTS), store).awaitTermination()
-    return store.read(live.GOAL_REVIEWS)
+    alerts.start_goal_reviews(data.stream(LIVE_EVENTS), store).awaitTermination()
+    return store.read(alerts.GOAL_REVIEWS)
 
 
 STREAM_GOAL_REVIEWS_SQL = """

@@ -198,7 +198,7 @@ STANDINGS_HISTORY = TableSpec(
 # Per day of the event log, sketches of its distinct match ids and team names.
 FEED_COVERAGE = TableSpec(
     "feed_coverage",
-    {"day": "date", "events": "bigint", "matches": "binary", "teams": "binary"},
+    {"day": "date", "events": "bigint", "last_id": "bigint", "matches": "binary", "teams": "binary"},
     key=("day",),
 )
 

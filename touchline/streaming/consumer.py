@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import filled
-from touchline.operators.merge import without_keys_of
+from touchline.operators.joins import with_keys_of, without_keys_of
 from touchline.operators.messages import decode_messages
 from touchline.operators.ordered import with_serial_ids
 from touchline.operators.payloads import sound
 from touchline.schemas import EVENT_VALUES, LIVE_EVENTS, REJECTED_MESSAGES, TableSpec
 from touchline.sources.exports import spread
 from touchline.sources.store import Store
-from touchline.streaming.runner import cached, start_job
+from touchline.sources.tables import Table
+from touchline.streaming.runner import cached, is_day_of, start_job
 
 DEFAULT_GROUP = "touchline"
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "topic_offset")
@@ -23,6 +24,14 @@ UNIQUE_EVENTS = TableSpec("unique_events", {**EVENT_VALUES, "event_day": "date"}
 UNIQUE_EVENT_REJECTS = replace(REJECTED_MESSAGES, name="unique_event_rejects")
 
 
+def _quarantine(decoded: DataFrame, rejects: Table, label: str) -> int:
+    """Append the bad messages, if any, to `rejects`, and return the number of sound ones."""
+    received, bad = decoded.agg(F.count("*"), F.count("reason")).first()
+    if bad:
+        rejects.append(decoded.where(filled("reason")), label)
+    return received - bad
+
+
 def start_event_consumer(
     messages: DataFrame, store: Store, every: str | None = None, group: str = DEFAULT_GROUP
 ) -> StreamingQuery:
@@ -31,16 +40,13 @@ def start_event_consumer(
     The events get serial ids in their order of arrival, which is what "latest" means to the reports.
     """
     events, rejects = store.table(LIVE_EVENTS), store.table(REJECTED_MESSAGES)
+    events.create()
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(decode_messages(spread(batch))) as decoded:
-            received, bad = decoded.agg(F.count("*"), F.count("reason")).first()
-            if bad:
-                rejects.append(decoded.where(filled("reason")), label)
-            if received > bad:
+            if _quarantine(decoded, rejects, label):
                 numbered = with_serial_ids(sound(decoded), ARRIVAL_ORDER, events.read_last_write())
                 events.append(numbered, label)
-            events.create()
 
     return start_job(messages, store, f"{LIVE_EVENTS.name}-{group}", write, every)
 
@@ -54,16 +60,14 @@ def start_unique_events(
     Spark's state. A batch is compared only with the stored events of the days that it touches.
     """
     events, rejects = store.table(UNIQUE_EVENTS), store.table(UNIQUE_EVENT_REJECTS)
-    day = F.col("event_day")
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(decode_messages(spread(batch)).withColumn("event_day", F.to_date("event_time"))) as decoded:
-            days, bad = decoded.agg(F.collect_set(day), F.count("reason")).first()
-            if bad:
-                rejects.append(decoded.where(filled("reason")), label)
-            seen = events.read().where(day.isin(days) | day.isNull())
-            distinct = sound(decoded).select(*UNIQUE_EVENTS.columns).distinct()
-            unseen = without_keys_of(distinct, seen, list(EVENT_VALUES))
-            events.append(unseen.sortWithinPartitions(day), label)
+        with cached(decode_messages(spread(batch))) as decoded:
+            if _quarantine(decoded, rejects, label):
+                arrived = sound(decoded).select(*EVENT_VALUES, F.to_date("event_time").alias("event_day"))
+                same_days = events.read().where(is_day_of(arrived, "event_day"))
+                seen = with_keys_of(same_days, arrived, arrived.columns)
+                unseen = without_keys_of(arrived.distinct(), seen, arrived.columns)
+                events.append(unseen.sortWithinPartitions("event_day"), label)
 
     return start_job(messages, store, f"{UNIQUE_EVENTS.name}-{group}", write, every)

@@ -1,12 +1,15 @@
 """Live views of the event log. None has a watermark: a late event still corrects its figures."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import filled
-from touchline.functions.events import GOAL, RED_CARD, VAR_REVIEW, YELLOW_CARD, acting_side, is_type
+from touchline.functions.events import GOAL, RED_CARD, YELLOW_CARD, acting_side, is_type
 from touchline.functions.matches import AWAY, HOME
+from touchline.functions.times import slot_start
 from touchline.operators.events import enrich_events
 from touchline.operators.reports import (
     LIVE_PAGE_COLUMNS,
@@ -18,7 +21,7 @@ from touchline.schemas import COMPETITIONS, EVENT_VALUES, MATCHES, TableSpec
 from touchline.sources.store import Store
 from touchline.streaming.runner import start_job
 
-REVIEW_SECONDS = 180
+RATE_WINDOW = timedelta(minutes=5)
 
 LIVE_FEED = TableSpec(
     "live_feed", {"id": "bigint", **{name: EVENT_VALUES[name] for name in LIVE_PAGE_COLUMNS}}
@@ -58,17 +61,6 @@ ENRICHED_EVENTS = TableSpec(
         "team_id": "bigint",
     },
 )
-GOAL_REVIEWS = TableSpec(
-    "goal_reviews",
-    {
-        "goal_id": "bigint",
-        "review_id": "bigint",
-        "match_id": "bigint",
-        "team": "string",
-        "goal_time": "timestamp_ntz",
-        "review_time": "timestamp_ntz",
-    },
-)
 
 
 def start_live_feed(
@@ -121,12 +113,12 @@ def start_scoreboard(events: DataFrame, store: Store, every: str | None = None)
 
 
 def start_event_rates(
-    events: DataFrame, store: Store, every: str | None = None, window: str = "5 minutes"
+    events: DataFrame, store: Store, every: str | None = None, window: timedelta = RATE_WINDOW
 ) -> StreamingQuery:
     """Keep the number of events per type and `window` of event time in `event_rates`."""
     totals = (
         events.where(filled("event_time"))
-        .groupBy(F.window("event_time", window).start.alias("window_start"), "event_type")
+        .groupBy(slot_start("event_time", window).alias("window_start"), "event_type")
         .agg(F.count("*").alias("events"))
     )
     return _keep_current(totals, store, EVENT_RATES, every)
@@ -140,48 +132,3 @@ def start_event_enrichment(events: DataFrame, store: Store, every: str | None =
         store.table(ENRICHED_EVENTS).append(enriched, label)
 
     return start_job(events, store, ENRICHED_EVENTS.name, write, every)
-
-
-def goal_reviews(events: DataFrame, seconds: int = REVIEW_SECONDS) -> DataFrame:
-    """Pair each goal with the same team's video reviews up to `seconds` later, in a batch or a stream.
-
-    The join key includes a time slot of that length. A review looks only in its own slot and the one
-    before, so a match id that collects events for years is spread over many small keys.
-    """
-    reach = F.make_dt_interval(secs=F.lit(seconds))
-    placed = events.where(filled("match_id", "team", "event_time"))
-
-    def side(event_type: str, name: str, *times) -> DataFrame:
-        return (
-            placed.where(is_type(event_type))
-            .withColumn("looks_at", F.explode(F.array(*times)))
-            .select(
-                "match_id",
-                "team",
-                F.window("looks_at", f"{seconds} seconds").start.alias("slot"),
-                F.col("id").alias(f"{name}_id"),
-                F.col("event_time").alias(f"{name}_time"),
-            )
-        )
-
-    time = F.col("event_time")
-    return (
-        side(GOAL, "goal", time)
-        .join(side(VAR_REVIEW, "review", time, time - reach), ["match_id", "team", "slot"])
-        .where(F.col("review_time").between(F.col("goal_time"), F.col("goal_time") + reach))
-        .select(*GOAL_REVIEWS.columns)
-    )
-
-
-def start_goal_reviews(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each goal under review to `goal_reviews` once, whichever of the two arrives first."""
-    alerts = store.table(GOAL_REVIEWS)
-
-    def write(pairs: DataFrame, label: str) -> None:
-        if alerts.has(label):
-            # The join saves its state only when it runs, so a replay must run it all the same.
-            pairs.count()
-        else:
-            alerts.append(pairs, label)
-
-    return start_job(goal_reviews(events), store, GOAL_REVIEWS.name, write, every)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators import payloads
 from touchline.operators.form import FORM_LENGTH, check_form_length, latest_results
 from touchline.operators.games import team_results
-from touchline.operators.merge import with_keys_of
+from touchline.operators.joins import with_keys_of
 from touchline.schemas import MATCHES, REJECTED_RECORDS, TableSpec
 from touchline.sources.exports import spread
 from touchline.sources.store import Store
@@ -44,7 +44,7 @@ def newer_results(results: DataFrame, records: DataFrame) -> DataFrame:
     latest = records.groupBy("id").agg(F.max(F.struct(*_SOURCE, *MATCHES.updatable)).alias("last"))
     applied = (
         results.where(F.isnotnull("sync_id"))
-        .join(records.select("id"), "id", "left_semi")
+        .join(latest.select("id"), "id", "left_semi")
         .select("id", source.alias("applied"))
     )
     return (

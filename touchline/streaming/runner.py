@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.session import default_settings
@@ -55,3 +56,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def is_day_of(rows: DataFrame, column: str) -> Column:
+    """True where the date `column` is null or holds one of the days that it holds in `rows`.
+
+    The condition lists constants, at most one per calendar day, so a scan can skip the other days' files.
+    """
+    days = rows.agg(F.collect_set(F.unix_date(column))).first()[0]
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days) or "NULL"
+    return F.expr(f"{column} IN ({listed}) OR {column} IS NULL")

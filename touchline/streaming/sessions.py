@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import filled
 from touchline.functions.events import GOAL, is_type
+from touchline.functions.times import interval, slot_start
 from touchline.operators.merge import DELETED
 from touchline.schemas import TableSpec
 from touchline.sources.store import Store
@@ -38,7 +39,7 @@ def activity_spans(events: DataFrame, gap: timedelta) -> DataFrame:
     """Summarise each match's events per slot of length `gap`; a slot's events share a session."""
     return (
         events.where(filled("match_id", "event_time"))
-        .groupBy("match_id", F.window("event_time", f"{gap.total_seconds()} seconds").start)
+        .groupBy("match_id", slot_start("event_time", gap))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
@@ -54,7 +55,7 @@ def session_changes(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> Da
     in_order = Window.partitionBy("match_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("session_start")
-    continues = start <= F.col("reached") + F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    continues = start <= F.col("reached") + interval(gap)
     pieces = (
         sessions.select(*SESSION_COLUMNS, F.lit(False).alias("is_new"))
         .unionByName(spans.withColumn("is_new", F.lit(True)))
@@ -85,12 +86,13 @@ def start_match_sessions(
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(activity_spans(batch, gap)) as spans:
-            earliest = spans.agg(F.min("session_start")).first()[0]
-            if earliest is None:
+            earliest = F.to_date(F.min("session_start") - interval(gap))
+            first_day = spans.agg(F.unix_date(earliest)).first()[0]
+            if first_day is None:
                 return
             nearby = (
                 table.read()
-                .where(F.col("last_day") >= (earliest - gap).date())
+                .where(F.col("last_day") >= F.date_from_unix_date(F.lit(first_day)))
                 .join(spans, "match_id", "left_semi")
             )
             changes = session_changes(nearby, spans, gap)
