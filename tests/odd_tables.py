@@ -1,4 +1,4 @@
-"""Small tables with every kind of dirt. All content, the corrupted text included, is made up for the tests."""
+"""Small tables with every kind of dirt. All of it, corrupted text included, is made up for the tests."""
 
 import json
 import random
@@ -8,6 +8,7 @@ from touchline.operators.payloads import STANDING_FIELDS
 from touchline.schemas import STANDING_VALUES
 
 LOADED_AT = datetime(2022, 7, 10, 6)
+FEED_START = datetime(2024, 3, 10, 1)
 BIG = 2**40
 TEAM_IDS = [BIG + n for n in range(9)]
 UNKNOWN_TEAM, NEW_TEAM = 7, 8
@@ -89,7 +90,8 @@ class _Chance(random.Random):
         for path, value in values.items():
             if self.random() < rate:
                 odd = ODD_INTEGERS if isinstance(value, int) else [None, "é" * 30, "é" * 31, "🏆" * 151]
-                value = self.choice([ABSENT, ABSENT, *(ODD_TIMES if path in ("utcDate", "timestamp") else odd)])
+                odd = ODD_TIMES if path in ("utcDate", "timestamp") else odd
+                value = self.choice([ABSENT, ABSENT, *odd])
             if value is not ABSENT:
                 *parents, key = path.split(".")
                 node = record
@@ -142,10 +144,13 @@ def _events(chance: _Chance) -> list[dict]:
                 "event_type": chance.hot(["GOAL", "GOAL", "RED_CARD", "YELLOW_CARD", "VAR_REVIEW", "goal"]),
                 "team": chance.choice([home, home, away, away, chance.hot(FEED_NAMES)]),
                 "minute": chance.maybe(chance.choice([-1, 0, 1, 15, 16, 45, 46, 90, 91])),
-                "event_time": chance.maybe(datetime(2024, 3, 10, 1) + timedelta(seconds=chance.choice(delays))),
+                "event_time": chance.maybe(FEED_START + timedelta(seconds=chance.choice(delays))),
             }
         )
-    events += [{**events[0], "event_time": datetime(1969, 12, 31, 23, 59, 59, 5)}, *chance.choices(events, k=80)]
+    events += chance.choices(events, k=80)
+    unset_clocks = (datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 5))
+    goal = {**events[0], "match_id": BIG, "event_type": "GOAL", "home_team": "Alder", "team": "Alder"}
+    events += [{**goal, "event_time": time} for time in unset_clocks]
     chance.shuffle(events)
     return [{"id": 2 * n, **event} for n, event in enumerate(events)]
 
@@ -156,8 +161,9 @@ def _messages(chance: _Chance, events: list[dict]) -> list[dict]:
         values = {key: value for key, value in event.items() if key not in ("id", "event_time")}
         values["timestamp"] = event["event_time"] and event["event_time"].isoformat()
         record = chance.spoilt(values)
-        payloads += [json.dumps(record).encode()]
-        payloads += [json.dumps(record, ensure_ascii=False, sort_keys=True, indent=1).encode()] * (chance.random() < 0.2)
+        payloads.append(json.dumps(record).encode())
+        if chance.random() < 0.2:
+            payloads.append(json.dumps(record, ensure_ascii=False, sort_keys=True, indent=1).encode())
     chance.shuffle(payloads)
     messages, offsets = [], [0, 2**32 - 20, 2**14 - 5]
     for payload in payloads:
@@ -167,7 +173,7 @@ def _messages(chance: _Chance, events: list[dict]) -> list[dict]:
             {
                 "topic_partition": partition,
                 "topic_offset": offsets[partition],
-                "broker_time": datetime(2024, 3, 10, 1) + timedelta(minutes=chance.randint(0, 2000)),
+                "broker_time": FEED_START + timedelta(minutes=chance.randint(0, 2000)),
                 "payload": payload,
             }
         )

@@ -86,9 +86,8 @@ def test_two_syncs_of_saved_files(spark, store, tmp_path):
     assert bag(store.read(TEAMS).select("id", "name", "short_name", "tla")) == bag(
         [(10, "D", "a", None), (20, "C", None, None)]
     )
-    assert bag(store.read(MATCHES).select("id", "competition_id", "status", "match_date", "home_goals")) == bag(
-        [(6, 5, "FINISHED", datetime(2024, 9, 30, 18), 2), (8, 5, None, None, None)]
-    )
+    matches = store.read(MATCHES).select("id", "competition_id", "status", "match_date", "home_goals")
+    assert bag(matches) == bag([(6, 5, "FINISHED", datetime(2024, 9, 30, 18), 2), (8, 5, None, None, None)])
     assert bag(store.read(STANDINGS).select("id", "team_id", "season_year")) == bag(
         [(1, 10, 2024), (2, 20, 2024), (3, 10, 2023), (4, 20, 2023)]
     )

@@ -140,11 +140,12 @@ def test_chances_ignore_a_matchs_own_and_later_results(spark, odd):
 
 
 def test_half_time_chances_ignore_the_second_half(spark, odd):
-    log = odd["live_events"]
-    other = [e if e["minute"] is not None and e["minute"] <= 45 else {**e, "event_type": "GOAL"} for e in log]
+    first_half = [e for e in odd["live_events"] if e["minute"] is not None and e["minute"] <= 45]
+    rest = [e for e in odd["live_events"] if e not in first_half]
+    versions = (first_half + rest, first_half + [{**event, "event_type": "GOAL"} for event in rest])
     matches = frame(spark, MATCHES, odd["matches"])
     assert_same_predictions(
-        *(outcomes.half_time_chances(frame(spark, LIVE_EVENTS, e), matches, TRAIN_BEFORE) for e in (log, other))
+        *(outcomes.half_time_chances(frame(spark, LIVE_EVENTS, v), matches, TRAIN_BEFORE) for v in versions)
     )
 
 
@@ -159,8 +160,9 @@ def profiles_in(export):
     games = defaultdict(list)
     for m in read_rows(export, MATCHES):
         if has_two_teams(m) and has_outcome(m) and has_score(m):
-            games[m["home_team_id"]].append((m["winner"] == "HOME_TEAM", m["home_goals"], m["away_goals"] == 0))
-            games[m["away_team_id"]].append((m["winner"] == "AWAY_TEAM", m["away_goals"], m["home_goals"] == 0))
+            for own, other in [("home", "away"), ("away", "home")]:
+                won = m["winner"] == f"{own.upper()}_TEAM"
+                games[m[f"{own}_team_id"]].append((won, m[f"{own}_goals"], m[f"{other}_goals"] == 0))
     measures = {team: np.mean(rows, axis=0) for team, rows in games.items() if len(rows) >= 10}
     spread = np.std(list(measures.values()), axis=0)
     return measures, {team: values / spread for team, values in measures.items()}

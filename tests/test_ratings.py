@@ -70,7 +70,8 @@ def test_win_graph_rank(spark, export):
 
 def test_schedule_adjusted_win_rate(spark, export):
     games = games_in(export)
-    played, wins, losses = Counter(game[0] for game in games), count_by_team(games, 1), count_by_team(games, 0)
+    played = Counter(team for team, *_ in games)
+    wins, losses = count_by_team(games, 1), count_by_team(games, 0)
     teams = list(played)
     system = np.diag([2.0 + played[team] for team in teams])
     for team, opponent, _, _ in games:

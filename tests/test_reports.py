@@ -58,12 +58,14 @@ def test_an_unknown_win_rate_leads_the_ranking(matches, teams):
 
 def test_a_half_known_score_adds_no_goals(matches):
     assert reports.total_goals(matches).first() == (8,)
-    assert reports.goals_per_matchday(matches.repartition(3)).collect() == [(1, 2, 1), (2, 5, 2), (3, None, 1)]
+    by_matchday = reports.goals_per_matchday(matches.repartition(3))
+    assert by_matchday.collect() == [(1, 2, 1), (2, 5, 2), (3, None, 1)]
 
 
 def test_recent_excludes_the_cut_off_and_includes_the_future(matches):
     assert quality.recent_match_count(matches, datetime(2024, 8, 22)).first() == (2,)
-    assert quality.recent_match_count(matches, datetime.fromisoformat("2024-08-22T00:00+02:00")).first() == (3,)
+    two_hours_earlier = datetime.fromisoformat("2024-08-22T00:00+02:00")
+    assert quality.recent_match_count(matches, two_hours_earlier).first() == (3,)
 
 
 def test_a_shared_name_shows_the_table_of_the_smaller_id(spark, teams):

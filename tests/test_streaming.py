@@ -136,7 +136,8 @@ def test_a_new_group_starts_at_the_newest_offset_and_then_misses_nothing(spark,
     topic = FolderTopic(str(tmp_path / "topic"))
 
     def publish_and_consume(*minutes):
-        topic.publish(encode_events(frame(spark, LIVE_EVENTS, ({"match_id": 1, "minute": m} for m in minutes))))
+        events = ({"match_id": 1, "minute": minute} for minute in minutes)
+        topic.publish(encode_events(frame(spark, LIVE_EVENTS, events)))
         consumer.start_event_consumer(topic.subscribe(store, "late"), store, group="late").awaitTermination()
         return sorted(row.minute for row in store.read(LIVE_EVENTS).collect())
 
@@ -167,9 +168,8 @@ def test_kafka_settings_and_columns(spark):
     assert topic == KafkaTopic("one:9092,two:9092", "match-events")
     assert topic.reader_options("group", from_latest=True)["startingOffsets"] == "latest"
     assert topic.writer_options()["kafka.acks"] == "all"
-    records = spark.sql(
-        "SELECT 2 AS partition, 9L AS offset, timestamp'2024-03-10 02:30:00.5Z' AS timestamp, X'7B7D' AS value"
-    )
+    record = "(2, 9L, timestamp'2024-03-10 02:30:00.5Z', X'7B7D')"
+    records = spark.sql(f"VALUES {record} AS records(partition, offset, timestamp, value)")
     messages = kafka_messages(records)
     assert messages.dtypes == list(MESSAGES.columns.items())
     assert bag(messages) == bag([(2, 9, datetime(2024, 3, 10, 2, 30, 0, 500000), b"{}")])

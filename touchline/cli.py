@@ -145,9 +145,7 @@ def run_consume(args: Namespace) -> None:
 def run_follow(args: Namespace) -> None:
     """Keep a live view of the event log current."""
     store = _store(args)
-    events = store.table(LIVE_EVENTS)
-    events.create()
-    LIVE_VIEWS[args.view](events.read_stream(), store, args.every).awaitTermination()
+    LIVE_VIEWS[args.view](store.table(LIVE_EVENTS).read_stream(), store, args.every).awaitTermination()
 
 
 def run_follow_results(args: Namespace) -> None:

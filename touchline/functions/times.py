@@ -1,6 +1,6 @@
 """Arithmetic on times without a zone that never passes through the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A `date` constant. Unlike `lit`, this also takes the first centuries, which unset clocks produce."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 

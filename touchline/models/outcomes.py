@@ -50,20 +50,26 @@ def _clamped(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def with_strength_gap(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
+def with_strength_gap(fixtures: DataFrame, matches: DataFrame, is_training: Column) -> DataFrame:
     """Add `strength_gap`, the home team's strength less the away team's, and its size `mismatch`.
 
-    Strength is the mean goal margin in `matches` of the months before the fixture's own. A fixture
-    thus never sees its own or a later result, and the window holds one row per month.
+    Strength is the mean goal margin in `matches` of the months before the fixture's own, less the home
+    advantage seen in training. A fixture thus never sees its own or a later result, and the window holds
+    one row per month.
     """
-    margin = _clamped(F.col("scored").cast("bigint") - F.col("conceded"), MAX_MARGIN)
-    known_margin = F.when(is_finished(), margin)
+    dated = matches.where(has_two_teams() & filled("match_date"))
+    goal_margin = _clamped(F.col("home_goals").cast("bigint") - F.col("away_goals"), MAX_MARGIN)
+    dated = dated.withColumn("home_margin", F.when(is_finished(), goal_margin))
+    advantage = dated.where(is_training).agg(F.avg("home_margin")).first()[0] or 0.0
+
+    venue = F.when(filled("home_margin"), by_side(F.lit(1), F.lit(-1)))
+    margin = F.sum(venue * F.col("home_margin")) - advantage * F.sum(venue)
     earlier = Window.partitionBy("team_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     strength = F.sum("margin").over(earlier) / (F.sum("games").over(earlier) + PRIOR_GAMES)
     strengths = (
-        match_sides(matches.where(has_two_teams() & filled("match_date")))
+        match_sides(dated)
         .groupBy("team_id", month_start("match_date").alias("month"))
-        .agg(F.count(known_margin).alias("games"), F.sum(known_margin).alias("margin"))
+        .agg(F.count(venue).alias("games"), margin.alias("margin"))
         .select("team_id", "month", strength)
     )
     rated = fixtures.withColumn("month", month_start("match_date"))
@@ -106,8 +112,9 @@ def _with_prematch_chances(matches: DataFrame, train_before: datetime) -> DataFr
     fixtures = matches.where(has_two_teams() & filled("match_date")).select(
         "id", "competition_id", "home_team_id", "away_team_id", "match_date", "status", "winner"
     )
-    examples = checkpointed(with_strength_gap(fixtures, matches))
-    return with_chances(examples, _STRENGTH_FEATURES, F.col("match_date") < time_literal(train_before))
+    is_training = F.col("match_date") < time_literal(train_before)
+    examples = checkpointed(with_strength_gap(fixtures, matches, is_training))
+    return with_chances(examples, _STRENGTH_FEATURES, is_training)
 
 
 def match_outcome_chances(matches: DataFrame, train_before: datetime) -> DataFrame:
@@ -144,10 +151,10 @@ def half_time_chances(events: DataFrame, matches: DataFrame, train_before: datet
         "margin": F.abs(_clamped(lead, MAX_MARGIN)),
         "extra_players": _clamped(F.col("away_reds") - F.col("home_reds"), 1),
     }
+    is_training = F.col("match_date") < time_literal(train_before)
     examples = checkpointed(
-        with_strength_gap(covered, matches).withColumns({"half_time_lead": lead, **situation})
+        with_strength_gap(covered, matches, is_training).withColumns({"half_time_lead": lead, **situation})
     )
-    is_training = F.col("match_date") < time_literal(train_before)
     return (
         with_chances(examples, [*situation, "strength_gap"], is_training)
         .where(~is_training)

@@ -84,7 +84,9 @@ def prematch_form(matches: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
         )
     )
     sides = match_sides(dated).where(filled("team_id")).select("team_id", *GAME_ORDER)
-    known = as_of_join(sides, after_games, ["team_id"], "match_date", GAME_ORDER, strictly_before=True)
+    known = as_of_join(
+        sides, after_games, ["team_id"], "match_date", GAME_ORDER, strictly_before=True, sample_history=False
+    )
     totals = ("games", "points", "goals_for", "goals_against")
     return known.select(
         "match_id",

@@ -66,7 +66,7 @@ def _nearest_within(
     locations: DataFrame, candidates: DataFrame, axes: Sequence[str], radius: float, wanted: int
 ) -> DataFrame:
     """Give each location the array `found` of up to `wanted` candidates within `radius`, nearest first."""
-    shifts = ", ".join(f"array{shift}".replace(",)", ")") for shift in product((-1, 0, 1), repeat=len(axes)))
+    shifts = ", ".join(f"array({', '.join(shift)})" for shift in product(("-1", "0", "1"), repeat=len(axes)))
     cells = [f"cell_{axis}" for axis in axes]
     probes = locations.selectExpr(*axes, f"explode(array({shifts})) AS shift").withColumns(
         {cells[at]: _cell(axis, radius) + F.col("shift")[at] for at, axis in enumerate(axes)}

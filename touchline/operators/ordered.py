@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from touchline.functions.columns import evaluated_once, filled
 from touchline.functions.times import MICROSECOND_FORMAT
@@ -236,11 +235,13 @@ def as_of_join(
     time: str,
     history_order: Sequence[str],
     strictly_before: bool = False,
+    sample_history: bool = True,
 ) -> DataFrame:
     """Add `latest`: a struct of the last `history` row with the row's keys at or before its `time`.
 
     `history_order` starts with the history's time column, and goes on with its tie-breakers. Null
-    keys and times match nothing. Both inputs are sorted together, so no pairs are formed.
+    keys and times match nothing. Both inputs are sorted together, so no pairs are formed. Turn off
+    `sample_history` if the history is costly to compute and spread over keys and times like the rows.
     """
     values = [column for column in history.columns if column not in (*keys, *history_order)]
     # The hash only gives a cut somewhere to fall among rows with equal times.
@@ -254,8 +255,9 @@ def as_of_join(
         entries, allowMissingColumns=True
     )
     is_entry = F.isnotnull("_entry")
+    order = [time, is_entry if strictly_before else ~is_entry, "_hash"]
     return (
-        ordered_groups(together, keys, [time, is_entry if strictly_before else ~is_entry, "_hash"])
+        ordered_groups(together, keys, order, together if sample_history else together.where(~is_entry))
         .running(latest=greatest(F.col("_entry")))
         .where(~is_entry)
         .rows()

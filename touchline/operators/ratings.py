@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import filled, sum_or_zero
 from touchline.functions.matches import has_outcome, has_two_teams, month_start
+from touchline.functions.times import date_literal
 from touchline.operators.games import match_sides
 from touchline.operators.graph import team_graph
 from touchline.session import checkpointed, staging
@@ -48,9 +49,10 @@ def elo_ratings(matches: DataFrame, step: float = ELO_STEP) -> DataFrame:
     history = [ratings.withColumn("rating_month", F.lit(None).cast("date"))]
     with staging(matches.sparkSession) as stage:
         pairings = stage(pairings.hint("rebalance", "month"), "month")
-        for (month,) in sorted(pairings.select("month").distinct().collect()):
+        for (first_day,) in sorted(pairings.select("month").distinct().collect()):
+            month = date_literal(first_day)
             ratings = checkpointed(_elo_month(ratings, pairings.where(F.col("month") == month), step))
-            history.append(ratings.where("games > 0").withColumn("rating_month", F.lit(month)))
+            history.append(ratings.where("games > 0").withColumn("rating_month", month))
     return reduce(DataFrame.union, history).select("team_id", "rating_month", "games", "rating")
 
 

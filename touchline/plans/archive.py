@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.matches import month_start
+from touchline.functions.times import date_literal
 from touchline.operators.joins import without_keys_of
 from touchline.schemas import LIVE_EVENTS, TableSpec
 from touchline.session import checkpointed
@@ -38,7 +39,7 @@ def archive_path(store: Store) -> str:
 
 def _is_among(months: Sequence[date | None]) -> Column:
     month = F.col("event_month")
-    return month.isin([m for m in months if m]) | (month.isNull() & F.lit(None in months))
+    return month.isin([date_literal(m) for m in months if m]) | (month.isNull() & F.lit(None in months))
 
 
 def archive_events(store: Store, months: Sequence[date | None] | None = None) -> list[date | None]:

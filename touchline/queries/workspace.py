@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.schemas import TableSpec
-from touchline.session import scratch_folder
-from touchline.sources.exports import is_exported, read_export, spread, stream_export
+from touchline.session import scratch_folder, spread
+from touchline.sources.exports import is_exported, read_export, stream_export
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
 

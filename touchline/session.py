@@ -1,4 +1,4 @@
-"""Spark sessions and the shared folder that holds intermediate results."""
+"""Spark sessions, their parallelism, and the shared folder that holds intermediate results."""
 
 import tempfile
 import uuid
@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_MAX_FAN_OUT = 8
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings; `settings` override them."""
@@ -59,6 +61,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among more tasks if it would leave most cores idle; larger scans stay as they are.
+
+    JSON text compresses so well that a file of one split can hold a great deal of parsing.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, _MAX_FAN_OUT * splits)) if 0 < 2 * splits <= cores else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate results, which every executor can reach.
 

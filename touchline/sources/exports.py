@@ -30,12 +30,3 @@ def stream_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFram
     """Read one table as a stream of its files."""
     # The file source takes a single file only if the path is a glob, hence the braces.
     return spark.readStream.schema(spec.ddl).parquet(f"{folder}/{{{export_name(spec)}}}.parquet")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it has too few splits; larger scans are left as they are.
-
-    JSON text compresses so well that a file of one split can hold a great deal of parsing.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

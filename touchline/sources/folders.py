@@ -9,7 +9,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
@@ -25,7 +25,10 @@ class Folder:
         """Return the sorted names of the entries; a missing folder has none."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The paths are joined in the JVM, because a call per entry is slow for a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def rename(self, target: "Folder") -> None:
         if target.exists() or not self._files.rename(self._location, target._location):
@@ -34,3 +37,6 @@ class Folder:
     def remove(self) -> None:
         """Remove the folder. Use this only on a folder that the running job made itself."""
         self._files.delete(self._location, True)
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.times import utc_time
 from touchline.operators.payloads import KINDS
 from touchline.schemas import RESPONSES, TRACKED_COMPETITIONS
-from touchline.sources.exports import spread
+from touchline.session import spread
 from touchline.sources.folders import Folder
 
 # The provider's codes for the competitions that are tracked unless a list is given, and their names.

@@ -12,7 +12,7 @@ from touchline.operators.messages import decode_messages
 from touchline.operators.ordered import with_serial_ids
 from touchline.operators.payloads import sound
 from touchline.schemas import EVENT_VALUES, LIVE_EVENTS, REJECTED_MESSAGES, TableSpec
-from touchline.sources.exports import spread
+from touchline.session import spread
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
 from touchline.streaming.runner import cached, is_day_of, start_job

@@ -11,7 +11,7 @@ from touchline.operators.form import FORM_LENGTH, check_form_length, latest_resu
 from touchline.operators.games import team_results
 from touchline.operators.joins import with_keys_of
 from touchline.schemas import MATCHES, REJECTED_RECORDS, TableSpec
-from touchline.sources.exports import spread
+from touchline.session import spread
 from touchline.sources.store import Store
 from touchline.streaming.runner import cached, start_job
 
