@@ -1,13 +1,23 @@
+import shutil
+
 import pytest
 
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, read_rows
 from touchline.cli import main
 from touchline.queries.catalog import all_queries
+from touchline.queries.standings import STANDINGS_HISTORY_SQL
 from touchline.queries.teams import HEAD_TO_HEAD_SQL
-from touchline.schemas import LIVE_EVENTS, RESPONSES, TRACKED_COMPETITIONS
+from touchline.schemas import (
+    FEED_COVERAGE,
+    LIVE_EVENTS,
+    MATCHES,
+    RESPONSES,
+    STANDINGS_HISTORY,
+    TRACKED_COMPETITIONS,
+)
 from touchline.sources.exports import export_path
 from touchline.streaming.live import LIVE_FEED
-from touchline.streaming.results import MATCH_RESULTS
+from touchline.streaming.results import LIVE_TEAM_FORM, MATCH_RESULTS
 
 
 @pytest.fixture
@@ -37,10 +47,13 @@ def test_daily_job_then_pages_and_sql(run, store, odd_export):
 
 def test_events_from_one_store_to_another(run, store, sample_export, tmp_path):
     at, topic = ("--store", store.root), ("--topic", tmp_path / "topic")
-    run("publish-events", "--store", tmp_path / "origin", "--start-from", sample_export, *topic)
+    for _ in range(2):
+        run("publish-events", "--store", tmp_path / "origin", "--data", sample_export, *topic)
     run("consume", *at, *topic, "--from-earliest")
     run("follow", "live_feed", *at)
-    assert store.read(LIVE_EVENTS).count() > 50 == store.read(LIVE_FEED).count()
+    run("coverage", *at)
+    assert 50 < store.read(LIVE_EVENTS).count() <= len(read_rows(sample_export, LIVE_EVENTS))
+    assert store.read(LIVE_FEED).count() == 50 and not store.read(FEED_COVERAGE).isEmpty()
     assert "SUBSTITUTION" in run("report", "live", *at)
     assert run("archive", *at) != "0 months written\n" == run("archive", *at)
     assert "1-15" in run("query", "event_minute_profile", "--data", store.root)
@@ -57,6 +70,15 @@ def test_results_follow_response_files(run, store, tmp_path):
     assert store.read(MATCH_RESULTS).select("id", "status").collect() == [(4, "IN_PLAY")]
 
 
+def test_history_and_live_form(run, store, odd_export, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copy(export_path(odd_export, MATCHES), tmp_path / "landing")
+    run("follow-form", "--store", store.root, "--matches", tmp_path / "landing", "--form-length", 2)
+    assert {len(row.last_5_form) for row in store.read(LIVE_TEAM_FORM).collect()} == {2}
+    run("history", "--store", store.root, "--start-from", odd_export)
+    assert_equals_sql(store.read(STANDINGS_HISTORY), odd_export, STANDINGS_HISTORY_SQL)
+
+
 def test_a_failed_gate_sets_the_exit_status(store, capsys):
     assert main(["gate", "--store", store.root]) == 1
     assert "team_stats_agg has no rows" in capsys.readouterr().err

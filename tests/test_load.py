@@ -7,7 +7,7 @@ import pytest
 from tests.support import bag, frame, run_sql
 from touchline.operators.games import team_stats
 from touchline.plans import daily
-from touchline.plans.load import LOADED_TABLES, Changes, Load, load_responses
+from touchline.plans.load import LOADED_TABLES, Changes, Load, RejectedInputError, load_responses
 from touchline.plans.refresh import refresh_derived, update_team_stats
 from touchline.queries import jobs
 from touchline.schemas import (
@@ -102,6 +102,13 @@ def test_two_syncs_of_saved_files(spark, store, tmp_path):
     assert rejects[9].json_text == '{"matches": ['
 
 
+def test_a_strict_load_writes_nothing_if_anything_is_bad(spark, store, tmp_path):
+    save(tmp_path, 1, 1, "teams", {"teams": [{"id": 1, "name": "A"}, {"id": "one", "name": "B"}]})
+    with pytest.raises(RejectedInputError, match="bad_value"):
+        load_responses(store, read_responses(spark, str(tmp_path)), read_tracked(spark), strict=True)
+    assert not any(store.table(spec).exists() for spec in LOADED_TABLES)
+
+
 @pytest.fixture
 def odd_inputs(spark, odd):
     return [frame(spark, spec, odd[spec.name]) for spec in (RESPONSES, TRACKED_COMPETITIONS)]

@@ -11,16 +11,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.form import FORM_LENGTH
-from touchline.operators.messages import encode_events
 from touchline.plans import archive, daily, database, load, pages, refresh
 from touchline.queries.catalog import all_queries
-from touchline.schemas import LIVE_EVENTS
-from touchline.session import build_session
+from touchline.queries.workspace import Workspace
+from touchline.schemas import LIVE_EVENTS, MATCHES
+from touchline.session import build_session, file_stream
 from touchline.sources.jdbc import SETTINGS_PREFIX, Database
 from touchline.sources.responses import read_responses, read_tracked, stream_responses
 from touchline.sources.store import Store
 from touchline.sources.topics import open_topic
-from touchline.streaming import alerts, consumer, live, results, sessions
+from touchline.streaming import alerts, consumer, live, publisher, results, sessions
 
 PAGES = {
     "overview": pages.overview_page,
@@ -55,6 +55,8 @@ ARGUMENTS = {
     "--data": {"required": True, "help": "the folder of a table export or a store"},
     "--responses": {"required": True, "help": "saved responses: Parquet, or a folder of JSON files"},
     "--tracked": {"help": "the competitions to load, as Parquet or CSV (default: five major ones)"},
+    "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
+    "--matches": {"required": True, "help": "a folder into which Parquet files of matches land"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the UTC time to check as of (default: now)"},
     "--form-length": {"type": int, "default": FORM_LENGTH, "help": "results in a team's form"},
     "--retries": {"type": int, "default": daily.RETRIES, "help": "retries of a failed stage"},
@@ -115,7 +117,7 @@ def run_daily(args: Namespace) -> None:
 
 def run_load(args: Namespace) -> None:
     """Load new responses into competitions, teams, matches and standings."""
-    for table, changes in load.load_responses(_store(args), *_load_inputs(args)).items():
+    for table, changes in load.load_responses(_store(args), *_load_inputs(args), args.strict).items():
         print(f"{table}: {changes.inserted} inserted, {changes.changed} changed")
 
 
@@ -129,6 +131,16 @@ def run_update_stats(args: Namespace) -> None:
     print(f"{refresh.update_team_stats(_store(args)).count()} teams changed")
 
 
+def run_history(args: Namespace) -> None:
+    """Recompute the history of standings."""
+    refresh.refresh_standings_history(_store(args))
+
+
+def run_coverage(args: Namespace) -> None:
+    """Add new events to the daily coverage sketches."""
+    refresh.update_feed_coverage(_store(args))
+
+
 def run_gate(args: Namespace) -> None:
     """Fail unless team statistics exist."""
     print(daily.pass_quality_gate(_store(args), args.as_of or datetime.now(UTC)))
@@ -155,9 +167,16 @@ def run_follow_results(args: Namespace) -> None:
     results.start_match_results(responses, tracked, _store(args), args.every).awaitTermination()
 
 
+def run_follow_form(args: Namespace) -> None:
+    """Keep team form current as finished matches land."""
+    matches = file_stream(_spark(args)).schema(MATCHES.ddl).parquet(args.matches)
+    results.start_team_form(matches, _store(args), args.every, args.form_length).awaitTermination()
+
+
 def run_publish_events(args: Namespace) -> None:
-    """Send the event log to a topic."""
-    open_topic(args.topic).publish(encode_events(_store(args).read(LIVE_EVENTS)))
+    """Send the events that have not been sent yet to a topic."""
+    events = Workspace(_spark(args), args.data).stream(LIVE_EVENTS)
+    publisher.start_publisher(events, open_topic(args.topic), _store(args), args.every).awaitTermination()
 
 
 def run_archive(args: Namespace) -> None:
@@ -211,14 +230,17 @@ _INPUTS = ("--responses", "--tracked")
 
 COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     run_daily: (*_STORE, *_INPUTS, "--as-of", "--form-length", "--retries", "--retry-delay"),
-    run_load: (*_STORE, *_INPUTS),
+    run_load: (*_STORE, *_INPUTS, "--strict"),
     run_refresh: (*_STORE, "--form-length"),
     run_update_stats: _STORE,
+    run_history: _STORE,
+    run_coverage: _STORE,
     run_gate: (*_STORE, "--as-of"),
     run_consume: (*_STORE, "--topic", "--group", "--from-earliest", "--unique", "--every"),
     run_follow: ("view", *_STORE, "--every"),
     run_follow_results: (*_STORE, *_INPUTS, "--every"),
-    run_publish_events: (*_STORE, "--topic"),
+    run_follow_form: (*_STORE, "--matches", "--form-length", "--every"),
+    run_publish_events: (*_STORE, "--data", "--topic", "--every"),
     run_archive: _STORE,
     run_import_db: _STORE,
     run_publish_db: _STORE,
@@ -246,7 +268,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         args.run(args)
-    except daily.QualityGateError as error:
-        print(f"quality gate failed: {error}", file=sys.stderr)
+    except (daily.QualityGateError, load.RejectedInputError) as error:
+        print(f"touchline: {error}", file=sys.stderr)
         return 1
     return 0

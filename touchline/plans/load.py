@@ -32,6 +32,10 @@ from touchline.sources.store import Store
 LOADED_TABLES = (COMPETITIONS, TEAMS, MATCHES, STANDINGS)
 
 
+class RejectedInputError(ValueError):
+    """A strict load met a response or record that it would have to turn away."""
+
+
 @dataclass(frozen=True)
 class Changes:
     """How many rows a load added to a table, and how many of the existing ones it altered."""
@@ -94,11 +98,15 @@ class Load:
         table.create()
         return Changes(inserted=count)
 
-    def quarantine(self, *records: DataFrame) -> None:
-        """Keep what was rejected among `records`, or else among everything, with its JSON text."""
+    def rejects(self, *records: DataFrame) -> DataFrame:
+        """What is rejected among `records`, or else among everything, with its JSON text."""
         if not records:
             records = (*self.parents(), *self.children(), payloads.stray_responses(self._responses))
-        rejects = self._not_yet_in(REJECTED_RECORDS, payloads.rejected(*records), list(RESPONSE_KEY))
+        return payloads.rejected(*records)
+
+    def quarantine(self, *records: DataFrame) -> None:
+        """Append `rejects` to the table `rejected_records`."""
+        rejects = self._not_yet_in(REJECTED_RECORDS, self.rejects(*records), list(RESPONSE_KEY))
         self._store.table(REJECTED_RECORDS).append(rejects)
 
     def mark_loaded(self) -> None:
@@ -160,15 +168,20 @@ def pending_responses(store: Store, responses: DataFrame) -> DataFrame | None:
     return None if oldest_sync is None else pending.where(F.col("sync_id") >= oldest_sync)
 
 
-def load_responses(store: Store, responses: DataFrame, tracked: DataFrame) -> dict[str, Changes]:
+def load_responses(
+    store: Store, responses: DataFrame, tracked: DataFrame, strict: bool = False
+) -> dict[str, Changes]:
     """Load all responses not loaded before, parents first, and return the changes by table name.
 
-    Absent tables are created. Bad responses and records go to the `rejected_records` table.
+    Absent tables are created. Bad responses and records go to the `rejected_records` table, unless the load
+    is `strict`: then it fails before it has written anything.
     """
     pending = pending_responses(store, responses)
     if pending is None:
         return {spec.name: Changes() for spec in LOADED_TABLES}
     with open_load(store, pending, tracked) as load:
+        if strict and (reject := load.rejects().drop("json_text").first()):
+            raise RejectedInputError(f"rejected: {reject.asDict()}")
         load.parents()
         competitions, teams, _ = concurrently(
             store.spark, load.upsert_competitions, load.upsert_teams, load.children

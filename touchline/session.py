@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.sources.folders import Folder
 
@@ -24,6 +25,7 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_BATCH_BYTES_PER_PARTITION = 32 * 1024**2
 _MAX_FAN_OUT = 8
 
 
@@ -61,6 +63,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that works off a backlog of files in batches of a size that the session can handle."""
+    batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan among more tasks if it would leave most cores idle; larger scans stay as they are.
 

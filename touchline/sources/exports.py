@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import MATCHES, TableSpec
+from touchline.session import file_stream
 from touchline.sources.folders import Folder
 
 # Tables whose name in an export differs from their name in a store.
@@ -29,4 +30,4 @@ def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 def stream_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read one table as a stream of its files."""
     # The file source takes a single file only if the path is a glob, hence the braces.
-    return spark.readStream.schema(spec.ddl).parquet(f"{folder}/{{{export_name(spec)}}}.parquet")
+    return file_stream(spark).schema(spec.ddl).parquet(f"{folder}/{{{export_name(spec)}}}.parquet")

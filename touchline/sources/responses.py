@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.times import utc_time
 from touchline.operators.payloads import KINDS
 from touchline.schemas import RESPONSES, TRACKED_COMPETITIONS
-from touchline.session import spread
+from touchline.session import file_stream, spread
 from touchline.sources.folders import Folder
 
 # The provider's codes for the competitions that are tracked unless a list is given, and their names.
@@ -42,8 +42,8 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_responses`, as a stream that picks up files as they land in the folder."""
     if _holds_files(spark, path):
-        return _as_responses(spark.readStream.text(_file_pattern(path), wholetext=True))
-    return spark.readStream.schema(RESPONSES.ddl).parquet(path)
+        return _as_responses(file_stream(spark).text(_file_pattern(path), wholetext=True))
+    return file_stream(spark).schema(RESPONSES.ddl).parquet(path)
 
 
 def read_response_files(spark: SparkSession, root: str) -> DataFrame:

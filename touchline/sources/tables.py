@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.merge import DELETED, apply_changes
 from touchline.schemas import TableSpec
+from touchline.session import file_stream
 from touchline.sources.folders import Folder
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
@@ -103,7 +104,7 @@ class Table:
         """Follow a table that is only appended to."""
         if any(part.kind != APPEND for part in self.parts()[1:]):
             raise ValueError(f"{self.spec.name} has been changed in place and cannot be followed")
-        return self._spark.readStream.schema(self.spec.ddl).parquet(f"{self._folder.path}/[0-9]*")
+        return file_stream(self._spark).schema(self.spec.ddl).parquet(f"{self._folder.path}/[0-9]*")
 
     def read_last_write(self) -> DataFrame:
         """Return the rows that the latest write stored."""

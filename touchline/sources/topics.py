@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.times import utc_time
 from touchline.schemas import MESSAGES, TableSpec
+from touchline.session import shuffle_partitions
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
 
 DEFAULT_TOPIC = "match-events"
 
+# A busy topic partition is read by several tasks of at most this many messages.
+_MESSAGES_PER_TASK = 500_000
+
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -41,7 +45,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "groupIdPrefix": group,
             "startingOffsets": "latest" if from_latest else "earliest",
-            "maxRecordsPerPartition": "1000000",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **self.options,
         }
 
@@ -56,7 +60,8 @@ class KafkaTopic:
 
     def subscribe(self, store: Store, group: str, from_latest: bool = True) -> DataFrame:
         """Stream the messages. `from_latest` only matters until the group has a checkpoint."""
-        reader = store.spark.readStream.format("kafka")
+        batch_size = _MESSAGES_PER_TASK * shuffle_partitions(store.spark)
+        reader = store.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_size)
         return kafka_messages(reader.options(**self.reader_options(group, from_latest)).load())
 
     def publish(self, messages: DataFrame) -> None:
