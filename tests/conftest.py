@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             CHECKPOINT_DIR: str(scratch / "shared"),
             MIN_SLICE_ROWS: "4",
         }

@@ -8,8 +8,10 @@ import pytest
 
 from tests.support import bag, frame, read_rows
 from touchline.operators import graph
+from touchline.operators import ratings as rating_operators
 from touchline.queries import ratings
 from touchline.schemas import MATCHES, TEAMS
+from touchline.session import checkpointed
 
 HOME_SCORE = {"HOME_TEAM": 1.0, "DRAW": 0.5, "AWAY_TEAM": 0.0}
 
@@ -68,6 +70,22 @@ def test_win_graph_rank(spark, export):
     assert result == pytest.approx({(t, wins[t], losses[t]): score[t] for t in teams}, rel=1e-12)
 
 
+def test_an_iteration_survives_losing_all_that_executors_hold(spark, odd, monkeypatch):
+    matches = frame(spark, MATCHES, odd["matches"])
+    undisturbed = bag(rating_operators.win_graph_rank(matches, steps=3))
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_and_lose_executor(rows):
+        saved = checkpointed(rows)
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            runtime.blockManager().master().removeRdd(cached, True)
+        return saved
+
+    monkeypatch.setattr(rating_operators, "checkpointed", checkpoint_and_lose_executor)
+    assert bag(rating_operators.win_graph_rank(matches, steps=3)) == undisturbed
+
+
 def test_schedule_adjusted_win_rate(spark, export):
     games = games_in(export)
     played = Counter(team for team, *_ in games)

@@ -70,7 +70,7 @@ def with_document(rows: DataFrame, text: Column, sql_type: str = "variant") -> D
     """Add `document`: the text as `sql_type`, or null unless it is exactly one JSON object."""
     # The parser stops after the first value. In an array, anything that follows is an error.
     enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    parsed = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(enclosed))
+    parsed = F.when(text.startswith("{") | text.rlike(r"\A\s+\{"), F.try_parse_json(enclosed))
     is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _END_MARK
     return (
         rows.select("*", evaluated_once(_parsed=parsed))

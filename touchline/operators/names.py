@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import filled
 from touchline.functions.events import plain_name
-from touchline.session import checkpointed
+from touchline.session import checkpointed, spread
 
 
 def _feed_names(events: DataFrame) -> DataFrame:
@@ -79,14 +79,14 @@ def misspelt_team_names(events: DataFrame, teams: DataFrame) -> DataFrame:
         F.col("name").alias("team_name"),
         plain_name("name").alias("target"),
     )
-    targets = known.select("target").distinct()
+    targets = checkpointed(known.select("target").distinct())
     unmatched = checkpointed(
         _feed_names(events)
         .withColumnRenamed("plain", "text")
         .join(targets, F.col("text") == F.col("target"), "left_anti")
     )
     return (
-        _edit_candidates(unmatched.select("text").distinct(), targets)
+        _edit_candidates(spread(unmatched), spread(targets))
         .join(unmatched, F.col("text_digest") == _digest("text"))
         .join(known, F.col("target_digest") == _digest("target"))
         .where(F.levenshtein("text", "target", 1) == 1)

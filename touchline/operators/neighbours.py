@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import checkpointed
+from touchline.session import checkpointed, spread
 
 _RADIUS_GROWTH = 2.5
 _CELL_LOAD = 5
@@ -33,7 +33,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
     is_done = F.size("found") >= min(wanted, size)
 
     radius = _uncrowded_width(candidates, axes, size, _CELL_LOAD * wanted)
-    searching, answers = candidates.where("twin = 1"), []
+    searching, answers = spread(candidates).where("twin = 1"), []
     while not answers or not searching.isEmpty():
         searched = checkpointed(_nearest_within(searching, candidates, axes, radius, wanted))
         answers.append(searched.where(is_done))

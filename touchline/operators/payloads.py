@@ -122,7 +122,7 @@ def _opened(responses: DataFrame, tracked: DataFrame) -> DataFrame:
         .when(F.isnull("document"), BAD_JSON)
         .when(F.isnull("elements"), MISSING_KEY)
     )
-    named = responses.join(tracked.selectExpr("code", "name AS tracked_name"), "code", "left")
+    named = splittable_join(responses, tracked.selectExpr("code", "name AS tracked_name"), ["code"], "left")
     body = F.when(is_tracked & is_answered, F.col("body"))
     return (
         with_document(named, body, f"struct<{', '.join(BODY_SCHEMAS.values())}>")

@@ -22,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -72,7 +73,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan among more tasks if it would leave most cores idle; larger scans stay as they are.
 
-    JSON text compresses so well that a file of one split can hold a great deal of parsing.
+    Spark sizes tasks by bytes. Use this where few bytes stand for much work, as compressed JSON does.
     """
     cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     return rows.repartition(min(cores, _MAX_FAN_OUT * splits)) if 0 < 2 * splits <= cores else rows

@@ -23,55 +23,55 @@ DEFAULT_COMPETITIONS = {
 
 _FILE_PATH = r"/([^/]+)/sync_id=(\d+)/code=([^/]+)/([^/]+)\.json\z"
 
+# Binary files are opened only if their content is selected, so listing the responses' keys reads none.
+_FILE_SOURCE = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.json",
+}
+
 
 def read_tracked(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Read the tracked competitions from Parquet, or from a `.csv` file with the header `code,name`."""
     if path is None:
-        return spark.createDataFrame(list(DEFAULT_COMPETITIONS.items()), TRACKED_COMPETITIONS.ddl)
+        names = F.create_map(*(F.lit(text) for entry in DEFAULT_COMPETITIONS.items() for text in entry))
+        return spark.tvf.explode(names).toDF(*TRACKED_COMPETITIONS.columns)
     reader = spark.read.schema(TRACKED_COMPETITIONS.ddl)
     return reader.csv(path, header=True, escape='"') if path.endswith(".csv") else reader.parquet(path)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved responses from a folder of JSON files, or else from a Parquet table."""
+    """Read saved responses from a folder of JSON files, or else from a Parquet table.
+
+    A saved file counts as a successful answer, fetched when the file was last modified. A file whose
+    name is not a number gets a hash of its path as its id.
+    """
     if _holds_files(spark, path):
-        return read_response_files(spark, path)
+        return _as_responses(spark.read.load(path, **_FILE_SOURCE))
     return spread(spark.read.schema(RESPONSES.ddl).parquet(path))
 
 
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_responses`, as a stream that picks up files as they land in the folder."""
     if _holds_files(spark, path):
-        return _as_responses(file_stream(spark).text(_file_pattern(path), wholetext=True))
+        return _as_responses(file_stream(spark).load(path, **_FILE_SOURCE))
     return file_stream(spark).schema(RESPONSES.ddl).parquet(path)
 
 
-def read_response_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files in parallel, with the columns of the response table.
-
-    A saved file counts as a successful answer, fetched when the file was last modified. A file whose
-    name is not a number gets a hash of its path as its id.
-    """
-    return _as_responses(spark.read.text(_file_pattern(root), wholetext=True))
-
-
 def _holds_files(spark: SparkSession, path: str) -> bool:
     return any(name in KINDS for name in Folder(spark, path).names())
 
 
-def _file_pattern(root: str) -> str:
-    return f"{root}/*/sync_id=*/code=*/*.json"
-
-
 def _as_responses(files: DataFrame) -> DataFrame:
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     kind, sync_id, code, name = (F.regexp_extract(path, _FILE_PATH, group) for group in (1, 2, 3, 4))
-    return files.select(
+    return files.where(path.rlike(_FILE_PATH)).select(
         F.coalesce(name.try_cast("bigint"), F.xxhash64(kind, sync_id, code, name)).alias("response_id"),
-        sync_id.cast("bigint").alias("sync_id"),
+        sync_id.try_cast("bigint").alias("sync_id"),
         code.alias("code"),
         kind.alias("kind"),
-        utc_time(F.col("_metadata.file_modification_time")).alias("fetched_at"),
+        utc_time(F.col("modificationTime")).alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
