@@ -54,6 +54,7 @@ def test_events_from_one_store_to_another(run, store, sample_export, tmp_path):
     run("coverage", *at)
     assert 50 < store.read(LIVE_EVENTS).count() <= len(read_rows(sample_export, LIVE_EVENTS))
     assert store.read(LIVE_FEED).count() == 50 and not store.read(FEED_COVERAGE).isEmpty()
+    assert "|50 " in run("sql", "SELECT sum(events) FROM live_feed_types", *at)
     assert "SUBSTITUTION" in run("report", "live", *at)
     assert run("archive", *at) != "0 months written\n" == run("archive", *at)
     assert "1-15" in run("query", "event_minute_profile", "--data", store.root)

@@ -124,6 +124,13 @@ def test_ids_go_on_after_a_batch_of_only_bad_messages(spark, feed, store):
     assert bag(store.read(LIVE_EVENTS).select("id")) == bag([(1,), (2,)])
 
 
+def test_a_flood_of_copies_gets_distinct_ids(spark, feed, store):
+    [(payload,)] = encode_events(frame(spark, LIVE_EVENTS, [{}])).collect()
+    copy = {"topic_partition": 0, "topic_offset": 7, "broker_time": datetime(2025, 1, 1), "payload": payload}
+    feed(MESSAGES, consumer.start_event_consumer, [[copy] * 500])
+    assert bag(store.read(LIVE_EVENTS).select("id")) == bag((n,) for n in range(1, 501))
+
+
 def test_unique_events(feed, store, odd, odd_export):
     feed(MESSAGES, consumer.start_unique_events)
     events = store.read(consumer.UNIQUE_EVENTS).select(*EVENT_VALUES)

@@ -14,7 +14,7 @@ from touchline.operators.form import FORM_LENGTH
 from touchline.plans import archive, daily, database, load, pages, refresh
 from touchline.queries.catalog import all_queries
 from touchline.queries.workspace import Workspace
-from touchline.schemas import LIVE_EVENTS, MATCHES
+from touchline.schemas import LIVE_EVENTS, MATCHES, STORE_TABLES
 from touchline.session import build_session, file_stream
 from touchline.sources.jdbc import SETTINGS_PREFIX, Database
 from touchline.sources.responses import read_responses, read_tracked, stream_responses
@@ -38,6 +38,22 @@ LIVE_VIEWS = {
     sessions.MATCH_SESSIONS.name: sessions.start_match_sessions,
 }
 
+SQL_TABLES = (
+    *STORE_TABLES,
+    consumer.UNIQUE_EVENTS,
+    consumer.UNIQUE_EVENT_REJECTS,
+    live.LIVE_FEED,
+    live.LIVE_FEED_TYPES,
+    live.SCOREBOARD,
+    live.EVENT_RATES,
+    live.ENRICHED_EVENTS,
+    alerts.GOAL_REVIEWS,
+    sessions.MATCH_SESSIONS,
+    results.MATCH_RESULTS,
+    results.MATCH_RESULT_REJECTS,
+    results.LIVE_TEAM_FORM,
+)
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
@@ -211,7 +227,7 @@ def run_report(args: Namespace) -> None:
 
 def run_sql(args: Namespace) -> None:
     """Answer a SQL statement over the stored tables."""
-    _deliver(_store(args).sql(args.statement, dict(args.param)), args)
+    _deliver(_store(args).sql(args.statement, dict(args.param), SQL_TABLES), args)
 
 
 def run_query(args: Namespace) -> None:

@@ -42,11 +42,20 @@ def expected_goals(matches: DataFrame, train_before: datetime) -> DataFrame:
         return (F.sum(goals) + PRIOR_GOALS) / (F.sum(expected) + PRIOR_GOALS)
 
     at_home, away = map(F.lit, scores.agg(average("home_goals"), average("away_goals")).first())
-    usual_for, usual_against = by_side(at_home, away), by_side(away, at_home)
-    games = match_sides(scores)
-    rough = games.groupBy("team_id").agg(factor("scored", usual_for), factor("conceded", usual_against))
+    pairings = (
+        match_sides(scores)
+        .groupBy("team_id", "opponent_id")
+        .agg(
+            F.sum("scored").alias("scored"),
+            F.sum("conceded").alias("conceded"),
+            F.sum(by_side(at_home, away)).alias("usual_for"),
+            F.sum(by_side(away, at_home)).alias("usual_against"),
+        )
+    )
+    usual_for, usual_against = F.col("usual_for"), F.col("usual_against")
+    rough = pairings.groupBy("team_id").agg(factor("scored", usual_for), factor("conceded", usual_against))
     fitted = checkpointed(
-        _with_factors(games, rough, "opponent_id", "opponent")
+        _with_factors(pairings, rough, "opponent_id", "opponent")
         .groupBy("team_id")
         .agg(
             factor("scored", usual_for * F.col("opponent_defence")),

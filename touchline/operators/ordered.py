@@ -244,22 +244,21 @@ def as_of_join(
     `sample_history` if the history is costly to compute and spread over keys and times like the rows.
     """
     values = [column for column in history.columns if column not in (*keys, *history_order)]
-    # The hash only gives a cut somewhere to fall among rows with equal times.
+    # `_is_later` orders entries and rows with equal times. `_hash` only gives a cut somewhere to fall.
     entries = history.where(filled(*keys, history_order[0])).select(
         *keys,
         F.col(history_order[0]).alias(time),
+        F.lit(strictly_before).alias("_is_later"),
         F.xxhash64(*history_order).alias("_hash"),
         F.struct(*history_order, *values).alias("_entry"),
     )
-    together = rows.withColumn("_hash", F.xxhash64(*rows.columns)).unionByName(
-        entries, allowMissingColumns=True
-    )
-    is_entry = F.isnotnull("_entry")
-    order = [time, is_entry if strictly_before else ~is_entry, "_hash"]
+    probes = rows.withColumns({"_is_later": F.lit(not strictly_before), "_hash": F.xxhash64(*rows.columns)})
+    together = probes.unionByName(entries, allowMissingColumns=True)
+    sampled = together if sample_history else probes.withColumn("_is_later", F.explode(F.lit([False, True])))
     return (
-        ordered_groups(together, keys, order, together if sample_history else together.where(~is_entry))
+        ordered_groups(together, keys, [time, "_is_later", "_hash"], sampled)
         .running(latest=greatest(F.col("_entry")))
-        .where(~is_entry)
+        .where(F.isnull("_entry"))
         .rows()
-        .drop("_entry", "_hash")
+        .select(*rows.columns, "latest")
     )

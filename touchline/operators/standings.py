@@ -55,7 +55,9 @@ def standings_history(standings: DataFrame) -> DataFrame:
 
 def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFrame:
     """Set each team's latest snapshot of a season against its results up to that snapshot."""
-    latest = _last_rows(standings.where(filled(*TEAM_SEASON)), TEAM_SEASON, SNAPSHOT_ORDER)
+    placed = standings.where(filled(*TEAM_SEASON))
+    latest = _last_rows(placed, TEAM_SEASON, SNAPSHOT_ORDER)
+    cut_offs = placed.groupBy(*TEAM_SEASON).agg(F.max("updated_at").alias("updated_at"))
     reported = {
         "counted_games": "played_games",
         "counted_points": "points",
@@ -63,7 +65,7 @@ def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFr
     }
     games = played_games(matches).withColumn("season_year", season_year())
     counted = (
-        splittable_join(games, latest.select(*TEAM_SEASON, "updated_at"), TEAM_SEASON)
+        splittable_join(games, cut_offs, TEAM_SEASON)
         .where(F.col("match_date") < F.col("updated_at"))
         .groupBy(*TEAM_SEASON)
         .agg(

@@ -12,7 +12,7 @@ from touchline.operators.messages import decode_messages
 from touchline.operators.ordered import with_serial_ids
 from touchline.operators.payloads import sound
 from touchline.schemas import EVENT_VALUES, LIVE_EVENTS, REJECTED_MESSAGES, TableSpec
-from touchline.session import spread
+from touchline.session import spread, staging
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
 from touchline.streaming.runner import cached, is_day_of, start_job
@@ -43,10 +43,14 @@ def start_event_consumer(
     events.create()
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(decode_messages(spread(batch))) as decoded:
+        # `delivery` tells copies of a message apart, so that even a flood of them is numbered in parallel.
+        # Staging fixes its values, which a recomputation would not.
+        deliveries = decode_messages(spread(batch)).withColumn("delivery", F.monotonically_increasing_id())
+        with staging(store.spark) as stage:
+            decoded = stage(deliveries.withColumn("payload", F.when(filled("reason"), F.col("payload"))))
             if _quarantine(decoded, rejects, label):
-                numbered = with_serial_ids(sound(decoded), ARRIVAL_ORDER, events.read_last_write())
-                events.append(numbered, label)
+                order = (*ARRIVAL_ORDER, "delivery")
+                events.append(with_serial_ids(sound(decoded), order, events.read_last_write()), label)
 
     return start_job(messages, store, f"{LIVE_EVENTS.name}-{group}", write, every)
 

@@ -74,7 +74,7 @@ def start_live_feed(
         feed.replace(last_arrivals(candidates, count), label)
         types.replace(event_type_distribution(feed.read(), count), label)
 
-    return start_job(events, store, LIVE_FEED.name, write, every)
+    return start_job(events.select(*LIVE_FEED.columns), store, LIVE_FEED.name, write, every)
 
 
 def read_live_page(store: Store) -> DataFrame:
@@ -131,4 +131,5 @@ def start_event_enrichment(events: DataFrame, store: Store, every: str | None =
         enriched = enrich_events(batch, store.read(MATCHES), store.read(COMPETITIONS))
         store.table(ENRICHED_EVENTS).append(enriched, label)
 
-    return start_job(events, store, ENRICHED_EVENTS.name, write, every)
+    needed = events.select("id", "match_id", "event_type", "team", "home_team", "away_team")
+    return start_job(needed, store, ENRICHED_EVENTS.name, write, every)

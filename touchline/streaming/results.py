@@ -71,9 +71,8 @@ def start_match_results(
     return start_job(matches, store, MATCH_RESULTS.name, write, every)
 
 
-def form_changes(form: DataFrame, matches: DataFrame, length: int) -> DataFrame:
-    """Return the new rows of `form` for the teams that played in a batch of matches."""
-    results = team_results(matches)
+def form_changes(form: DataFrame, results: DataFrame, length: int) -> DataFrame:
+    """Return the new rows of `form` for the teams in a batch of `team_results`."""
     played = results.groupBy("team_id").agg(F.count("*").alias("games_played"))
     before = with_keys_of(form, played, ["team_id"])
     totals = (
@@ -98,4 +97,4 @@ def start_team_form(
     def write(batch: DataFrame, label: str) -> None:
         form.upsert(form_changes(form.read(), batch, length), label)
 
-    return start_job(matches, store, LIVE_TEAM_FORM.name, write, every)
+    return start_job(team_results(matches), store, LIVE_TEAM_FORM.name, write, every)

@@ -31,7 +31,8 @@ def start_job(
 
     A batch that is replayed after a stop has the same label, by which a table recognises a write
     that it already holds. `every` is an interval such as "5 seconds"; without it, the job works off
-    what is available and ends.
+    what is available and ends. Filters and projections reach the scan only if they are applied to `stream`,
+    not to the batch.
     """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:

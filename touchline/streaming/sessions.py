@@ -98,4 +98,5 @@ def start_match_sessions(
             changes = session_changes(nearby, spans, gap)
             table.upsert(changes.withColumn("last_day", F.to_date("session_end")), label)
 
-    return start_job(events, store, MATCH_SESSIONS.name, write, every)
+    needed = events.select("match_id", "event_type", "event_time")
+    return start_job(needed, store, MATCH_SESSIONS.name, write, every)
