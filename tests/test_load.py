@@ -12,6 +12,7 @@ from touchline.plans.refresh import refresh_derived, update_team_stats
 from touchline.queries import jobs
 from touchline.schemas import (
     COMPETITIONS,
+    LOADED_RESPONSES,
     MATCHES,
     REJECTED_RECORDS,
     RESPONSES,
@@ -154,6 +155,18 @@ def test_loading_sync_by_sync_and_then_again_equals_loading_once(spark, tmp_path
     assert_fully_loaded(store, odd_export)
 
 
+def test_a_late_older_sync_does_not_undo_a_newer_one(spark, tmp_path, odd_export, odd_inputs):
+    store = Store.from_export(spark, tmp_path, odd_export)
+    responses, tracked = odd_inputs
+    load_responses(store, responses.where("sync_id != 11"), tracked)
+    load_responses(store, responses, tracked)
+    results = ["id", *MATCHES.updatable]
+    expected = run_sql(odd_export, jobs.UPSERT_MATCHES_SQL).select(results)
+    assert bag(store.read(MATCHES).select(results)) == bag(expected)
+    assert store.read(STANDINGS).count() == len(run_sql(odd_export, jobs.APPEND_STANDINGS_SQL))
+    assert store.read(LOADED_RESPONSES).count() == responses.count()
+
+
 def test_an_update_inserts_corrects_and_takes_back(spark, store):
     matches = store.table(MATCHES)
     matches.replace(frame(spark, MATCHES, [finished(1, 1, 2), finished(2, 3, None), finished(3, 7, 8)]))

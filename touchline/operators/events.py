@@ -14,6 +14,7 @@ from touchline.operators.games import finished_matches, match_sides
 from touchline.operators.joins import splittable_join
 from touchline.operators.ordered import greatest, nulls_last, ordered_groups, total
 from touchline.schemas import EVENT_VALUES
+from touchline.session import checkpointed
 
 BAND_MINUTES = 15
 FULL_TIME = 90
@@ -86,12 +87,14 @@ def discipline_table(events: DataFrame, matches: DataFrame) -> DataFrame:
 def goal_timeline(events: DataFrame) -> DataFrame:
     """The score after every goal in match order, marking goals that turn a deficit into a lead."""
     logged = events.where(is_type(GOAL) & filled("match_id") & acting_side().isNotNull())
-    goals = distinct_events(logged).withColumn("side", acting_side())
+    goals = checkpointed(
+        distinct_events(logged).select("id", "match_id", "minute", "event_time", acting_side().alias("side"))
+    )
     order = [*nulls_last("minute"), *nulls_last("event_time"), "id"]
     home_lead = F.col("home_score") - F.col("away_score")
     takes_lead = by_side(home_lead, -home_lead) == 1
     return (
-        ordered_groups(goals, ["match_id"], order, sample_from=logged)
+        ordered_groups(goals, ["match_id"], order)
         .running(
             home_score=total((F.col("side") == HOME).cast("int")),
             away_score=total((F.col("side") == AWAY).cast("int")),
@@ -116,9 +119,8 @@ def red_card_impact(events: DataFrame) -> DataFrame:
     Cards are never paired with goals. Goals are counted per minute, the counts are accumulated, and
     each card looks up its own minute; a window thus holds one row per minute of a match.
     """
-    moments = distinct_events(
-        events.where(is_type(GOAL, RED_CARD) & filled("match_id", "team", "minute"))
-    )
+    logged = events.where(is_type(GOAL, RED_CARD) & filled("match_id", "team", "minute"))
+    moments = checkpointed(distinct_events(logged).select("id", "match_id", "team", "minute", "event_type"))
 
     def with_goals_around(cards: DataFrame, scope: str, *keys: str) -> DataFrame:
         whole_match = Window.partitionBy(*keys)

@@ -4,7 +4,7 @@ Every step can be repeated without effect, and responses are marked as loaded on
 step. A load that stops anywhere is therefore completed by simply running it again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -106,13 +106,13 @@ class Load:
 
     def quarantine(self, *records: DataFrame) -> None:
         """Append `rejects` to the table `rejected_records`."""
-        rejects = self._not_yet_in(REJECTED_RECORDS, self.rejects(*records), list(RESPONSE_KEY))
+        rejects = self._not_yet_in(REJECTED_RECORDS, self.rejects(*records), RESPONSE_KEY)
         self._store.table(REJECTED_RECORDS).append(rejects)
 
     def mark_loaded(self) -> None:
         sightings = payloads.competition_sightings(self.competitions)
         loaded = self._responses.select(*RESPONSE_KEY).join(sightings, list(RESPONSE_KEY), "left")
-        self._store.table(LOADED_RESPONSES).append(loaded)
+        self._store.table(LOADED_RESPONSES).append(self._not_yet_in(LOADED_RESPONSES, loaded, RESPONSE_KEY))
 
     def _staged(self, records: DataFrame) -> DataFrame:
         return self._stage(payloads.with_json_text(records))
@@ -139,8 +139,8 @@ class Load:
         table.create()
         return counts
 
-    def _not_yet_in(self, spec: TableSpec, rows: DataFrame, source: Sequence[str]) -> DataFrame:
-        """Leave out the rows of responses that a stopped load has already appended to a table."""
+    def _not_yet_in(self, spec: TableSpec, rows: DataFrame, source: Collection[str]) -> DataFrame:
+        """Leave out the rows of responses that an earlier load has already appended to a table."""
         table = self._store.table(spec)
         if not table.exists():
             return rows
@@ -156,16 +156,17 @@ def open_load(store: Store, responses: DataFrame, tracked: DataFrame) -> Iterato
 
 
 def pending_responses(store: Store, responses: DataFrame) -> DataFrame | None:
-    """Return the responses that the store has not loaded yet, or None if there are none.
+    """Return the responses from the oldest sync that is not fully loaded on, or None if all are.
 
-    The first pass reads only keys. It bounds the syncs to read, so older bodies are skipped.
+    Those that were loaded before go through again, so a response that lands late cannot undo a newer one.
+    Finding that sync reads only keys; the bodies of older syncs are never read.
     """
     ledger = store.table(LOADED_RESPONSES)
     if not ledger.exists():
         return responses
-    pending = responses.join(ledger.read(), list(RESPONSE_KEY), "left_anti")
-    oldest_sync = pending.agg(F.min("sync_id")).first()[0]
-    return None if oldest_sync is None else pending.where(F.col("sync_id") >= oldest_sync)
+    unloaded = responses.join(ledger.read(), list(RESPONSE_KEY), "left_anti")
+    oldest_sync = unloaded.agg(F.min("sync_id")).first()[0]
+    return None if oldest_sync is None else responses.where(F.col("sync_id") >= oldest_sync)
 
 
 def load_responses(
