@@ -45,6 +45,7 @@ def elo_ratings(matches: DataFrame, step: float = ELO_STEP) -> DataFrame:
         .agg(F.count("*").alias("games"), F.sum(F.col("win") + F.col("draw") / 2).alias("score"))
         .withColumnsRenamed({"team_id": "a", "opponent_id": "b"})
     )
+    # No team has a rating yet. The empty start also gives the result its columns if there are no matches.
     ratings = pairings.limit(0).selectExpr("a AS team_id", "games", "score AS rating")
     history = [ratings.withColumn("rating_month", F.lit(None).cast("date"))]
     with staging(matches.sparkSession) as stage:
@@ -58,6 +59,7 @@ def elo_ratings(matches: DataFrame, step: float = ELO_STEP) -> DataFrame:
 
 def _elo_month(ratings: DataFrame, pairings: DataFrame, step: float) -> DataFrame:
     """Return all teams' ratings after a month's pairings, with their games in that month."""
+    # A pairing is split into a row per team to fetch both ratings in one join, and then put together again.
     expected = f"1 / (1 + pow(10, sum(if(team_id = a, -start, start)) / {ELO_SCALE}D))"
     moves = (
         pairings.selectExpr("a", "b", "games", "score", "explode(array(a, b)) AS team_id")
@@ -117,6 +119,7 @@ def schedule_adjusted_win_rate(matches: DataFrame, tolerance: float = 1e-5) -> D
         "error": F.expr("coalesce(max(abs(residual)) / 2, 0)"),
     }
     with team_graph(games.selectExpr("team_id AS source", "opponent_id AS target")) as graph:
+        # Each step moves `rating` along `direction`; `effect` is what that does to the equations' left sides.
         fixed = ("team_id", "shards", "outgoing", "wins", "losses")
         state = graph.teams.join(records, "team_id").selectExpr(
             *fixed, "0.5D AS rating", "(wins - losses) / 2 AS residual", "0D AS direction", "0D AS effect"
