@@ -149,6 +149,13 @@ def test_half_time_chances_ignore_the_second_half(spark, odd):
     )
 
 
+def test_an_absurd_score_does_not_swamp_expected_goals(spark, odd):
+    typo = {"id": 1, "home_team_id": 1, "away_team_id": 2, "status": "FINISHED", "match_date": MID_SEASON}
+    matches = frame(spark, MATCHES, [*odd["matches"], {**typo, "home_goals": 2**31 - 1, "away_goals": -9}])
+    predicted = goals.expected_goals(matches, TRAIN_BEFORE).collect()
+    assert all(0.5 < value < 3 for row in predicted for value in row[1:])
+
+
 def test_without_history_all_outcomes_are_equally_likely(spark):
     match = {"id": 1, "home_team_id": 1, "away_team_id": 2, "match_date": TRAIN_BEFORE}
     chances = outcomes.match_outcome_chances(frame(spark, MATCHES, [match]), TRAIN_BEFORE).first()

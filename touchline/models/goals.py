@@ -15,6 +15,9 @@ from touchline.session import checkpointed
 # Every team starts with this many goals at the average rate, so few games mean a factor near 1.
 PRIOR_GOALS = 12.0
 
+# A higher count is taken for a typing error and learnt as this one, so that it cannot swamp the averages.
+MAX_GOALS = 20
+
 
 def _with_factors(rows: DataFrame, factors: DataFrame, team: str, prefix: str) -> DataFrame:
     """Add the attack and defence of the team in the column `team`; an unseen team is average."""
@@ -32,7 +35,7 @@ def expected_goals(matches: DataFrame, train_before: datetime) -> DataFrame:
     fixtures = matches.where(has_two_teams())
     is_past = F.col("match_date") < time_literal(train_before)
     scores = fixtures.where(is_past & is_finished() & filled("home_goals", "away_goals")).withColumns(
-        {goals: F.greatest(goals, F.lit(0)) for goals in ("home_goals", "away_goals")}
+        {name: F.expr(f"least(greatest({name}, 0), {MAX_GOALS})") for name in ("home_goals", "away_goals")}
     )
 
     def average(goals: str) -> Column:
