@@ -238,13 +238,21 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.payload_key_drift(Workspace(spark, data_dir).responses)
 
 
-PAYLOAD_KEY_DRIFT_SQL = r"""
-SELECT kind, sync_id, regexp_replace(node.fullkey[3:], '\[\d+\]', '[]', 'g') AS path,
-       CASE WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            WHEN node.type = 'VARCHAR' THEN 'string' ELSE lower(node.type) END AS value_type,
+PAYLOAD_KEY_DRIFT_SQL = """
+WITH RECURSIVE nodes(kind, sync_id, path, is_member, node) AS (
+    SELECT kind, sync_id, '', false, document
+    FROM (SELECT kind, sync_id, (CASE WHEN json_valid(body) THEN body END)::JSON AS document
+          FROM api_responses WHERE http_status = 200)
+    WHERE json_type(document) = 'OBJECT'
+    UNION ALL
+    SELECT kind, sync_id, path || coalesce('.' || name, '[]'), name IS NOT NULL, child
+    FROM (SELECT kind, sync_id, path, unnest(json_keys(node)) AS name,
+                 unnest(list_concat(json_extract(node, '$.*'), json_extract(node, '$[*]'))) AS child
+          FROM nodes WHERE json_type(node) IN ('OBJECT', 'ARRAY'))
+)
+SELECT kind, sync_id, path[2:] AS path,
+       CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE lower(json_type(node)) END AS value_type,
        count(*) AS occurrences
-FROM (SELECT kind, sync_id, (CASE WHEN json_valid(body) THEN body END)::JSON AS document
-      FROM api_responses WHERE http_status = 200), json_tree(document) node
-WHERE node.fullkey LIKE '$.%' AND node.fullkey NOT LIKE '%]'
-GROUP BY 1, 2, 3, 4
+FROM nodes WHERE is_member GROUP BY 1, 2, 3, 4
 """
