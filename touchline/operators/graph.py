@@ -85,23 +85,24 @@ def connected_team_groups(matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Give every team the smallest id and the size of the group that its matches link it to."""
     ids = teams.select(F.col("id").alias("node"))
     links = (
-        _undirected(finished_matches(matches).where(has_two_teams()), "home_team_id", "away_team_id")
+        undirected(finished_matches(matches).where(has_two_teams()), "home_team_id", "away_team_id")
         .join(ids.toDF("a"), "a", "left_semi")
         .join(ids.toDF("b"), "b", "left_semi")
     )
     with staging(matches.sparkSession) as stage:
         alone = ids.withColumn("label", F.col("node"))
-        labelled = checkpointed(_relabelled(alone, _components(links, stage)))
+        labelled = checkpointed(relabelled(alone, _components(links, stage)))
     groups = labelled.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = splittable_join(labelled, groups, ["label"])
     return members.select(F.col("node").alias("team_id"), "group_id", "group_size")
 
 
-def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
+def undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Return the distinct links between two columns as `a` and `b`, the smaller end first."""
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _relabelled(rows: DataFrame, labels: DataFrame, column: str = "label") -> DataFrame:
+def relabelled(rows: DataFrame, labels: DataFrame, column: str = "label") -> DataFrame:
     """Replace each value of `column` that is a `node` in `labels` by that node's `label`."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
     return (
@@ -129,6 +130,6 @@ def _components(links: DataFrame, stage: Callable, depth: int = 0) -> DataFrame:
     best = F.min_by("label", priority("label"))
     chosen = F.when(priority(best) < priority("node"), best).otherwise(F.col("node"))
     merges = ends.groupBy("node").agg(chosen.alias("label"))
-    merges = stage(_relabelled(merges, merges))
-    contracted = _relabelled(_relabelled(links, merges, "a"), merges, "b").where("a != b")
-    return _relabelled(merges, _components(_undirected(contracted, "a", "b"), stage, depth + 1))
+    merges = stage(relabelled(merges, merges))
+    contracted = relabelled(relabelled(links, merges, "a"), merges, "b").where("a != b")
+    return relabelled(merges, _components(undirected(contracted, "a", "b"), stage, depth + 1))

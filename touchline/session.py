@@ -97,8 +97,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Make a new folder in the shared folder and return its path. It goes when the application ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.create_temporary()
+    return folder.path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -107,21 +109,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
-    """Yield `stage(rows, *partition_by)`, which writes rows as Parquet and reads them back.
+def materialised(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet to a scratch folder and read them back.
 
-    Unlike a checkpoint, a staged table can be pruned and tells the optimizer its true size. The
-    tables live in a new scratch folder, which is removed when the block ends.
+    Unlike a checkpoint, such a table is compressed, can be pruned and tells the optimizer its true size.
     """
-    folder = Folder(spark, scratch_folder(spark, "staging"))
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
-    def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-        path = folder.child(uuid.uuid4().hex).path
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Yield `stage(rows, *partition_by)`, which materialises rows until the block ends."""
+    folder = Folder(spark, scratch_folder(spark, "staging"))
     try:
-        yield stage
+        yield lambda rows, *partition_by: _written(rows, folder.path, *partition_by)
     finally:
         folder.remove()
+
+
+def _written(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,6 +21,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def create_temporary(self) -> None:
+        """Make a folder that does not exist yet, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._files.deleteOnExit(self._location)
+
     def names(self) -> list[str]:
         """Return the sorted names of the entries; a missing folder has none."""
         if not self.exists():
@@ -37,6 +44,7 @@ class Folder:
     def remove(self) -> None:
         """Remove the folder. Use this only on a folder that the running job made itself."""
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)
