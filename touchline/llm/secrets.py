@@ -1,0 +1,143 @@
+"""Finding and redacting credentials.
+
+Three patterns report what looks like a credential: an assignment to a telling name, a cloud access key id and
+a long hexadecimal number. Everything else must be confirmed by its structure. A run of base64 or hexadecimal
+digits is decoded, and reported only if it parses as a private key or is text that holds a secret in turn. A
+dotted token is reported only if its header parses and fits its signature. Images, public keys and
+certificates, which look just as random, are left alone.
+"""
+
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from touchline.llm.key_formats import from_base64, is_signed_token, private_key_at_start
+from touchline.llm.spans import SPANS, Span, by_start, replace_spans
+from touchline.llm.texts import over_texts, rewritten, whole_text
+
+PATTERN_KINDS = ("assign", "access", "hex")
+
+_ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    re.IGNORECASE | re.ASCII,
+)
+_SHORTEST_ASSIGNED_VALUE = 12
+_ACCESS_KEY_ID = re.compile(r"AKIA[A-Z0-9]{14,}")
+_HEX_NUMBER = re.compile(r"[0-9a-f]{16,}")
+
+_ESCAPED_LINE_END = re.compile(r"\\[rn]")
+_ARMOUR = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]+-----(\s*)")
+_BEFORE_ARMOUR = re.compile(r"\s*(?:=[A-Za-z0-9+/]{4}\s*)?")
+_FIRST_LINE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
+_NEXT_LINE = re.compile(r"\s++([A-Za-z0-9+/_-]+)")
+_HEX_BYTES = re.compile(r"(0x)?((?:[0-9A-Fa-f]{2}){12,}+)")
+_PADDING = re.compile(r"={0,2}")
+_DOTTED_TOKEN = re.compile(r"(e[wy](?<![\w-]..)[\w-]{10,}+)(?=\.[\w-]*+\.([\w-]+))", re.ASCII)
+
+
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """Add `secrets`: the spans of the credentials in each text, by start and then as in `PATTERN_KINDS`.
+
+    A null or empty text has none. Spans of different kinds may overlap. This is one pass with no shuffle,
+    in time linear in the text's length.
+    """
+
+    def scan_secrets(texts: list[str]) -> list[list[Span]]:
+        return [secret_spans(text) for text in texts]
+
+    return docs.withColumn("secrets", over_texts(scan_secrets, SPANS, whole_text()))
+
+
+def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
+    """Replace every credential by `placeholder`. All rows stay, and those without one are unchanged."""
+
+    def redact(texts: list[str]) -> list[str | None]:
+        return [replace_spans(text, secret_spans(text), lambda kind: placeholder) for text in texts]
+
+    return rewritten(docs, over_texts(redact, "string", whole_text()))
+
+
+def secret_spans(text: str) -> list[Span]:
+    # A key inside a string literal has its line ends escaped. Blanking them keeps all positions.
+    unescaped = _ESCAPED_LINE_END.sub("  ", text)
+    return by_start([*_pattern_spans(text), *_token_spans(unescaped), *_encoded_spans(unescaped)])
+
+
+def _pattern_spans(text: str) -> Iterator[Span]:
+    for found in _ASSIGNMENT.finditer(text):
+        if len(found[2]) >= _SHORTEST_ASSIGNED_VALUE:
+            yield "assign", *found.span()
+    yield from (("access", *found.span()) for found in _ACCESS_KEY_ID.finditer(text))
+    yield from (("hex", *found.span()) for found in _HEX_NUMBER.finditer(text))
+
+
+def _token_spans(text: str) -> Iterator[Span]:
+    for found in _DOTTED_TOKEN.finditer(text):
+        if is_signed_token(header=found[1], signature=found[2]):
+            yield "signed_token", found.start(), found.end(2)
+
+
+def _encoded_spans(text: str) -> Iterator[Span]:
+    """Yield the confirmed runs of base64 or hexadecimal digits, with their BEGIN and END lines if any."""
+    armour = list(_ARMOUR.finditer(text))
+    opened_at = {line.end(): line.start() for line in armour if line[1] == "BEGIN"}
+    closed_at = {line.start(): line.start(2) for line in armour if line[1] == "END"}
+    # The dashes are base64 digits too, so the armour is masked.
+    text = _ARMOUR.sub(lambda line: "#" * len(line[0]), text)
+
+    at = 0
+    while first := _FIRST_LINE.search(text, at):
+        lines = [first.span()]
+        found = _confirmed(text, lines, wrapped=False)
+        if not found:
+            lines = _wrapped_lines(text, first)
+            found = _confirmed(text, lines, wrapped=True)
+        if found:
+            kind, at = found
+            closing = _BEFORE_ARMOUR.match(text, at).end()
+            yield kind, opened_at.get(first.start(), first.start()), closed_at.get(closing, at)
+        else:
+            # The last line may belong to something else, so it gets a try of its own.
+            at = max(first.end(), lines[-1][0])
+
+
+def _wrapped_lines(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """Return the spans of a block's lines, which are all as wide as the first but for a shorter last one."""
+    lines, width = [first.span()], len(first[0])
+    while (line := _NEXT_LINE.match(text, lines[-1][1])) and len(line[1]) <= width:
+        lines.append(line.span(1))
+        if len(line[1]) < width:
+            break
+    return lines
+
+
+def _confirmed(text: str, lines: list[tuple[int, int]], wrapped: bool) -> tuple[str, int] | None:
+    """Decode `lines`, and return the kind and the end in `text` of the secret that they begin with.
+
+    A key declares its own length. Encoded text does not, so it is looked for only in a whole `wrapped` block.
+    """
+    digits = "".join(text[start:end] for start, end in lines)
+    if hexadecimal := _HEX_BYTES.match(digits):
+        data, skipped, bits_per_digit = bytes.fromhex(hexadecimal[2]), hexadecimal.start(2), 4
+    else:
+        data, skipped, bits_per_digit = from_base64(digits), 0, 6
+
+    found = private_key_at_start(data) or (wrapped and _nested_secret(data))
+    if not found:
+        return None
+    kind, size = found
+    left = skipped + -(-8 * size // bits_per_digit)
+    for start, end in lines:
+        if left <= end - start:
+            break
+        left -= end - start
+    return kind, _PADDING.match(text, start + left).end()
+
+
+def _nested_secret(data: bytes) -> tuple[str, int] | None:
+    """Scan the text that `data` begins with. Every decoding shortens it, so the recursion ends."""
+    inner = re.match(rb"[\t\n\r -~]*", data)[0].decode()
+    if any(kind != "hex" for kind, _, _ in secret_spans(inner)):
+        return "encoded_secret", len(inner)
+    return None
