@@ -1,7 +1,7 @@
 """Scoring the quality of a text by how well it compresses.
 
 One Zstandard dictionary is built from good text and one from bad. A text's *margin* is its size under the bad
-dictionary less its size under the good one, divided by their sum. A logistic curve, fitted on labelled texts
+dictionary less its size under the good one, per byte of text. A logistic curve, fitted on labelled texts
 that neither dictionary has seen (Platt, 1999), turns the margin into the chance that the text is good.
 """
 
@@ -20,7 +20,7 @@ THRESHOLD = 0.3
 # Texts are compressed in blocks. In one piece, a long text would soon be its own best dictionary.
 _BLOCK_BYTES = 1024
 _LEVEL = 3
-_SEGMENT_BYTES, _MATCH_BYTES = 256, 8
+_SEGMENT_BYTES, _MATCH_BYTES = 64, 8
 _BAD, _GOOD = 0, 1
 
 
@@ -34,14 +34,14 @@ class CompressionClassifier:
     intercept: float = 0.0
 
     def margin(self) -> Column:
-        """The margin of the whole `text`, between -1 and 1. That of a null or empty text is 0."""
+        """The margin of the whole `text`. That of a null or empty text is 0."""
 
         def compression_margin(texts: list[bytes]) -> list[float]:
             compressors = [_compressor(self.bad).compress, _compressor(self.good).compress]
             margins = []
-            for blocks in map(_blocks, texts):
-                bad, good = (sum(map(len, map(compress, blocks))) for compress in compressors)
-                margins.append((bad - good) / max(bad + good, 1))
+            for text in texts:
+                bad, good = (sum(map(len, map(compress, _blocks(text)))) for compress in compressors)
+                margins.append((bad - good) / max(len(text), 1))
             return margins
 
         return over_texts(compression_margin, "double", text_bytes())
@@ -56,7 +56,7 @@ def train_classifier(
     labels: DataFrame,
     sample_rows: int = 5000,
     dictionary_blocks: int = 6000,
-    dictionary_bytes: int = 96 * 1024,
+    dictionary_bytes: int = 32 * 1024,
 ) -> CompressionClassifier:
     """Learn from the documents whose `doc_id` has a `quality` of 0 (bad) or 1 (good) in `labels`.
 
