@@ -51,7 +51,7 @@ _LOOKALIKES = [
     "################", "order #########", "number ####", "on ## % 20##", "% #, 19##", "20##-##-##",
     "am ##.##.20##", "le ##/##/20##", "el ## % 20##", "in 19##", "19##-20##", "pages ###-###", "(20##)",
     "$#,###.##", "## ~", "### @", "at ##:##", "ISBN ###-#-##-######-#", "~.##.~#.~", '~ = "#?##?#?###??#?"',
-    "the street", "a long road", "the name of", "was born in", "to call", "de la @",
+    "the street", "a long road", "the name of", "was born in", "to call", "de la @", "de de la la la la la ~",
 ]
 
 _MONTHS = "January February March April May June July August September October November December".split()
