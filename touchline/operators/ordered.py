@@ -106,7 +106,7 @@ def nulls_last(column: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that are grouped, ordered and sliced. Chained calls of `running` share one shuffle."""
+    """Rows that are grouped, ordered and sliced."""
 
     _rows: DataFrame
     _keys: Sequence[str]
@@ -157,23 +157,40 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Group `rows` by `keys` and order each group by `order`, ascending with nulls first.
 
-    Choosing the cuts takes two narrow passes over the rows. If they are costly to compute,
-    checkpoint them, or name as `sample_from` cheaper rows with much the same keys and order.
+    The rows are computed and shuffled once, however many calls of `running` follow. Choosing the cuts
+    takes two narrow passes before that. If the rows are costly to compute, checkpoint them, or name as
+    `sample_from` cheaper rows with much the same keys and order.
     """
+    groups = _sliced(rows, keys, order, sample_from)
+    if not groups._is_sliced:
+        return groups
+    shuffled = groups._rows.repartition(*keys, _SLICE)
+    # This is always true, but no filter or pruning can pass it. The windows and the summaries of the slices
+    # thus ask for the very same shuffle, which Spark then runs only once.
+    barrier = (F.spark_partition_id() >= 0) | (F.xxhash64("*") == 0)
+    return replace(groups, _rows=shuffled.where(barrier))
+
+
+def _sliced(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sample_from: DataFrame | None = None,
+    size: int | None = None,
+) -> OrderedGroups:
     computed = {
         f"{_SORT_KEY}{at}": column for at, column in enumerate(order) if isinstance(column, Column)
     }
     order = [column if isinstance(column, str) else f"{_SORT_KEY}{at}" for at, column in enumerate(order)]
     point = F.struct(F.struct(F.lit(0), *keys).alias("group"), F.struct(*order).alias("order"))
     points = (rows if sample_from is None else sample_from).withColumns(computed).select(point.alias("point"))
-    rows, cuts = rows.withColumns(computed), _choose_cuts(points)
+    rows, cuts = rows.withColumns(computed), _choose_cuts(points, points.count() if size is None else size)
     return OrderedGroups(_with_slices(rows, point, cuts) if cuts else rows, keys, order, bool(cuts))
 
 
-def _choose_cuts(points: DataFrame) -> list[dict]:
+def _choose_cuts(points: DataFrame, size: int) -> list[dict]:
     """Return, as parsed JSON, the values of `point` at which to cut the oversized groups."""
     spark = points.sparkSession
-    size = points.count()
     slices = min(
         size // int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
         _SLICES_PER_PARTITION * shuffle_partitions(spark),
@@ -218,7 +235,9 @@ def with_line_numbers(
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `line`, which numbers each group's rows from 1. Without keys, all rows are one group."""
-    return ordered_groups(rows, keys, order, sample_from).running(line=row_count()).rows()
+    # Where the rows are cheap to read, their slices are counted from a narrow scan and not from the shuffle.
+    groups = _sliced(rows, keys, order) if sample_from is None else ordered_groups(rows, keys, order, sample_from)
+    return groups.running(line=row_count()).rows()
 
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], after: DataFrame) -> DataFrame:
