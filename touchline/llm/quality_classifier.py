@@ -21,34 +21,36 @@ THRESHOLD = 0.3
 _BLOCK_BYTES = 1024
 _LEVEL = 3
 _SEGMENT_BYTES, _MATCH_BYTES = 64, 8
+_SLOPE_PENALTY = 0.01
 _BAD, _GOOD = 0, 1
 
+# Every text starts with this many bytes at the usual margin, so that a few words cannot give an extreme one.
+_PRIOR_BYTES = 128.0
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries and the curve from margin to score."""
+    """Two dictionaries, the margin of the labelled text as a whole, and the curve from margin to score."""
 
-    bad: bytes
-    good: bytes
+    bad: bytes = b""
+    good: bytes = b""
+    usual_margin: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
-    def margin(self) -> Column:
-        """The margin of the whole `text`. That of a null or empty text is 0."""
+    def size_difference(self) -> Column:
+        """The bytes by which the whole `text` compresses better with the good dictionary than with the bad."""
 
-        def compression_margin(texts: list[bytes]) -> list[float]:
-            compressors = [_compressor(self.bad).compress, _compressor(self.good).compress]
-            margins = []
-            for text in texts:
-                bad, good = (sum(map(len, map(compress, _blocks(text)))) for compress in compressors)
-                margins.append((bad - good) / max(len(text), 1))
-            return margins
+        def compress_twice(texts: list[bytes]) -> list[int]:
+            bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
+            return [sum(len(bad(block)) - len(good(block)) for block in _blocks(text)) for text in texts]
 
-        return over_texts(compression_margin, "double", text_bytes())
+        return over_texts(compress_twice, "bigint", text_bytes())
 
     def score(self) -> Column:
         """The chance, from 0 to 1, that `text` is good. Nothing but the text enters it."""
-        return 1 / (1 + F.exp(-(self.slope * self.margin() + self.intercept)))
+        margin = _margin(self.size_difference(), F.length(text_bytes()), self.usual_margin)
+        return 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
 
 
 def train_classifier(
@@ -74,7 +76,7 @@ def train_classifier(
         marks = stage(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
         class_sizes = marks.agg(*(F.count_if(F.col("label") == label) for label in (_BAD, _GOOD))).first()
         if not all(class_sizes):
-            return CompressionClassifier(b"", b"", 0.0, _log_odds(class_sizes))
+            return CompressionClassifier(intercept=_log_odds(class_sizes))
 
         bad_ids, good_ids = (_drawn(marks, label, "doc_id", sample_rows) for label in (_BAD, _GOOD))
         sample = stage(
@@ -88,15 +90,17 @@ def train_classifier(
         drawn = (_drawn(blocks, label, "block", dictionary_blocks).collect() for label in (_BAD, _GOOD))
         bad, good = (_dictionary([row.block for row in rows], dictionary_bytes) for rows in drawn)
         classifier = CompressionClassifier(bad, good)
-        points = sample.where(calibrates).select(classifier.margin(), "label").collect()
-    slope, intercept = _calibrate(np.array(sorted(points), float).reshape(-1, 2), class_sizes)
-    return replace(classifier, slope=slope, intercept=intercept)
+        points = sample.where(calibrates).select(classifier.size_difference(), F.length("text"), "label").collect()
+    differences, lengths, classes = np.array(sorted(points), int).reshape(-1, 3).T
+    usual_margin = float(differences.sum() / max(lengths.sum(), 1))
+    slope, intercept = _calibrate(_margin(differences, lengths, usual_margin), classes, class_sizes)
+    return replace(classifier, usual_margin=usual_margin, slope=slope, intercept=intercept)
 
 
 def score_documents(docs: DataFrame, classifier: CompressionClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """Add `score`, and `predicted`: 1 if the score is at least `threshold`, else 0. There is no shuffle.
 
-    Null and empty texts get the score of margin 0, and equal texts get equal scores.
+    Null and empty texts give no evidence, so they get the score of the usual margin. Equal texts get equal scores.
     """
     scored = docs.withColumn("score", classifier.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -107,6 +111,10 @@ def drop_low_quality(docs: DataFrame, classifier: CompressionClassifier, thresho
     return kept_where(docs, classifier.score(), lambda score: score >= threshold)
 
 
+def _margin(difference: Column | np.ndarray, length: Column | np.ndarray, usual: float) -> Column | np.ndarray:
+    return (difference + _PRIOR_BYTES * usual) / (length + _PRIOR_BYTES)
+
+
 def _drawn(rows: DataFrame, label: int, by: str, size: int) -> DataFrame:
     return rows.where(F.col("label") == label).orderBy(F.xxhash64(by), by).limit(size)
 
@@ -140,28 +148,27 @@ def _log_odds(class_sizes: tuple[int, int]) -> float:
     return float(np.log((class_sizes[_GOOD] + 1) / (class_sizes[_BAD] + 1)))
 
 
-def _calibrate(points: np.ndarray, class_sizes: tuple[int, int]) -> tuple[float, float]:
-    """Fit the slope and intercept to rows of margin and label by Newton's method.
+def _calibrate(margins: np.ndarray, labels: np.ndarray, class_sizes: tuple[int, int]) -> tuple[float, float]:
+    """Fit the slope and intercept to margins and their labels by Newton's method.
 
     The classes were sampled apart, so they are weighted back to their shares of all labels.
     """
-    margins, labels = points[:, 0], points[:, 1].astype(int)
     counts = np.bincount(labels, minlength=2)
     if not counts.all():
         return 0.0, _log_odds(class_sizes)
     weights = (np.array(class_sizes) / sum(class_sizes) * len(labels) / counts)[labels]
-    # Targets just short of 0 and 1 keep the slope finite when the margins part the classes perfectly.
-    targets = np.array([1 / (counts[_BAD] + 2), (counts[_GOOD] + 1) / (counts[_GOOD] + 2)])[labels]
     design = np.column_stack([margins, np.ones(len(labels))])
+    # A weak penalty keeps the slope finite when the margins part the classes perfectly.
+    penalty = np.diag([_SLOPE_PENALTY * margins.var() + 1e-9, 1e-9])
 
     def loss(curve: np.ndarray) -> float:
         logits = design @ curve
-        return weights @ (np.logaddexp(0, logits) - targets * logits)
+        return weights @ (np.logaddexp(0, logits) - labels * logits) + curve @ penalty @ curve / 2
 
     curve = np.zeros(2)
     for _ in range(50):
         chances = (1 + np.tanh(design @ curve / 2)) / 2
-        curvature = (design.T * (weights * chances * (1 - chances))) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (weights * (chances - targets)))
+        curvature = (design.T * (weights * chances * (1 - chances))) @ design + penalty
+        step = np.linalg.solve(curvature, design.T @ (weights * (chances - labels)) + penalty @ curve)
         curve = min((curve - step * share for share in (1, 1 / 2, 1 / 8, 1 / 64, 0)), key=loss)
     return float(curve[0]), float(curve[1])
