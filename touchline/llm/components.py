@@ -42,7 +42,7 @@ def connected_components(
     names = stage(stars.groupBy("node").agg(F.min_by("root", "rank").alias("label")))
     left = relabelled(relabelled(stars, names, "node"), names, "root").where("node != root")
     merged = connected_components(undirected(left, "node", "root"), stage, links_per_task, depth + 1)
-    return relabelled(names, merged)
+    return relabelled(names, merged).select("node", "label")
 
 
 def _least_reachable(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
