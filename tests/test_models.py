@@ -149,11 +149,32 @@ def test_half_time_chances_ignore_the_second_half(spark, odd):
     )
 
 
-def test_an_absurd_score_does_not_swamp_expected_goals(spark, odd):
-    typo = {"id": 1, "home_team_id": 1, "away_team_id": 2, "status": "FINISHED", "match_date": MID_SEASON}
-    matches = frame(spark, MATCHES, [*odd["matches"], {**typo, "home_goals": 2**31 - 1, "away_goals": -9}])
-    predicted = goals.expected_goals(matches, TRAIN_BEFORE).collect()
-    assert all(0.5 < value < 3 for row in predicted for value in row[1:])
+def test_every_goal_counts_towards_expected_goals(spark):
+    def expected_after(score):
+        teams = {"home_team_id": 1, "away_team_id": 2}
+        played = {"id": 1, **teams, "status": "FINISHED", "match_date": MID_SEASON}
+        played |= {"home_goals": score, "away_goals": 0}
+        matches = frame(spark, MATCHES, [played, {"id": 2, **teams, "match_date": TRAIN_BEFORE}])
+        return goals.expected_goals(matches, TRAIN_BEFORE).first().expected_home_goals
+
+    assert 0 < expected_after(-99) < expected_after(20) < expected_after(31)
+
+
+def test_every_goal_and_red_card_counts_at_half_time(spark):
+    halves = [(1, 0, "HOME_TEAM"), (-1, 0, "AWAY_TEAM"), (0, 0, "DRAW"), (0, 1, "AWAY_TEAM")] * 20
+    asked = [(4, 0, "DRAW"), (6, 0, "DRAW"), (2000, 0, "DRAW"), (0, 1, "DRAW"), (0, 2, "DRAW")]
+    matches, events = [], []
+    for n, (lead, reds, winner) in enumerate(asked + halves):
+        kickoff = TRAIN_BEFORE if n < len(asked) else MID_SEASON
+        matches.append({"id": n, "status": "FINISHED", "winner": winner, "match_date": kickoff})
+        acts = [("SUBSTITUTION", "H"), *[("GOAL", "H" if lead > 0 else "A")] * abs(lead), *[("RED_CARD", "H")] * reds]
+        for at, (kind, team) in enumerate(acts):
+            said = {"event_type": kind, "team": team, "minute": 9, "event_time": kickoff.replace(microsecond=at)}
+            events.append({"id": len(events), "match_id": n, "home_team": "H", "away_team": "A", **said})
+    log = frame(spark, LIVE_EVENTS, events)
+    chances = outcomes.half_time_chances(log, frame(spark, MATCHES, matches), TRAIN_BEFORE)
+    four, six, flood, one_off, two_off = (row.p_home for row in sorted(chances.collect()))
+    assert 0 < two_off < one_off < four < six < flood < 1
 
 
 def test_without_history_all_outcomes_are_equally_likely(spark):

@@ -15,8 +15,10 @@ from touchline.session import checkpointed
 # Every team starts with this many goals at the average rate, so few games mean a factor near 1.
 PRIOR_GOALS = 12.0
 
-# A higher count is taken for a typing error and learnt as this one, so that it cannot swamp the averages.
-MAX_GOALS = 20
+
+def _with_prior(goals: Column, prior: float) -> Column:
+    """Add `prior` to a sum of goals. Should faulty scores make the sum negative, the result falls towards 0."""
+    return F.when(goals >= 0, goals + prior).otherwise(prior**2 / (prior - goals))
 
 
 def _with_factors(rows: DataFrame, factors: DataFrame, team: str, prefix: str) -> DataFrame:
@@ -34,15 +36,13 @@ def expected_goals(matches: DataFrame, train_before: datetime) -> DataFrame:
     """
     fixtures = matches.where(has_two_teams())
     is_past = F.col("match_date") < time_literal(train_before)
-    scores = fixtures.where(is_past & is_finished() & filled("home_goals", "away_goals")).withColumns(
-        {name: F.expr(f"least(greatest({name}, 0), {MAX_GOALS})") for name in ("home_goals", "away_goals")}
-    )
+    scores = fixtures.where(is_past & is_finished() & filled("home_goals", "away_goals"))
 
     def average(goals: str) -> Column:
-        return (sum_or_zero(goals) + 1) / (F.count("*") + 1)
+        return _with_prior(sum_or_zero(goals), 1.0) / (F.count("*") + 1)
 
     def factor(goals: str, expected: Column) -> Column:
-        return (F.sum(goals) + PRIOR_GOALS) / (F.sum(expected) + PRIOR_GOALS)
+        return _with_prior(F.sum(goals), PRIOR_GOALS) / (F.sum(expected) + PRIOR_GOALS)
 
     at_home, away = map(F.lit, scores.agg(average("home_goals"), average("away_goals")).first())
     pairings = (

@@ -39,15 +39,10 @@ PRIOR_GAMES = 8
 # a short history from being overfitted, and every chance above 0.
 PRIOR_MATCHES = 120
 
-# A larger goal margin says no more about a team than this one.
-MAX_MARGIN = 4
+# Added to the odds of every outcome against the likeliest, so that no chance is rounded to 0 or 1.
+_UPSET_ODDS = 1e-12
 
 _STRENGTH_FEATURES = ("strength_gap", "mismatch")
-_FEATURE_STEP = 0.02
-
-
-def _clamped(value: Column, limit: float) -> Column:
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
 def with_strength_gap(fixtures: DataFrame, matches: DataFrame, is_training: Column) -> DataFrame:
@@ -55,10 +50,10 @@ def with_strength_gap(fixtures: DataFrame, matches: DataFrame, is_training: Colu
 
     Strength is the mean goal margin in `matches` of the months before the fixture's own, less the home
     advantage seen in training. A fixture thus never sees its own or a later result, and the window holds
-    one row per month.
+    one row per month. Margins count by their inverse hyperbolic sine, so each further goal says a little less.
     """
     dated = matches.where(has_two_teams() & filled("match_date"))
-    goal_margin = _clamped(F.col("home_goals").cast("bigint") - F.col("away_goals"), MAX_MARGIN)
+    goal_margin = F.asinh(F.col("home_goals").cast("bigint") - F.col("away_goals"))
     dated = dated.withColumn("home_margin", F.when(is_finished(), goal_margin))
     advantage = dated.where(is_training).agg(F.avg("home_margin")).first()[0] or 0.0
 
@@ -81,31 +76,25 @@ def with_strength_gap(fixtures: DataFrame, matches: DataFrame, is_training: Colu
 
 
 def with_chances(examples: DataFrame, features: Sequence[str], is_training: Column) -> DataFrame:
-    """Fit to the `winner` of the training rows that have an outcome, and add `CHANCES` to all rows.
-
-    The features are bounded and put on a grid, so the optimiser's many passes run over a table of
-    counts whose size does not grow with the number of matches.
-    """
+    """Fit to the `winner` of the training rows that have an outcome, and add `CHANCES` to all rows."""
     label = F.array_position(F.lit(list(OUTCOMES)), F.col("winner")) - 1
-    on_grid = [(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name) for name in features]
-    observed = examples.where(is_training & has_outcome()).groupBy(label.alias("label"), *on_grid).count()
+    observed = examples.where(is_training & has_outcome()).select(label.alias("label"), *features, F.lit(1).alias("n"))
     neutral = examples.sparkSession.range(len(OUTCOMES), numPartitions=1).select(
         "id", *(F.lit(0.0) for _ in features), F.lit(PRIOR_MATCHES // len(OUTCOMES))
     )
-    counts = checkpointed(observed.union(neutral))
-    penalty = PRIOR_MATCHES / len(OUTCOMES) / counts.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(family="multinomial", weightCol="count", regParam=penalty, tol=1e-4)
-    model = regression.fit(counts.withColumn("features", array_to_vector(F.array(*features))))
+    penalty = PRIOR_MATCHES / len(OUTCOMES) / (observed.count() + PRIOR_MATCHES)
+    regression = LogisticRegression(family="multinomial", weightCol="n", regParam=penalty, tol=1e-4)
+    model = regression.fit(observed.union(neutral).withColumn("features", array_to_vector(F.array(*features))))
 
-    odds = [
-        F.exp(_clamped(sum(w * F.col(name) for w, name in zip(weights, features)) + intercept, 15.0))
+    logits = [
+        sum(w * F.col(name) for w, name in zip(weights, features)) + intercept
         for weights, intercept in zip(
             model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
         )
     ]
-    return examples.withColumns(dict(zip(CHANCES, odds))).withColumns(
-        {name: F.col(name) / sum(map(F.col, CHANCES)) for name in CHANCES}
-    )
+    odds = {name: F.exp(F.col(name) - F.greatest(*CHANCES)) + _UPSET_ODDS for name in CHANCES}
+    chances = {name: F.col(name) / sum(map(F.col, CHANCES)) for name in CHANCES}
+    return examples.withColumns(dict(zip(CHANCES, logits))).withColumns(odds).withColumns(chances)
 
 
 def _with_prematch_chances(matches: DataFrame, train_before: datetime) -> DataFrame:
@@ -146,11 +135,7 @@ def half_time_chances(events: DataFrame, matches: DataFrame, train_before: datet
         .join(first_halves, "id")
     )
     lead = F.col("home_goals") - F.col("away_goals")
-    situation = {
-        "lead": _clamped(lead, MAX_MARGIN),
-        "margin": F.abs(_clamped(lead, MAX_MARGIN)),
-        "extra_players": _clamped(F.col("away_reds") - F.col("home_reds"), 1),
-    }
+    situation = {"lead": lead, "margin": F.abs(lead), "extra_players": F.col("away_reds") - F.col("home_reds")}
     is_training = F.col("match_date") < time_literal(train_before)
     examples = checkpointed(
         with_strength_gap(covered, matches, is_training).withColumns({"half_time_lead": lead, **situation})

@@ -64,5 +64,5 @@ def _fit_clusters(points: DataFrame, count: int) -> KMeansModel:
     for seed in range(_SEEDS):
         model = kmeans.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            break
-    return model
+            return model
+    raise ArithmeticError(f"k-means left one of {count} clusters empty with each of {_SEEDS} seeds")
