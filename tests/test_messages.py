@@ -37,6 +37,7 @@ def test_each_unsound_message_gets_the_first_reason_that_applies(spark):
         payload() + b"}": "bad_json",
         payload() + b"]": "bad_json",
         payload() + b"," + payload(): "bad_json",
+        payload() + b',"end of document"] junk': "bad_json",
         payload().replace(b"GOAL", b"GO\xc3L"): "bad_json",
         payload().replace(b'"', b"'"): "bad_json",
         payload(minute=float("nan")): "bad_json",
@@ -51,6 +52,7 @@ def test_each_unsound_message_gets_the_first_reason_that_applies(spark):
         payload(match_id=str(2**63)): "bad_value",
         payload(timestamp="2024-02-30T10:00:00"): "bad_value",
         payload(timestamp="2024"): "bad_value",
+        payload(timestamp="20240310T02300"): "bad_value",
         payload(timestamp=1723839665): "bad_value",
         payload(team="🏆" * 101): "too_long",
         payload(event_type="G" * 51): "too_long",
@@ -72,6 +74,10 @@ def test_sound_messages_may_vary_in_form(spark):
         (payload(), "event_time", TIME),
         (payload(timestamp=EVENT["timestamp"] + "+05:30"), "event_time", TIME),
         (payload(timestamp="2024-03-10T02:30:05Z"), "event_time", TIME.replace(microsecond=0)),
+        (payload(timestamp="20240310T023005.123456+0530"), "event_time", TIME),
+        (payload(timestamp="20240310T0230Z"), "event_time", datetime(2024, 3, 10, 2, 30)),
+        (payload(timestamp="2024-03-10T02:30:05,123456"), "event_time", TIME),
+        (payload(timestamp="2024-03-10T02-05"), "event_time", datetime(2024, 3, 10, 2)),
         (payload(timestamp=None), "event_time", None),
     ]
     for row, (_, column, value) in zip(decoded(spark, [case[0] for case in cases]), cases, strict=True):

@@ -5,6 +5,7 @@ that is not JSON. Documents are therefore parsed once into Spark's variant type,
 value's JSON type, and cast from there to their declared schema.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -22,7 +23,18 @@ DIGITS = r"\A[0-9]+\z"
 _ISO_TIME = (
     r"\A(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
-_END_MARK = "end of document"
+
+# Rewritings that bring other ISO-8601 forms into that one: no separators, a decimal comma, and an hour alone.
+_ISO_VARIANTS = {
+    r"\A(\d{4})(\d\d)(\d\d)T": "$1-$2-$3T",
+    r"T(\d\d)(\d\d)(\d\d)": "T$1:$2:$3",
+    r"T(\d\d)(\d\d)": "T$1:$2",
+    r"T(\d\d)(?=[Z+-]|\z)": "T$1:00",
+    ",": ".",
+}
+
+# Random, so that no text can contain it.
+_END_MARK = uuid.uuid4().hex
 
 
 class Presence(Enum):
@@ -91,7 +103,11 @@ def _value_sql(field: JsonField, raw: str) -> str:
     if field.is_integer:
         return f"if({is_integer_sql(raw)}, try_cast({raw} AS {field.type}), NULL)"
     if field.type == "timestamp_ntz":
-        return f"try_cast(regexp_extract({raw}, r'{_ISO_TIME}', 1) AS timestamp_ntz)"
+        rewritten = raw
+        for form, usual in _ISO_VARIANTS.items():
+            rewritten = f"regexp_replace({rewritten}, r'{form}', '{usual}')"
+        tries = (f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS timestamp_ntz)" for text in (raw, rewritten))
+        return f"coalesce({', '.join(tries)})"
     return raw
 
 

@@ -24,7 +24,8 @@ def payload_key_drift(responses: DataFrame) -> DataFrame:
     """Count each key path and value type per kind of response and sync.
 
     Paths look like `matches[].score.winner`. No column expression can descend to an unknown depth,
-    so each task walks its documents in Python and hands Spark only its counts to add up.
+    so each task walks its documents in Python and hands Spark only its counts to add up. An object that
+    nests deeper than Python can parse, which is thousands of levels, fails the job rather than going uncounted.
     """
 
     def refuse(constant: str) -> None:
@@ -33,7 +34,11 @@ def payload_key_drift(responses: DataFrame) -> DataFrame:
     def members(body: str) -> Iterator[tuple[str, type]]:
         try:
             document = json.loads(body, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+        except ValueError:
+            return
+        except RecursionError:
+            if body.lstrip().startswith("{") and body.rstrip().endswith("}"):
+                raise ValueError(f"a response nests too deeply to be profiled: {body[:60]}") from None
             return
         pending = [("", document)] if isinstance(document, dict) else []
         while pending:
