@@ -14,7 +14,7 @@ from touchline.functions.matches import has_outcome, has_two_teams, month_start
 from touchline.functions.times import date_literal
 from touchline.operators.games import match_sides
 from touchline.operators.graph import team_graph
-from touchline.session import checkpointed, staging
+from touchline.session import checkpointed, discard_checkpoint, staging
 
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
 
@@ -26,11 +26,21 @@ def decided_games(matches: DataFrame) -> DataFrame:
     return match_sides(matches.where(has_outcome() & has_two_teams()))
 
 
-def _checkpointed_with(state: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint `state` and compute aggregates of it in the same pass."""
-    observation = Observation()
-    named = (figure.alias(name) for name, figure in figures.items())
-    return checkpointed(state.observe(observation, *named)), observation.get
+class _Steps:
+    """The checkpoints of an iteration, of which only the newest is kept."""
+
+    def __init__(self, **figures: Column):
+        self._figures = [figure.alias(name) for name, figure in figures.items()]
+        self._last: DataFrame | None = None
+
+    def save(self, state: DataFrame) -> tuple[DataFrame, dict]:
+        """Checkpoint `state`, and compute the `figures`, which are aggregates of it, in the same pass."""
+        observation = Observation()
+        state = checkpointed(state.observe(observation, *self._figures))
+        if self._last is not None:
+            discard_checkpoint(self._last)
+        self._last = state
+        return state, observation.get
 
 
 def elo_ratings(matches: DataFrame, step: float = ELO_STEP) -> DataFrame:
@@ -87,16 +97,16 @@ def win_graph_rank(matches: DataFrame, steps: int = 20, damping: float = 0.85) -
     defeats = decided_games(matches).where("win = 1")
     with team_graph(defeats.selectExpr("opponent_id AS source", "team_id AS target")) as graph:
         size = max(graph.size, 1)
-        unbeaten = sum_or_zero(F.when(F.col("outgoing") == 0, F.col("score")))
+        checkpoints = _Steps(unbeaten=sum_or_zero(F.when(F.col("outgoing") == 0, F.col("score"))))
         fixed = graph.teams.columns
         state = graph.teams.withColumn("score", F.lit(1 / size))
-        state, figures = _checkpointed_with(state, unbeaten=unbeaten)
+        state, figures = checkpoints.save(state)
         for _ in range(steps):
             for_all = (1 - damping + damping * figures["unbeaten"]) / size
             state = graph.with_inflow(state, "try_divide(score, outgoing)").selectExpr(
                 *fixed, f"{for_all!r}D + {damping!r}D * inflow AS score"
             )
-            state, figures = _checkpointed_with(state, unbeaten=unbeaten)
+            state, figures = checkpoints.save(state)
     return state.selectExpr("team_id", "incoming AS wins", "outgoing AS losses", "score")
 
 
@@ -113,11 +123,11 @@ def schedule_adjusted_win_rate(matches: DataFrame, tolerance: float = 1e-5) -> D
         F.sum("win").alias("wins"), F.count_if(F.col("result") == "L").alias("losses")
     )
     scaled = "residual / (2 + outgoing)"
-    figures = {
-        "energy": F.expr(f"sum(residual * {scaled})"),
-        "curvature": F.expr(f"sum((residual - inflow) * {scaled})"),
-        "error": F.expr("coalesce(max(abs(residual)) / 2, 0)"),
-    }
+    checkpoints = _Steps(
+        energy=F.expr(f"sum(residual * {scaled})"),
+        curvature=F.expr(f"sum((residual - inflow) * {scaled})"),
+        error=F.expr("coalesce(max(abs(residual)) / 2, 0)"),
+    )
     with team_graph(games.selectExpr("team_id AS source", "opponent_id AS target")) as graph:
         # Each step moves `rating` along `direction`; `effect` is what that does to the equations' left sides.
         fixed = ("team_id", "shards", "outgoing", "wins", "losses")
@@ -126,7 +136,7 @@ def schedule_adjusted_win_rate(matches: DataFrame, tolerance: float = 1e-5) -> D
         )
         energy = stride = float("inf")
         for _ in range(_MAX_SOLVER_STEPS):
-            state, now = _checkpointed_with(graph.with_inflow(state, scaled), **figures)
+            state, now = checkpoints.save(graph.with_inflow(state, scaled))
             if now["error"] <= tolerance:
                 return state.selectExpr("team_id", "outgoing AS games", "wins", "losses", "rating")
             momentum, energy = now["energy"] / energy, now["energy"]

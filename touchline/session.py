@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -109,6 +110,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def discard_checkpoint(rows: DataFrame) -> None:
+    """Remove the files of a result of `checkpointed` that nothing will read again."""
+    Folder(rows.sparkSession, rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()).remove()
+
+
 def materialised(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet to a scratch folder and read them back.
 
