@@ -62,7 +62,8 @@ def test_both_versions_become_equivalent_records(spark, source, tmp_path):
 
     written = list(plain_records(tmp_path / "warc"))
     assert all(fields["WARC-Block-Digest"] == sha1(content) for fields, content in written)
-    assert bag((f["WARC-Type"], f.get("WARC-Target-URI"), f["WARC-Date"], f["Content-Type"]) for f, _ in written) == bag(
+    headers = ("WARC-Type", "WARC-Target-URI", "WARC-Date", "Content-Type")
+    assert bag(map(fields.get, headers) for fields, _ in written) == bag(
         [
             *[("warcinfo", None, "1996-11-04T14:21:03Z", "text/plain")] * 2,
             ("response", "http://example.org/a%20café", "1996-11-04T14:21:03Z", "application/http; msgtype=response"),

@@ -53,7 +53,8 @@ def test_anchors_find_exactly_the_close_pairs_once(spark, check_bits, distance):
         for centre, bits in zip(centres, places)
         for _ in range(25)
     }
-    expected = [sorted(map(signed, two)) for two in combinations(prints, 2) if (two[0] ^ two[1]).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    expected = [sorted(map(signed, two)) for two in pairs if (two[0] ^ two[1]).bit_count() <= distance]
     table = spark.createDataFrame([(signed(bits),) for bits in prints], "fingerprint bigint")
     assert bag(close_pairs(table, distance, HammingCode(check_bits))) == bag(expected)
 
@@ -61,7 +62,8 @@ def test_anchors_find_exactly_the_close_pairs_once(spark, check_bits, distance):
 def test_components_are_found_across_many_small_tasks(spark):
     chance = random.Random(5)
     nodes = [signed(chance.getrandbits(64)) for _ in range(500)]
-    links = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[201:400]), *zip(nodes[400::2], nodes[401::2])]
+    star = ((nodes[200], leaf) for leaf in nodes[201:400])
+    links = [*pairwise(nodes[:200]), *star, *zip(nodes[400::2], nodes[401::2])]
     expected = plain_components(nodes, links)
     with staging(spark) as stage:
         labels = dict(connected_components(spark.createDataFrame(links, "a long, b long"), stage, 100).collect())
