@@ -33,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_export():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def exports():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the exports sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def larger_export():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_export(exports):
+    return str(exports / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_export(exports):
+    return str(exports / "sf0.01")
 
 
 @pytest.fixture(scope="session")

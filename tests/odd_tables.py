@@ -41,7 +41,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Return the rows of every input table. About a third of each falls on one hot key."""
     chance = _Chance(seed)
     events = _events(chance)
-    return {
+    tables = {
         "tracked_competitions": [
             {"code": "CUP", "name": "Cup"},
             {"code": "L1", "name": "First League"},
@@ -72,6 +72,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "event_messages": _messages(chance, events),
         "api_responses": _responses(chance),
     }
+    return {**tables, "consumer_offsets": _commits(chance, tables["event_messages"])}
 
 
 class _Chance(random.Random):
@@ -180,6 +181,19 @@ def _messages(chance: _Chance, events: list[dict]) -> list[dict]:
     return messages + chance.choices(messages, k=20)
 
 
+def _commits(chance: _Chance, messages: list[dict]) -> list[dict]:
+    return [
+        {
+            "commit_id": n,
+            "group_name": chance.hot(["store", "Store", "audit"]),
+            "topic_partition": message["topic_partition"] + (n % 20 == 0),
+            "next_offset": chance.maybe(message["topic_offset"] + chance.choice([-5, 0, 1, 1, 2**35])),
+            "committed_at": chance.choice([message, chance.choice(messages)])["broker_time"],
+        }
+        for n, message in enumerate(chance.choices(messages, k=200))
+    ]
+
+
 def _responses(chance: _Chance) -> list[dict]:
     def team_id():
         return chance.choice([chance.team()] * 9 + [NEW_TEAM])

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.schemas import BASE_TABLES, MESSAGES, RESPONSES, TRACKED_COMPETITIONS, TableSpec
+from touchline.schemas import BASE_TABLES, CONSUMER_OFFSETS, MESSAGES, RESPONSES, TRACKED_COMPETITIONS, TableSpec
 from touchline.sources.exports import export_name, export_path
 
-EXPORTED = (*BASE_TABLES, TRACKED_COMPETITIONS, RESPONSES, MESSAGES)
+EXPORTED = (*BASE_TABLES, TRACKED_COMPETITIONS, RESPONSES, MESSAGES, CONSUMER_OFFSETS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

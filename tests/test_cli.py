@@ -4,8 +4,10 @@ import pytest
 
 from tests.support import assert_equals_sql, read_rows
 from touchline.cli import main
+from touchline.plans.live_page import LIVE_FEED
 from touchline.queries.catalog import all_queries
 from touchline.queries.standings import STANDINGS_HISTORY_SQL
+from touchline.queries.streams import STREAM_SCOREBOARD_SQL
 from touchline.queries.teams import HEAD_TO_HEAD_SQL
 from touchline.schemas import (
     FEED_COVERAGE,
@@ -16,7 +18,7 @@ from touchline.schemas import (
     TRACKED_COMPETITIONS,
 )
 from touchline.sources.exports import export_path
-from touchline.streaming.live import LIVE_FEED
+from touchline.streaming.live import SCOREBOARD
 from touchline.streaming.results import LIVE_TEAM_FORM, MATCH_RESULTS
 
 
@@ -60,6 +62,17 @@ def test_events_from_one_store_to_another(run, store, sample_export, tmp_path):
     assert "1-15" in run("query", "event_minute_profile", "--data", store.root)
 
 
+def test_a_view_follows_a_log_that_starts_from_an_export(run, store, odd_export):
+    run("follow", "scoreboard", "--store", store.root, "--start-from", odd_export)
+    assert_equals_sql(store.read(SCOREBOARD), odd_export, STREAM_SCOREBOARD_SQL)
+
+
+def test_the_live_page_is_current_before_the_first_message(run, store, odd, odd_export, tmp_path):
+    run("live", "--store", store.root, "--start-from", odd_export, "--topic", tmp_path / "topic")
+    newest = sorted(row["id"] for row in odd[LIVE_EVENTS.name])[-50:]
+    assert sorted(row.id for row in store.read(LIVE_FEED).collect()) == newest
+
+
 def test_results_follow_response_files(run, store, tmp_path):
     folder = tmp_path / "responses" / "matches" / "sync_id=1" / "code=A+B"
     folder.mkdir(parents=True)

@@ -1,13 +1,15 @@
 import json
 import os
+import random
 from datetime import datetime, timedelta
 
 import pytest
 
 from tests.support import bag, frame, run_sql
 from touchline.operators.games import team_stats
+from touchline.operators.merge import changed_rows
 from touchline.plans import daily
-from touchline.plans.load import LOADED_TABLES, Changes, Load, RejectedInputError, load_responses
+from touchline.plans.load import LOADED_TABLES, Changes, Load, RejectedInputError, load_responses, write_match_changes
 from touchline.plans.refresh import refresh_derived, update_team_stats
 from touchline.queries import jobs
 from touchline.schemas import (
@@ -24,6 +26,7 @@ from touchline.schemas import (
 )
 from touchline.sources.responses import read_responses, read_tracked
 from touchline.sources.store import Store
+from touchline.sources.tables import Table
 
 AS_OF = datetime(2025, 3, 17, 6)
 NO_WAIT = timedelta(0)
@@ -43,8 +46,8 @@ def finished(match_id, home, away, winner="HOME_TEAM", status="FINISHED"):
     return {"id": match_id, **teams, "status": status, "home_goals": 1, "away_goals": 0, "winner": winner}
 
 
-def save(root, response_id, sync_id, kind, body):
-    path = root / kind / f"sync_id={sync_id}" / "code=PL" / f"{response_id}.json"
+def save(root, response_id, sync_id, kind, body, code="PL"):
+    path = root / kind / f"sync_id={sync_id}" / f"code={code}" / f"{response_id}.json"
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(body if isinstance(body, str) else json.dumps(body, indent=2))
     os.utime(path, (86400 * sync_id, 86400 * sync_id))
@@ -103,6 +106,44 @@ def test_two_syncs_of_saved_files(spark, store, tmp_path):
     assert rejects[9].json_text == '{"matches": ['
 
 
+@pytest.fixture
+def land(spark, store, tmp_path):
+    """Save responses of one sync and load them. Returns the standings, the matches and the rejects."""
+    bodies = {
+        1: ("competition", {"id": 7}),
+        2: ("teams", {"teams": [{"id": 1, "name": "A"}]}),
+        3: ("matches", {"matches": [match(9, 1, 2)]}),
+        4: ("standings", {"standings": [{"type": "TOTAL", "table": [entry(1, 1), entry(2, 2)]}]}),
+        5: ("teams", {"teams": [{"id": 2, "name": "B"}]}),
+        6: ("competition", {"id": 8}),
+    }
+
+    def load(*response_ids, code="PL", tracked="true"):
+        for response_id in response_ids:
+            save(tmp_path / "saved", response_id, 1, *bodies[response_id], code)
+        load_responses(store, read_responses(spark, str(tmp_path / "saved")), read_tracked(spark).where(tracked))
+        return (
+            sorted(store.read(STANDINGS).select("id", "competition_id", "team_id").collect()),
+            store.read(MATCHES).select("id", "competition_id").collect(),
+            sorted(store.read(REJECTED_RECORDS).select("response_id", "element_index", "reason").collect()),
+        )
+
+    return load
+
+
+def test_late_responses_of_a_loaded_sync_complete_it_and_repeat_nothing(land):
+    assert land(1, 2, 3, 4) == ([(1, 7, 1)], [], [(3, 0, "unknown_team"), (4, 1, "unknown_team")])
+    assert land(5) == land(6) == ([(1, 7, 1), (2, 7, 2)], [(9, 7)], [])
+
+
+def test_records_wait_for_a_competition_response_that_lands_last(land):
+    assert land(2, 3, 4, 5) == ([], [], [(3, 0, "no_competition"), (4, 0, "no_competition"), (4, 1, "no_competition")])
+    assert land(1) == ([(1, 7, 1), (2, 7, 2)], [(9, 7)], [])
+    # Another code reuses a file name, and the first code is no longer tracked when the sync is replayed.
+    standings = [(1, 7, 1), (2, 7, 2), (3, 8, 1), (4, 8, 2)]
+    assert land(4, 6, code="SA", tracked="code = 'SA'") == (standings, [(9, 7)], [])
+
+
 def test_a_strict_load_writes_nothing_if_anything_is_bad(spark, store, tmp_path):
     save(tmp_path, 1, 1, "teams", {"teams": [{"id": 1, "name": "A"}, {"id": "one", "name": "B"}]})
     with pytest.raises(RejectedInputError, match="bad_value"):
@@ -149,9 +190,9 @@ def test_loading_sync_by_sync_and_then_again_equals_loading_once(spark, tmp_path
         load_responses(store, responses.where(f"sync_id <= {sync_id}"), tracked)
         update_team_stats(store)
         assert bag(store.read(TEAM_STATS)) == bag(team_stats(store.read(MATCHES)))
-    versions = [store.table(spec).version() for spec in LOADED_TABLES]
+    versions = [store.table(spec).state().version for spec in LOADED_TABLES]
     assert set(load_responses(store, responses, tracked).values()) == {Changes()}
-    assert [store.table(spec).version() for spec in LOADED_TABLES] == versions
+    assert [store.table(spec).state().version for spec in LOADED_TABLES] == versions
     assert_fully_loaded(store, odd_export)
 
 
@@ -180,6 +221,27 @@ def test_an_update_inserts_corrects_and_takes_back(spark, store):
     assert bag(store.read(TEAM_STATS)) == bag(team_stats(matches.read()))
 
 
+def test_updates_over_25_syncs_read_no_unchanged_match(spark, store, monkeypatch):
+    chance, teams = random.Random(8), [None, *range(9)]
+    store.table(MATCHES).replace(frame(spark, MATCHES, [finished(100, 1, 2)]))
+    refresh_derived(store)
+    tables_read, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table, *only: tables_read.append(table.spec) or read(table, *only))
+    for sync in range(1, 26):
+        incoming = [
+            finished(match_id, *chance.choices(teams, k=2), chance.choice(["HOME_TEAM", "DRAW", None]))
+            | {"status": chance.choice(["FINISHED", "FINISHED", "AWARDED"]), "home_goals": chance.choice([0, 3, None])}
+            for match_id in chance.sample(range(10), 4)
+        ]
+        changes = changed_rows(store.read(MATCHES), frame(spark, MATCHES, incoming), MATCHES, ["id"])
+        write_match_changes(store, spark.createDataFrame(changes.toArrow()))
+        if sync in (1, 2, 24, 25):
+            tables_read.clear()
+            update_team_stats(store)
+            assert MATCHES not in tables_read
+            assert bag(store.read(TEAM_STATS)) == bag(team_stats(store.read(MATCHES)))
+
+
 def test_a_refresh_leaves_nothing_of_the_last_one(spark, store):
     store.table(MATCHES).replace(frame(spark, MATCHES, [finished(1, 1, 2)]))
     refresh_derived(store)

@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import bag
-from touchline.operators.merge import apply_changes, changed_rows
+from touchline.operators.merge import apply_changes, changed_rows, signed_rows
 from touchline.schemas import TableSpec
 
 ITEMS = TableSpec("items", {"id": "int", "fixed": "int", "value": "int"}, key=("id",), updatable=("value",))
@@ -22,7 +22,7 @@ def test_a_set_based_upsert_equals_one_row_at_a_time(spark, stored, incoming):
     table = spark.createDataFrame([(key, *row) for key, row in stored.items()], ITEMS.ddl)
     batch = spark.createDataFrame([(*row, n) for n, row in enumerate(incoming)], f"{ITEMS.ddl}, n int")
     changes = changed_rows(table, batch, ITEMS, ["n"])
-    assert bag(changes) == bag(
-        (key, *row, key not in stored) for key, row in expected.items() if stored.get(key) != row
-    )
+    added = [(key, *row, 1) for key, row in expected.items() if stored.get(key) != row]
+    withdrawn = [(key, *row, -1) for key, row in stored.items() if expected[key] != row]
+    assert bag(signed_rows(changes, ITEMS)) == bag(added + withdrawn)
     assert bag(apply_changes(table, changes, ITEMS.key)) == bag((k, *row) for k, row in expected.items())

@@ -68,6 +68,16 @@ def test_a_hot_group_is_shared_among_tasks(spark):
     assert hot.where("line != id / 3 + 1").isEmpty() and hot.count() == 10_000
 
 
+def test_chained_measures_over_a_hot_group_scan_and_shuffle_the_rows_once(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key", "id * 7 AS value", "'wide' AS note")
+    groups = ordered_groups(rows, ["key"], ["id"]).running(before=previous("value")).where(F.col("value") % 2 == 0)
+    result = groups.running(backwards=True, left=row_count()).rows()
+    assert max(row.left for row in result.collect()) == 500
+    executed = physical_plan(result).split("== Initial Plan ==")[0].splitlines()
+    assert sum("Range (" in line for line in executed) == 1
+    assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in executed) == 1
+
+
 def test_even_groups_take_one_plain_window(spark):
     rows = spark.range(3000).withColumn("key", F.col("id") % 500)
     plan = physical_plan(with_line_numbers(rows, ["key"], ["id"]))
@@ -82,7 +92,7 @@ def test_a_misleading_sample_does_not_change_the_result(spark):
 
 def test_serial_ids_continue_after_the_greatest(spark):
     rows = spark.range(40).selectExpr("-id AS arrival")
-    numbered = with_serial_ids(rows, ["arrival"], after=spark.range(101))
+    numbered = with_serial_ids(rows, ["arrival"], last_id=100)
     assert bag(numbered) == bag((n - 39, 101 + n) for n in range(40))
 
 

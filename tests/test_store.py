@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,12 +7,14 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tests.support import bag
 from touchline.operators.merge import DELETED
-from touchline.schemas import TEAM_STATS, TableSpec
+from touchline.schemas import TEAM_STATS, TableSpec, bucket_of
 from touchline.session import CHECKPOINT_DIR, concurrently, default_settings, shared_folder, staging
 from touchline.sources import tables
+from touchline.sources.folders import Folder
 from touchline.sources.store import Store
 
 NOTES = TableSpec("notes", {"id": "bigint", "text": "string"}, key=("id",))
+NOTES_BY_TENS = replace(NOTES, partition_by="id DIV 10", sort_by=("id",))
 
 
 @pytest.fixture
@@ -33,16 +36,21 @@ def test_a_labelled_write_takes_effect_once(store, notes):
     assert bag(table.read()) == bag([(1, "batch-1"), (1, "batch-10"), (1, ""), (1, "")])
 
 
-def test_upserts_replace_and_delete_by_key_including_null(store, notes):
-    table = store.table(NOTES)
+def test_each_writer_has_its_own_last_label(store, notes):
+    for label in ("one-1", "other-1", "one-1"):
+        store.table(NOTES).append(notes((1, label)), label)
+    assert store.read(NOTES).count() == 2
+
+
+@pytest.mark.parametrize("partition_by", ["", bucket_of("id")])
+def test_upserts_replace_and_delete_by_key_including_null(store, notes, partition_by):
+    table = store.table(replace(NOTES, partition_by=partition_by))
     table.upsert(notes((1, "a"), (2, "b"), (3, "c"), (None, "n")))
     earlier = table.read()
     table.upsert(notes((1, "A"), (None, "N"), (4, "d")))
     table.upsert(notes((1, None), (2, "gone"), (4, "gone")).selectExpr("*", f"text <=> 'gone' AS {DELETED}"))
     assert bag(table.read()) == bag([(1, None), (3, "c"), (None, "N")])
     assert earlier.count() == 4
-    assert {row.id for row in table.read_changes(since=2).collect()} == {1, 2, 4}
-    assert table.read_changes(since=0) is None
     with pytest.raises(ValueError, match="cannot be followed"):
         table.read_stream()
 
@@ -55,22 +63,43 @@ def test_a_failed_write_leaves_the_table_as_it_was(store, notes):
     assert bag(table.read()) == bag([(1, "a")])
 
 
-def test_upserts_are_folded_and_only_the_writers_own_old_parts_go(store, notes, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
-    monkeypatch.setattr(tables, "GRACE_WRITES", 3)
-    store.table(NOTES).replace(notes((0, "from an earlier run")))
-    table = store.table(NOTES)
+def test_an_upsert_rewrites_only_its_partitions_and_removes_only_its_own(store, notes, monkeypatch):
+    monkeypatch.setattr(tables, "GRACE_WRITES", 1)
+    store.table(NOTES_BY_TENS).replace(notes((0, "from an earlier run"), (10, "untouched")))
+    table = store.table(NOTES_BY_TENS)
     for n in range(1, 5):
         table.upsert(notes((n, "new")))
-    assert [(part.version, part.kind) for part in table.parts()] == [
-        (1, "full"),
-        (4, "full"),
-        (5, "upsert"),
-        (6, "upsert"),
-        (7, "full"),
-    ]
-    assert table.read().count() == 5
-    assert [Path(path).name[:8] for path in store.superseded()] == [f"{n:08d}" for n in (1, 4, 5, 6)]
+    assert table.read().count() == 6
+
+    def places(folders):
+        return {(int(Path(folder).parent.name), Path(folder).name) for folder in folders}
+
+    assert places(Path(file).parent for file in table.read().inputFiles()) == {(1, "part=1"), (5, "part=0")}
+    kept = {(1, "part=0"), (1, "part=1"), (4, "part=0"), (5, "part=0")}
+    assert places(Path(store.root).glob("notes/*/*/part=*")) == kept
+    unneeded = [path.split("/00000/")[1] for path in store.superseded(NOTES_BY_TENS)]
+    assert unneeded == ["00000001/part=0", "00000002", "00000003", "00000004"]
+
+
+def test_a_partition_with_many_appends_is_folded_alone(store, notes, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = store.table(NOTES_BY_TENS, initial=notes((10, "untouched")))
+    for n in range(5):
+        table.append(notes((n, "new")))
+    assert table.state().partitions == {"0": [4, 5], "1": [1]}
+    assert bag(table.read(["0"])) == bag((n, "new") for n in range(5))
+
+
+def test_a_write_lists_only_the_newest_thousand_parts(store, notes, monkeypatch):
+    table = store.table(NOTES)
+    table.append(notes((1, "a")))
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "state", lambda: tables.State(version=1999))
+        table.replace(notes((2, "b")))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(Path(folder.path).name) or names(folder))
+    table.append(notes((3, "c")))
+    assert set(listed) == {"notes", "00002"} and bag(table.read()) == bag([(2, "b"), (3, "c")])
 
 
 def test_sql_takes_parameters_and_sees_unwritten_tables_as_empty(store, notes):

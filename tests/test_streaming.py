@@ -1,7 +1,8 @@
 """Each job gets its input in shuffled batches, is restarted for every one, and has to replay one."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,8 @@ from tests.support import arrow_table, assert_equals_sql, bag, frame, run_sql
 from touchline.operators.feed_health import topic_offset_audit
 from touchline.operators.form import form_text
 from touchline.operators.messages import encode_events
+from touchline.plans.live_page import LIVE_FEED, read_live_page
+from touchline.plans.pages import live_page
 from touchline.queries import streams
 from touchline.schemas import (
     COMPETITIONS,
@@ -24,7 +27,8 @@ from touchline.schemas import (
     TRACKED_COMPETITIONS,
 )
 from touchline.sources.store import Store
-from touchline.sources.topics import FolderTopic, KafkaTopic, kafka_messages, open_topic
+from touchline.sources.tables import Table
+from touchline.sources.topics import ExportedTopic, FolderTopic, KafkaTopic, kafka_messages, open_topic, start_offsets
 from touchline.streaming import alerts, consumer, live, results, sessions
 
 BATCHES = 3
@@ -79,7 +83,7 @@ def test_live_views(feed, store, odd_export, start, table, sql):
 
 def test_live_feed(feed, store, odd_export):
     feed(LIVE_EVENTS, live.start_live_feed)
-    assert_equals_sql(live.read_live_page(store), odd_export, streams.STREAM_LIVE_FEED_SQL)
+    assert_equals_sql(read_live_page(store), odd_export, streams.STREAM_LIVE_FEED_SQL)
 
 
 def test_sessions(feed, store, odd_export):
@@ -157,6 +161,94 @@ def test_a_new_group_starts_at_the_newest_offset_and_then_misses_nothing(spark,
     assert bag(store.read(live.SCOREBOARD).select("events", "latest_minute")) == bag([(4, 6)])
 
 
+def messages_of(spark, events, first_offset=0):
+    sent = encode_events(frame(spark, LIVE_EVENTS, events)).collect()
+    place = {"topic_partition": 0, "broker_time": datetime(2025, 1, 1)}
+    return [{**place, "topic_offset": at, "payload": payload} for at, (payload,) in enumerate(sent, first_offset)]
+
+
+def add_to_export(folder, messages):
+    (folder / "event_messages.parquet").mkdir(exist_ok=True)
+    name = f"{messages[0]['topic_offset']}.parquet"
+    pq.write_table(arrow_table(MESSAGES, messages), folder / "event_messages.parquet" / name)
+    return ExportedTopic(str(folder))
+
+
+def test_a_restarted_group_keeps_its_start_and_consumes_only_later_messages(spark, store, tmp_path):
+    for minutes, stored in [((1, 2), []), ((3, 4), [3, 4])]:
+        topic = add_to_export(tmp_path, messages_of(spark, ({"minute": m} for m in minutes), minutes[0]))
+        consumer.start_event_consumer(topic.subscribe(store, "late"), store, group="late").awaitTermination()
+        assert sorted(row.minute for row in store.read(LIVE_EVENTS).collect()) == stored
+        assert start_offsets(store, "late").read().collect() == [(0, 3)]
+
+
+@pytest.mark.parametrize("keeps_feed", [True, False])
+def test_the_live_page_is_served_without_the_old_log(spark, tmp_path, keeps_feed):
+    store = Store(spark, tmp_path / "store", {LIVE_EVENTS.name: frame(spark, LIVE_EVENTS, [{"id": 7}, {"id": 100}])})
+    for batch in range(2):
+        topic = add_to_export(tmp_path, messages_of(spark, [{"event_type": "GOAL"}] * 55, 55 * batch))
+        for _ in range(2):
+            if keeps_feed:
+                consumer.start_live_run(topic, store).awaitTermination()
+            else:
+                consumer.start_event_consumer(topic.subscribe(store, "plain", False), store).awaitTermination()
+            if batch:
+                forget_commit(store, batch)
+    latest, mix = live_page(store).values()
+    assert bag(latest.select("id", "line")) == bag((210 - n, n + 1) for n in range(50))
+    assert mix.collect() == [("GOAL", 50, 1.0)] and store.read(LIVE_EVENTS).count() == 112
+    source = "/live_feed/" if keeps_feed else "/live_events/00000/00000003/"
+    assert all(source in file for file in latest.inputFiles())
+
+
+@pytest.mark.parametrize(
+    "start, memory, result, size",
+    [
+        (consumer.start_unique_events, consumer.UNIQUE_EVENTS, consumer.UNIQUE_EVENTS, 50),
+        (alerts.start_goal_reviews, alerts.GOALS_AND_REVIEWS, alerts.GOAL_REVIEWS, 24),
+        (sessions.start_match_sessions, sessions.MATCH_SESSIONS, sessions.MATCH_SESSIONS, 26),
+    ],
+    ids=["unique_events", "goal_reviews", "sessions"],
+)
+def test_a_batch_reads_and_writes_only_its_own_days(spark, store, tmp_path, monkeypatch, start, memory, result, size):
+    days = 25
+    # Each batch has a goal just before midnight, and the review of the day before's goal just after one.
+    midnights = [datetime(2024, 5, 1) + timedelta(day) for day in range(days + 1)]
+    events = [
+        {"id": 2 * day + (kind == "GOAL"), "match_id": 1, "team": "A", "event_type": kind, "event_time": time}
+        for day, (opening, closing) in enumerate(pairwise(midnights))
+        for kind, time in [("VAR_REVIEW", opening + timedelta(minutes=1)), ("GOAL", closing - timedelta(minutes=2))]
+    ]
+    spec, rows = (MESSAGES, messages_of(spark, events)) if memory is consumer.UNIQUE_EVENTS else (LIVE_EVENTS, events)
+    days_read, read = [], Table.read
+
+    def watched_read(table, *only):
+        found = read(table, *only)
+        days_read.append({Path(file).parent.name for file in found.inputFiles()})
+        return found
+
+    (tmp_path / "source").mkdir()
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", watched_read)
+        for batches in (range(10), range(10, days)):
+            for day in batches:
+                pq.write_table(arrow_table(spec, rows[2 * day : 2 * day + 2]), tmp_path / "source" / f"{day}.parquet")
+            source = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "source"))
+            start(source, store).awaitTermination()
+            forget_commit(store, batches[-1])
+
+    assert len(days_read) >= days and max(map(len, days_read)) <= 4
+    assert all(len(list(part.glob("part=*"))) <= 2 for part in Path(store.root).glob(f"{memory.name}/*/*"))
+    assert list(bag(store.read(result)).values()) == [1] * size
+
+
+def test_a_batch_of_one_match_rewrites_one_bucket_of_the_scoreboard(feed, store):
+    batches = [[{"id": n, "match_id": n} for n in range(30)], [{"id": 30, "match_id": 3}]]
+    feed(LIVE_EVENTS, live.start_scoreboard, batches)
+    *untouched, rewritten = sorted(store.table(live.SCOREBOARD).state().partitions.values())
+    assert untouched == [[1], [1]] and rewritten != [1] and store.read(live.SCOREBOARD).count() == 30
+
+
 def test_a_job_with_an_interval_keeps_running(spark, store):
     log = store.table(LIVE_EVENTS)
     log.create()
@@ -165,7 +257,7 @@ def test_a_job_with_an_interval_keeps_running(spark, store):
         log.append(frame(spark, LIVE_EVENTS, ({"id": n} for n in range(3))))
         job.processAllAvailable()
         job.processAllAvailable()
-        assert job.isActive and bag(store.read(live.LIVE_FEED).select("id")) == bag([(1,), (2,)])
+        assert job.isActive and bag(store.read(LIVE_FEED).select("id")) == bag([(1,), (2,)])
     finally:
         job.stop()
 

@@ -7,11 +7,12 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.form import FORM_LENGTH
-from touchline.plans import archive, daily, database, load, pages, refresh
+from touchline.plans import archive, daily, database, live_page, load, pages, refresh
 from touchline.queries.catalog import all_queries
 from touchline.queries.workspace import Workspace
 from touchline.schemas import LIVE_EVENTS, MATCHES, STORE_TABLES
@@ -30,7 +31,7 @@ PAGES = {
 }
 
 LIVE_VIEWS = {
-    live.LIVE_FEED.name: live.start_live_feed,
+    live_page.LIVE_FEED.name: live.start_live_feed,
     live.SCOREBOARD.name: live.start_scoreboard,
     live.EVENT_RATES.name: live.start_event_rates,
     live.ENRICHED_EVENTS.name: live.start_event_enrichment,
@@ -42,8 +43,8 @@ SQL_TABLES = (
     *STORE_TABLES,
     consumer.UNIQUE_EVENTS,
     consumer.UNIQUE_EVENT_REJECTS,
-    live.LIVE_FEED,
-    live.LIVE_FEED_TYPES,
+    live_page.LIVE_FEED,
+    live_page.LIVE_FEED_TYPES,
     live.SCOREBOARD,
     live.EVENT_RATES,
     live.ENRICHED_EVENTS,
@@ -143,7 +144,7 @@ def run_refresh(args: Namespace) -> None:
 
 
 def run_update_stats(args: Namespace) -> None:
-    """Recompute the statistics of only those teams whose matches changed."""
+    """Apply the matches that loads have changed to the statistics of their teams."""
     print(f"{refresh.update_team_stats(_store(args)).count()} teams changed")
 
 
@@ -170,6 +171,12 @@ def run_consume(args: Namespace) -> None:
     start(messages, store, args.every, args.group).awaitTermination()
 
 
+def run_live(args: Namespace) -> None:
+    """Append the topic's messages to the event log, and keep the live page current."""
+    topic, from_latest = open_topic(args.topic), not args.from_earliest
+    consumer.start_live_run(topic, _store(args), args.every, args.group, from_latest).awaitTermination()
+
+
 def run_follow(args: Namespace) -> None:
     """Keep a live view of the event log current."""
     store = _store(args)
@@ -213,7 +220,8 @@ def run_publish_db(args: Namespace) -> None:
 def run_superseded(args: Namespace) -> None:
     """List the store's folders that new readers no longer need."""
     store = _store(args)
-    for folder in [*store.superseded(), *archive.superseded_editions(store)]:
+    tables = (*SQL_TABLES, archive.ARCHIVED_MONTHS)
+    for folder in chain(*map(store.superseded, tables), archive.superseded_editions(store)):
         print(folder)
 
 
@@ -253,6 +261,7 @@ COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     run_coverage: _STORE,
     run_gate: (*_STORE, "--as-of"),
     run_consume: (*_STORE, "--topic", "--group", "--from-earliest", "--unique", "--every"),
+    run_live: (*_STORE, "--topic", "--group", "--from-earliest", "--every"),
     run_follow: ("view", *_STORE, "--every"),
     run_follow_results: (*_STORE, *_INPUTS, "--every"),
     run_follow_form: (*_STORE, "--matches", "--form-length", "--every"),

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """Return a moment without a zone. One that has a zone is converted to UTC."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> Column:
-    """A `timestamp_ntz` constant. A moment with a zone is converted to UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A `timestamp_ntz` constant in UTC."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def date_literal(day: date) -> Column:

@@ -7,6 +7,8 @@ from touchline.functions.columns import filled
 from touchline.functions.matches import month_start
 from touchline.functions.times import seconds_between
 from touchline.operators.messages import decode_messages
+from touchline.operators.ordered import as_of_join, greatest, ordered_groups
+from touchline.session import materialised
 
 LATE_SECONDS = 60
 DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -70,6 +72,39 @@ def _joined_spans(spans: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """How far a group was behind its topic partition at each position that it saved.
+
+    `offset_lag` is measured from `head_offset`, which follows the greatest offset that the broker had by then.
+    `wait_seconds` is how long the next message to read had been waiting. Commits and messages are sorted
+    together, once by time and once by offset, so no pairs are formed and a busy partition is sliced.
+    """
+    places = messages.select("topic_partition", "topic_offset", "broker_time")
+    timeline = commits.where(filled("next_offset")).unionByName(
+        places.withColumnRenamed("broker_time", "committed_at"), allowMissingColumns=True
+    )
+    # Messages have no commit id, so they come before the commits of the same moment.
+    with_heads = materialised(
+        ordered_groups(timeline, ["topic_partition"], ["committed_at", "commit_id", "topic_offset"])
+        .running(head_offset=greatest(F.col("topic_offset") + 1))
+        .where(filled("commit_id"))
+        .rows()
+    )
+    # With all offsets inverted, the first message at or above a position is the last at or before it.
+    positions = with_heads.withColumn("inverted", F.bitwise_not("next_offset"))
+    backlog = places.withColumn("topic_offset", F.bitwise_not("topic_offset"))
+    waited = seconds_between(F.col("latest.broker_time"), F.col("committed_at"))
+    return as_of_join(positions, backlog, ["topic_partition"], "inverted", ["topic_offset"]).select(
+        "commit_id",
+        "group_name",
+        "topic_partition",
+        "committed_at",
+        "head_offset",
+        (F.col("head_offset") - F.col("next_offset")).alias("offset_lag"),
+        F.greatest(waited, F.lit(0.0)).alias("wait_seconds"),
+    )
+
+
 def event_delays(messages: DataFrame) -> DataFrame:
     """Estimate, per day at the broker, quantiles of the seconds from an event to its arrival."""
     delay = seconds_between(F.col("event_time"), F.col("broker_time"))

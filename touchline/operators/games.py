@@ -20,6 +20,15 @@ from touchline.functions.matches import (
 from touchline.operators.joins import with_keys_of
 from touchline.schemas import TEAM_MEASURES
 
+# What each tally counts the known values of, and for each sum what it adds up and the tally behind it.
+_KNOWN_VALUES = {"with_winner": "win", "with_scored": "scored", "with_conceded": "conceded"}
+_SUMS = {
+    "wins": ("win", "with_winner"),
+    "draws": ("draw", "with_winner"),
+    "goals_scored": ("scored", "with_scored"),
+    "goals_conceded": ("conceded", "with_conceded"),
+}
+
 
 def finished_matches(matches: DataFrame) -> DataFrame:
     """Keep the matches whose status is exactly `FINISHED`."""
@@ -78,35 +87,59 @@ def _measures() -> list[Column]:
         scored.alias("goals_scored"),
         F.sum("conceded").alias("goals_conceded"),
         F.count_if(F.col("conceded") == 0).alias("clean_sheets"),
-        F.round(wins / games, 3).alias("win_rate"),
-        F.round(scored / games, 2).alias("goals_per_game"),
+        *_rates(games, wins, scored),
     ]
 
 
+def _rates(games: Column, wins: Column, scored: Column) -> list[Column]:
+    return [F.round(wins / games, 3).alias("win_rate"), F.round(scored / games, 2).alias("goals_per_game")]
+
+
 def team_stats(matches: DataFrame) -> DataFrame:
     """Each team's record over all competitions and seasons. Null team ids form one group."""
     return played_games(matches).groupBy("team_id").agg(*_measures())
 
 
-def team_stat_changes(
-    stats: DataFrame, matches: DataFrame, changed_matches: DataFrame | None = None
-) -> DataFrame:
-    """Return the `insert`, `update` and `delete` rows that bring `stats` in line with `matches`.
+def team_tallies(matches: DataFrame) -> DataFrame:
+    """`team_stats` with the numbers of games that have a winner, own goals and the opponent's goals."""
+    counts = (F.count(value).alias(name) for name, value in _KNOWN_VALUES.items())
+    return played_games(matches).groupBy("team_id").agg(*_measures(), *counts)
+
+
+def updated_tallies(tallies: DataFrame, signed_matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add matches with `sign` 1 and take back those with -1. Return their teams' tallies before and after."""
+    values = {
+        "games_played": F.lit(1),
+        **{name: F.col(value) for name, (value, _) in _SUMS.items()},
+        "clean_sheets": (F.col("conceded") == 0).cast("int"),
+        **{name: F.isnotnull(value).cast("int") for name, value in _KNOWN_VALUES.items()},
+    }
+    signed = (F.sum(F.col("sign").cast("bigint") * value).alias(name) for name, value in values.items())
+    differences = played_games(signed_matches).groupBy("team_id").agg(*signed)
+    before = with_keys_of(tallies, differences, ["team_id"])
+    after = (
+        differences.union(before.select(*differences.columns))
+        .groupBy("team_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in values))
+        .where("games_played > 0")
+        .withColumns({name: F.when(F.col(known) > 0, F.col(name)) for name, (_, known) in _SUMS.items()})
+    )
+    return before, after.select("*", *_rates(F.col("games_played"), F.col("wins"), F.col("goals_scored")))
+
+
+def tally_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Return the teams whose tallies differ, as they are after, with their `change`.
 
-    Given the matches that changed since `stats` was computed, only their teams are recomputed.
+    That is `insert`, `update` or `delete`, or null where none of the eight measures differs.
     """
-    games = played_games(matches)
-    if changed_matches is not None:
-        touched = match_sides(changed_matches)
-        games, stats = (with_keys_of(rows, touched, ["team_id"]) for rows in (games, stats))
-    measures = F.struct(*TEAM_MEASURES)
-    old = stats.select(F.col("team_id").alias("old_id"), measures.alias("old"))
-    new = games.groupBy("team_id").agg(*_measures()).select("team_id", measures.alias("new"))
-    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    values = [F.struct(*TEAM_MEASURES), F.struct(*_KNOWN_VALUES)]
+    old = before.select("team_id", *values).toDF("old_id", "old", "old_known")
+    new = after.select("team_id", *values).toDF("new_id", "new", "new_known")
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").when(F.expr("old != new"), "update")
     return (
-        old.join(new, F.col("old_id").eqNullSafe(F.col("team_id")), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(F.coalesce("team_id", "old_id").alias("team_id"), change.alias("change"), "new.*")
+        old.join(new, F.expr("old_id <=> new_id"), "full")
+        .where("NOT (old <=> new AND old_known <=> new_known)")
+        .select(F.coalesce("new_id", "old_id").alias("team_id"), change.alias("change"), "new.*", "new_known.*")
     )
 
 

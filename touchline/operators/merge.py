@@ -24,7 +24,9 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
 def changed_rows(
     stored: DataFrame, incoming: DataFrame, spec: TableSpec, order: Sequence[str]
 ) -> DataFrame:
-    """Return the rows that upserting `incoming` in `order` inserts or alters, flagged `is_new`.
+    """Return the rows that upserting `incoming` in `order` inserts or alters.
+
+    `stored_values` is a struct of the updatable columns as they were, and null for a new key.
 
     The table's updatable columns take the values of a key's last incoming row, nulls included. The
     other columns keep their stored values, or for a new key those of its first incoming row.
@@ -45,6 +47,13 @@ def changed_rows(
         arrived.join(present, list(spec.key), "left")
         .where(~F.col("last_values").eqNullSafe(F.col("stored_values")))
         .withColumn("fixed", F.coalesce("stored_fixed", "first_fixed"))
-        .select(*spec.key, "fixed.*", "last_values.*", F.isnull("stored_fixed").alias("is_new"))
-        .select(*spec.columns, "is_new")
+        .select(*spec.key, "fixed.*", "last_values.*", "stored_values")
+        .select(*spec.columns, "stored_values")
     )
+
+
+def signed_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Restate `changed_rows` as the new rows with `sign` 1, and the rows that they replace with -1."""
+    earlier = {column: F.col("stored_values")[column] for column in spec.updatable}
+    withdrawn = changes.where(F.isnotnull("stored_values")).withColumns({**earlier, "sign": F.lit(-1)})
+    return changes.withColumn("sign", F.lit(1)).unionByName(withdrawn).select(*spec.columns, "sign")

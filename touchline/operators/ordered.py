@@ -240,10 +240,9 @@ def with_line_numbers(
     return groups.running(line=row_count()).rows()
 
 
-def with_serial_ids(rows: DataFrame, order: Sequence[str], after: DataFrame) -> DataFrame:
-    """Add an `id` that counts on, in `order`, from the greatest `id` in `after`."""
-    last_id = after.agg(F.max("id")).first()[0] or 0
-    numbered = with_line_numbers(rows, [], order)
+def with_serial_ids(rows: DataFrame, order: Sequence[str], last_id: int, size: int | None = None) -> DataFrame:
+    """Add an `id` that counts on from `last_id` in `order`. Giving the rows' `size` spares counting them."""
+    numbered = _sliced(rows, [], order, size=size).running(line=row_count()).rows()
     return numbered.withColumn("id", F.col("line") + last_id).drop("line")
 
 

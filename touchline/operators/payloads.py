@@ -25,7 +25,7 @@ from touchline.functions.json_fields import (
     with_fields,
 )
 from touchline.operators.joins import splittable_join
-from touchline.schemas import COMPETITIONS, MATCHES, REJECTED_RECORDS, RESPONSE_KEY, TEAMS
+from touchline.schemas import COMPETITIONS, MATCHES, RECORD_PLACE, REJECTED_RECORDS, RESPONSE_KEY, TEAMS
 
 UNTRACKED, HTTP_ERROR = "untracked", "http_error"
 NO_COMPETITION, UNKNOWN_TEAM = "no_competition", "unknown_team"
@@ -85,7 +85,7 @@ OVERALL_TABLE = "TOTAL"
 DEFAULT_SEASON = "2024"
 
 # The order in which records take effect.
-LOAD_ORDER = ("sync_id", "response_id", "block_index", "element_index")
+LOAD_ORDER = tuple(RECORD_PLACE)
 
 
 def sound(records: DataFrame) -> DataFrame:

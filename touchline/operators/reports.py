@@ -105,6 +105,28 @@ def competition_contents(competitions: DataFrame, matches: DataFrame, standings:
     )
 
 
+def lookup_contents(matches: DataFrame, standings: DataFrame) -> DataFrame:
+    """The rows and teams that a lookup finds: of matches per competition and day, of standings per competition."""
+    sides = match_sides(matches).selectExpr(
+        f"side = '{HOME}' AS counts",
+        "match_id AS id",
+        "team_id",
+        """stack(2, 'matches_by_competition', competition_id, NULL, 'matches_by_date', NULL, date(match_date))
+           AS (lookup, competition_id, match_day)""",
+    )
+    entries = standings.selectExpr("true", "id", "team_id", "'standings_by_competition'", "competition_id", "NULL")
+    return (
+        sides.union(entries)
+        .groupBy("lookup", "competition_id", "match_day")
+        .agg(
+            F.count_if("counts").alias("num_rows"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count_distinct("team_id").alias("num_teams"),
+        )
+    )
+
+
 def competition_by_name(competitions: DataFrame, name: str | None = None) -> DataFrame:
     """Resolve `name`, or else every name, to a competition; the smallest id wins a shared name."""
     if name is not None:

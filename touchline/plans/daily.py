@@ -10,10 +10,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from touchline.operators.form import FORM_LENGTH, check_form_length
-from touchline.operators.quality import quality_report
+from touchline.operators.quality import RECENT, quality_report
 from touchline.plans.load import load_responses
 from touchline.plans.refresh import refresh_derived
-from touchline.schemas import MATCHES, TEAM_STATS
+from touchline.schemas import TEAM_STATS
+from touchline.sources.lookups import matches_between
 from touchline.sources.store import Store
 
 RETRIES = 3
@@ -35,7 +36,7 @@ class GateFigures:
 
 def pass_quality_gate(store: Store, as_of: datetime) -> GateFigures:
     """Return the gate's figures for the stored tables, or raise if no team has statistics."""
-    report = quality_report(store.read(MATCHES), store.read(TEAM_STATS), as_of).first()
+    report = quality_report(matches_between(store, as_of - RECENT), store.read(TEAM_STATS), as_of).first()
     if not report.passed:
         raise QualityGateError(f"{TEAM_STATS.name} has no rows")
     return GateFigures(report.recent_matches, report.teams_computed)

@@ -4,7 +4,7 @@ Every step can be repeated without effect, and responses are marked as loaded on
 step. A load that stops anywhere is therefore completed by simply running it again.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import filled
 from touchline.operators import payloads
-from touchline.operators.merge import changed_rows
-from touchline.operators.ordered import with_serial_ids
+from touchline.operators.merge import changed_rows, signed_rows
 from touchline.schemas import (
     COMPETITIONS,
     LOADED_RESPONSES,
+    MATCH_CHANGES,
     MATCHES,
     REJECTED_RECORDS,
     RESPONSE_KEY,
@@ -26,7 +26,8 @@ from touchline.schemas import (
     TEAMS,
     TableSpec,
 )
-from touchline.session import concurrently, staging
+from touchline.session import concurrently, materialised, staging
+from touchline.sources.serial import append_numbered
 from touchline.sources.store import Store
 
 LOADED_TABLES = (COMPETITIONS, TEAMS, MATCHES, STANDINGS)
@@ -69,6 +70,10 @@ class Load:
     def standings(self) -> DataFrame:
         return self._staged(self._linked(payloads.standing_records(self._responses, self._tracked)))
 
+    @cached_property
+    def syncs(self) -> list[int]:
+        return [sync_id for (sync_id,) in self._responses.select("sync_id").distinct().collect()]
+
     def parents(self) -> list[DataFrame]:
         """Parse the competitions and the teams side by side."""
         return concurrently(self._store.spark, lambda: self.competitions, lambda: self.teams)
@@ -88,31 +93,44 @@ class Load:
         return self._upsert(MATCHES, self.matches)
 
     def append_standings(self) -> Changes:
-        """Add every sound entry as a new snapshot row, even if it repeats the last one."""
+        """Add every sound entry once as a new snapshot row, even if it repeats the last one."""
         table = self._store.table(STANDINGS)
         entries = payloads.sound(self.standings).withColumnRenamed("fetched_at", "updated_at")
-        entries = self._not_yet_in(STANDINGS, entries, ["response_id", "sync_id", "competition_id"])
-        count = entries.count()
-        if count:
-            table.append(with_serial_ids(entries, payloads.LOAD_ORDER, after=table.read_last_write()))
+        if table.exists():
+            stored = table.read().where(F.col("sync_id").isin(self.syncs))
+            entries = self._stage(entries.join(stored, ["code", *payloads.LOAD_ORDER], "left_anti"))
+        if count := entries.count():
+            append_numbered(table, entries, count, payloads.LOAD_ORDER)
         table.create()
         return Changes(inserted=count)
 
-    def rejects(self, *records: DataFrame) -> DataFrame:
-        """What is rejected among `records`, or else among everything, with its JSON text."""
-        if not records:
-            records = (*self.parents(), *self.children(), payloads.stray_responses(self._responses))
-        return payloads.rejected(*records)
+    def rejects(self, kind: str | None = None) -> DataFrame:
+        """What is rejected, with its JSON text: of everything, or only of the `matches` or the `standings`."""
+        if kind:
+            return payloads.rejected(getattr(self, kind))
+        return payloads.rejected(*self.parents(), *self.children(), payloads.stray_responses(self._responses))
 
-    def quarantine(self, *records: DataFrame) -> None:
-        """Append `rejects` to the table `rejected_records`."""
-        rejects = self._not_yet_in(REJECTED_RECORDS, self.rejects(*records), RESPONSE_KEY)
-        self._store.table(REJECTED_RECORDS).append(rejects)
+    def quarantine(self, kind: str | None = None) -> None:
+        """Write `rejects` to the table `rejected_records`, in place of the earlier ones of the same responses.
+
+        A record that a late response has made loadable thus leaves the table.
+        """
+        table, rejects = self._store.table(REJECTED_RECORDS), self.rejects(kind)
+        if not table.exists():
+            table.replace(rejects)
+            return
+        syncs = list(map(str, self.syncs))
+        judged = self._responses.where(F.col("kind") == kind) if kind else self._responses
+        table.replace(rejects.unionByName(table.read(syncs).join(judged, list(RESPONSE_KEY), "left_anti")), only=syncs)
 
     def mark_loaded(self) -> None:
-        sightings = payloads.competition_sightings(self.competitions)
+        table, sightings = self._store.table(LOADED_RESPONSES), payloads.competition_sightings(self.competitions)
         loaded = self._responses.select(*RESPONSE_KEY).join(sightings, list(RESPONSE_KEY), "left")
-        self._store.table(LOADED_RESPONSES).append(self._not_yet_in(LOADED_RESPONSES, loaded, RESPONSE_KEY))
+        table.append(loaded.join(self._loaded_before(), list(RESPONSE_KEY), "left_anti"))
+
+    def _loaded_before(self) -> DataFrame:
+        table = self._store.table(LOADED_RESPONSES)
+        return table.read(list(map(str, self.syncs)) if table.exists() else None)
 
     def _staged(self, records: DataFrame) -> DataFrame:
         return self._stage(payloads.with_json_text(records))
@@ -121,7 +139,7 @@ class Load:
         """Resolve references against what is stored and what this load brings."""
         competitions, teams = self.parents()
         sightings = (
-            self._store.read(LOADED_RESPONSES)
+            self._loaded_before()
             .where(filled("competition_id"))
             .unionByName(payloads.competition_sightings(competitions))
         )
@@ -133,19 +151,27 @@ class Load:
         table = self._store.table(spec)
         incoming = payloads.sound(records).withColumnRenamed("fetched_at", "created_at")
         changes = self._stage(changed_rows(table.read(), incoming, spec, payloads.LOAD_ORDER))
-        counts = Changes(*changes.agg(F.count_if("is_new"), F.count_if(~F.col("is_new"))).first())
+        counts = Changes(*changes.agg(F.count_if(F.isnull("stored_values")), F.count("stored_values")).first())
         if counts.inserted or counts.changed:
-            table.upsert(changes)
+            if spec is MATCHES:
+                write_match_changes(self._store, changes)
+            else:
+                table.upsert(changes)
         table.create()
         return counts
 
-    def _not_yet_in(self, spec: TableSpec, rows: DataFrame, source: Collection[str]) -> DataFrame:
-        """Leave out the rows of responses that an earlier load has already appended to a table."""
-        table = self._store.table(spec)
-        if not table.exists():
-            return rows
-        appended = table.read().where(filled(*source)).select(*source).distinct()
-        return rows.join(appended, list(source), "left_anti")
+
+def write_match_changes(store: Store, changes: DataFrame) -> None:
+    """Upsert `changed_rows` of the match table, and keep their signed form for updating the statistics.
+
+    The match table notes since which of its writes `match_changes` has no gap.
+    """
+    matches = store.table(MATCHES)
+    state = matches.state()
+    if state.version:
+        signed = signed_rows(changes, MATCHES).withColumn("version", F.lit(state.version + 1))
+        store.table(MATCH_CHANGES).replace(signed, only=[str(state.version + 1)])
+    matches.upsert(changes, changes_since=state.notes.get("changes_since", max(state.version, 1)))
 
 
 @contextmanager
@@ -155,18 +181,23 @@ def open_load(store: Store, responses: DataFrame, tracked: DataFrame) -> Iterato
         yield Load(store, responses, tracked, stage)
 
 
-def pending_responses(store: Store, responses: DataFrame) -> DataFrame | None:
+def pending_responses(store: Store, responses: DataFrame, tracked: DataFrame) -> DataFrame | None:
     """Return the responses from the oldest sync that is not fully loaded on, or None if all are.
 
-    Those that were loaded before go through again, so a response that lands late cannot undo a newer one.
-    Finding that sync reads only keys; the bodies of older syncs are never read.
+    Those that were loaded before go through again, so a response that lands late cannot undo a newer one, and
+    completes the records that were waiting for it. Only those of competitions that are no longer tracked stay as
+    they were loaded. Finding that sync reads only keys; the bodies of older syncs are never read.
     """
     ledger = store.table(LOADED_RESPONSES)
     if not ledger.exists():
         return responses
     unloaded = responses.join(ledger.read(), list(RESPONSE_KEY), "left_anti")
     oldest_sync = unloaded.agg(F.min("sync_id")).first()[0]
-    return None if oldest_sync is None else responses.where(F.col("sync_id") >= oldest_sync)
+    if oldest_sync is None:
+        return None
+    is_pending = F.col("sync_id") >= oldest_sync
+    lapsed = ledger.read().where(is_pending).join(tracked, "code", "left_anti").select(*RESPONSE_KEY)
+    return responses.where(is_pending).join(materialised(lapsed), list(RESPONSE_KEY), "left_anti")
 
 
 def load_responses(
@@ -177,7 +208,7 @@ def load_responses(
     Absent tables are created. Bad responses and records go to the `rejected_records` table, unless the load
     is `strict`: then it fails before it has written anything.
     """
-    pending = pending_responses(store, responses)
+    pending = pending_responses(store, responses, tracked)
     if pending is None:
         return {spec.name: Changes() for spec in LOADED_TABLES}
     with open_load(store, pending, tracked) as load:

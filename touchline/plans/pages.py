@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from touchline.operators import reports
-from touchline.schemas import COMPETITIONS, LIVE_EVENTS, MATCHES, STANDINGS, TEAM_STATS, TEAMS
+from touchline.plans.live_page import newest_events
+from touchline.schemas import COMPETITIONS, MATCHES, TEAM_STATS, TEAMS
+from touchline.sources.lookups import competition_standings
 from touchline.sources.store import Store
 
 Page = dict[str, DataFrame]
@@ -22,12 +24,14 @@ def standings_page(store: Store, competition: str | None = None) -> Page:
     competitions = store.read(COMPETITIONS)
     if competition is None:
         return {"Competitions": reports.competition_list(competitions).orderBy("line")}
-    table = reports.league_table(competitions, store.read(STANDINGS), store.read(TEAMS), competition)
+    chosen = reports.competition_by_name(competitions, competition).first()
+    standings = competition_standings(store, chosen.id if chosen else None)
+    table = reports.league_table(competitions, standings, store.read(TEAMS), competition)
     return {competition: table.orderBy("line")}
 
 
 def live_page(store: Store) -> Page:
-    events = store.read(LIVE_EVENTS)
+    events = newest_events(store)
     return {
         "Latest events": reports.latest_events(events),
         "Mix of event types": reports.event_type_distribution(events),

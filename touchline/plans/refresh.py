@@ -5,55 +5,55 @@ from pyspark.sql import functions as F
 
 from touchline.operators.feed_health import daily_coverage_summaries, merged_summaries
 from touchline.operators.form import FORM_LENGTH, check_form_length, team_form
-from touchline.operators.games import team_stat_changes, team_stats
+from touchline.operators.games import tally_changes, team_tallies, updated_tallies
 from touchline.operators.merge import DELETED
 from touchline.operators.standings import standings_history
 from touchline.schemas import (
     FEED_COVERAGE,
     LIVE_EVENTS,
+    MATCH_CHANGES,
     MATCHES,
     STANDINGS,
     STANDINGS_HISTORY,
     TEAM_FORM,
-    TEAM_STATS,
+    TEAM_MEASURES,
+    TEAM_TALLIES,
 )
-from touchline.session import checkpointed
+from touchline.session import concurrently, materialised
 from touchline.sources.store import Store
 
-# Writes of the statistics are labelled with the version of the match table that they reflect.
-_LABEL_PREFIX = "matches-"
-
-
-def _label(store: Store) -> str:
-    return f"{_LABEL_PREFIX}{store.table(MATCHES).version()}"
-
 
 def refresh_team_stats(store: Store) -> None:
-    """Recompute and replace `team_stats_agg`."""
-    label = _label(store)
-    store.table(TEAM_STATS).replace(team_stats(store.read(MATCHES)), label)
+    """Recompute and replace `team_stats_agg`, which notes the write of the match table that it reflects."""
+    matches = store.table(MATCHES)
+    store.table(TEAM_TALLIES).replace(team_tallies(matches.read()), matches_version=matches.state().version)
 
 
 def refresh_derived(store: Store, form_length: int = FORM_LENGTH) -> None:
     """Recompute and replace `team_stats_agg` and `team_form`."""
     check_form_length(form_length)
-    refresh_team_stats(store)
-    store.table(TEAM_FORM).replace(team_form(store.read(MATCHES), form_length))
+    form = team_form(store.read(MATCHES), form_length)
+    concurrently(store.spark, lambda: refresh_team_stats(store), lambda: store.table(TEAM_FORM).replace(form))
 
 
 def update_team_stats(store: Store) -> DataFrame:
     """Bring `team_stats_agg` up to date and return the rows that changed.
 
-    Only teams whose matches were upserted since the last refresh or update are recomputed. If the
-    match table has been rewritten since, all teams are; either way only changed rows are written.
+    The old and new versions of the matches that loads have changed since are applied as signed differences, so
+    no other match is read. A match table that was written in another way, as by an import, has no differences
+    on record, and is counted anew.
     """
-    matches, stats = store.table(MATCHES), store.table(TEAM_STATS)
-    label = _label(store)
-    reflected = stats.last_label().removeprefix(_LABEL_PREFIX)
-    changed_matches = matches.read_changes(since=int(reflected)) if reflected.isdigit() else None
-    changes = checkpointed(team_stat_changes(stats.read(), matches.read(), changed_matches))
-    stats.upsert(changes.withColumn(DELETED, F.col("change") == "delete"), label)
-    return changes
+    matches, tallies = store.table(MATCHES), store.table(TEAM_TALLIES)
+    state, reflected = matches.state(), tallies.state().notes.get("matches_version", -1)
+    if reflected >= state.notes.get("changes_since", state.version):
+        versions = [str(version) for version in range(reflected + 1, state.version + 1)]
+        before, after = updated_tallies(tallies.read(), store.table(MATCH_CHANGES).read(versions))
+    else:
+        before, after = tallies.read(), team_tallies(matches.read())
+    changes = materialised(tally_changes(before, after))
+    if reflected != state.version:
+        tallies.upsert(changes.withColumn(DELETED, F.isnull("games_played")), matches_version=state.version)
+    return changes.where(F.isnotnull("change")).select("team_id", "change", *TEAM_MEASURES)
 
 
 def refresh_standings_history(store: Store) -> None:

@@ -8,7 +8,7 @@ from touchline.plans.refresh import update_feed_coverage
 from touchline.queries.payloads import integer_sql, is_unreadable_sql, time_sql
 from touchline.queries.teams import sides_sql
 from touchline.queries.workspace import Workspace
-from touchline.schemas import EVENT_VALUES, FEED_COVERAGE, LIVE_EVENTS, MESSAGES
+from touchline.schemas import CONSUMER_OFFSETS, EVENT_VALUES, FEED_COVERAGE, LIVE_EVENTS, MESSAGES
 from touchline.session import scratch_folder
 from touchline.sources.topics import FolderTopic
 
@@ -194,6 +194,28 @@ def misspelt_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.misspelt_team_names(data.events, data.teams)
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group was behind the topic, in offsets and seconds, whenever it saved its position."""
+    data = Workspace(spark, data_dir)
+    return feed_health.consumer_lag(data.read(CONSUMER_OFFSETS), data.read(MESSAGES))
+
+
+CONSUMER_LAG_SQL = """
+WITH places AS (
+    SELECT DISTINCT topic_partition, topic_offset, broker_time FROM event_messages
+), heads AS (
+    SELECT *, max(topic_offset) OVER (PARTITION BY topic_partition ORDER BY broker_time) + 1 AS head_offset
+    FROM places
+)
+SELECT commit_id, group_name, c.topic_partition, committed_at, head_offset, head_offset - next_offset AS offset_lag,
+       greatest((epoch_us(committed_at) - epoch_us(n.broker_time)) / 1e6, 0) AS wait_seconds
+FROM consumer_offsets c
+ASOF LEFT JOIN heads h ON h.topic_partition = c.topic_partition AND committed_at >= h.broker_time
+ASOF LEFT JOIN places n ON n.topic_partition = c.topic_partition AND next_offset <= n.topic_offset
+WHERE next_offset IS NOT NULL
+"""
+
+
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each topic partition lost or delivered more than once."""
     return feed_health.topic_offset_audit(Workspace(spark, data_dir).read(MESSAGES))

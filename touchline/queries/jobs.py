@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import filled
 from touchline.operators.form import form_text
-from touchline.operators.reports import competition_contents
+from touchline.operators.reports import competition_contents, lookup_contents
 from touchline.plans import refresh
 from touchline.plans.daily import run_daily
 from touchline.plans.load import LOADED_TABLES, load_responses, open_load
@@ -32,6 +32,7 @@ from touchline.schemas import (
     TEAMS,
     TableSpec,
 )
+from touchline.session import concurrently
 from touchline.sources.store import Store
 
 _SNAPSHOT_COLUMNS = ("competition_id", "team_id", "season_year", *STANDING_VALUES)
@@ -116,7 +117,7 @@ def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.new_store(TEAMS, MATCHES)
     with open_load(store, data.responses, data.tracked) as load:
         load.upsert_matches()
-        load.quarantine(load.matches)
+        load.quarantine("matches")
     return store.read(MATCHES)
 
 
@@ -131,7 +132,7 @@ def append_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.new_store(TEAMS, STANDINGS)
     with open_load(store, data.responses, data.tracked) as load:
         load.append_standings()
-        load.quarantine(load.standings)
+        load.quarantine("standings")
     stored_id = F.when(F.isnull("sync_id"), F.col("id")).alias("stored_id")
     return store.read(STANDINGS).select(stored_id, "sync_id", *_SNAPSHOT_COLUMNS, "updated_at")
 
@@ -230,6 +231,27 @@ FROM c
 """
 
 
+def indexed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store matches and standings for lookups by competition and date, and report what each lookup finds."""
+    store = Workspace(spark, data_dir).new_store(MATCHES, STANDINGS)
+    concurrently(spark, store.table(MATCHES).create, store.table(STANDINGS).create)
+    return lookup_contents(store.read(MATCHES), store.read(STANDINGS))
+
+
+INDEXED_STORE_SQL = """
+WITH sides AS (
+    SELECT *, unnest([home_team_id, away_team_id]) AS team_id FROM stored_matches
+), found AS (
+    SELECT 'matches_by_competition' AS lookup, competition_id, NULL::DATE AS match_day, id, team_id FROM sides
+    UNION ALL SELECT 'matches_by_date', NULL, match_date::DATE, id, team_id FROM sides
+    UNION ALL SELECT 'standings_by_competition', competition_id, NULL, id, team_id FROM standings
+)
+SELECT lookup, competition_id, match_day, count(DISTINCT id) AS num_rows, min(id) AS first_id, max(id) AS last_id,
+       count(DISTINCT team_id) AS num_teams
+FROM found GROUP BY ALL
+"""
+
+
 def refresh_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the team statistics and form tables, and return the two side by side."""
     store = Workspace(spark, data_dir).new_store(MATCHES)

@@ -1,8 +1,10 @@
 """The streaming jobs, each run until it has worked off an exported table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from touchline.operators.form import form_text
+from touchline.plans.live_page import read_live_page
 from touchline.queries.events import ACTING_SIDE, DECODED_MESSAGES
 from touchline.queries.payloads import MATCH_RECORDS
 from touchline.queries.reports import LATEST_EVENTS_SQL
@@ -17,6 +19,7 @@ from touchline.schemas import (
     MESSAGES,
     RESPONSES,
 )
+from touchline.sources.topics import ExportedTopic, start_offsets
 from touchline.streaming import alerts, consumer, live, results, sessions
 
 
@@ -31,12 +34,50 @@ def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INGEST_EVENTS_SQL = f"SELECT * EXCLUDE (reason) FROM ({DECODED_MESSAGES}) WHERE reason IS NULL"
 
 
+def stream_from_latest_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the topic as a new consumer group, and return the offset at which it starts in each partition."""
+    store, group = Workspace(spark, data_dir).new_store(), consumer.DEFAULT_GROUP
+    messages = ExportedTopic(data_dir).subscribe(store, group, from_latest=True)
+    consumer.start_event_consumer(messages, store, group=group).awaitTermination()
+    return start_offsets(store, group).read()
+
+
+STREAM_FROM_LATEST_OFFSET_SQL = """
+SELECT topic_partition, max(topic_offset) + 1 AS next_offset FROM event_messages GROUP BY topic_partition
+"""
+
+
+def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the event log from the topic, and return it with the lines of the live page as served."""
+    store = Workspace(spark, data_dir).new_store(LIVE_EVENTS)
+    consumer.start_live_run(ExportedTopic(data_dir), store).awaitTermination()
+    line = F.row_number().over(Window.orderBy(F.desc("id")))
+    page = read_live_page(store).select("id", line.alias("line"), "type_count")
+    return store.read(LIVE_EVENTS).select("id", *EVENT_VALUES).join(F.broadcast(page), "id", "left")
+
+
+LIVE_RUN_SQL = f"""
+WITH log AS (
+    SELECT id, {", ".join(EVENT_VALUES)} FROM live_events
+    UNION ALL
+    SELECT (SELECT coalesce(max(id), 0) FROM live_events)
+           + row_number() OVER (ORDER BY broker_time, topic_partition, topic_offset), {", ".join(EVENT_VALUES)}
+    FROM ({STREAM_INGEST_EVENTS_SQL})
+), page AS (
+    SELECT id, (row_number() OVER (ORDER BY id DESC))::INTEGER AS line,
+           count(*) OVER (PARTITION BY event_type) AS type_count
+    FROM (FROM log ORDER BY id DESC LIMIT 50)
+)
+FROM log LEFT JOIN page USING (id)
+"""
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic's messages, keeping each event once however often it was sent."""
     data = Workspace(spark, data_dir)
     store = data.new_store()
     consumer.start_unique_events(data.stream(MESSAGES), store).awaitTermination()
-    return store.read(consumer.UNIQUE_EVENTS).select(*EVENT_VALUES)
+    return store.read(consumer.UNIQUE_EVENTS)
 
 
 STREAM_DEDUP_EVENTS_SQL = f"SELECT DISTINCT {', '.join(EVENT_VALUES)} FROM ({STREAM_INGEST_EVENTS_SQL})"
@@ -47,7 +88,7 @@ def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     store = data.new_store()
     live.start_live_feed(data.stream(LIVE_EVENTS), store).awaitTermination()
-    return live.read_live_page(store)
+    return read_live_page(store)
 
 
 STREAM_LIVE_FEED_SQL = f"""
@@ -95,7 +136,7 @@ def stream_match_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     store = data.new_store()
     sessions.start_match_sessions(data.stream(LIVE_EVENTS), store).awaitTermination()
-    return store.read(sessions.MATCH_SESSIONS).select(*sessions.SESSION_COLUMNS)
+    return store.read(sessions.MATCH_SESSIONS)
 
 
 STREAM_MATCH_SESSIONS_SQL = """

@@ -6,6 +6,8 @@ All times are UTC without a zone (`timestamp_ntz`), so no result depends on the
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame, SparkSession
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -19,6 +21,8 @@ class TableSpec:
         max_lengths: The most code points that a text column may hold.
         references: The parent table whose `id` a column refers to.
         updatable: The columns that a load may change once a row exists.
+        partition_by: SQL for the number or date that names a row's folder in a store; see `bucket_of`.
+        sort_by: The columns by which a partition's rows are sorted and divided among its files.
     """
 
     name: str
@@ -28,6 +32,8 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     references: Mapping[str, str] = field(default_factory=dict)
     updatable: tuple[str, ...] = ()
+    partition_by: str = ""
+    sort_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -38,6 +44,18 @@ class TableSpec:
         """Return this table with more columns at its end."""
         return replace(self, columns={**self.columns, **columns})
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Return the table's columns of `rows`, with their declared types."""
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        return self.conformed(spark.range(1).limit(0).selectExpr(*(f"NULL AS `{name}`" for name in self.columns)))
+
+
+def bucket_of(column: str) -> str:
+    """A `partition_by` that hashes an id into as many buckets as the table's first write had shuffle partitions."""
+    return f"pmod(xxhash64(bigint({column})), {{buckets}})"
+
 
 TRACKED_COMPETITIONS = TableSpec(
     "tracked_competitions", {"code": "string", "name": "string"}, key=("code",)
@@ -46,6 +64,9 @@ TRACKED_COMPETITIONS = TableSpec(
 # What identifies a saved answer of the data provider.
 RESPONSE_KEY = {"response_id": "bigint", "sync_id": "bigint", "code": "string", "kind": "string"}
 
+# Where in the saved answers a record lies, in the order in which records take effect.
+RECORD_PLACE = {"sync_id": "bigint", "response_id": "bigint", "block_index": "int", "element_index": "int"}
+
 RESPONSES = TableSpec(
     "api_responses",
     {**RESPONSE_KEY, "fetched_at": "timestamp_ntz", "http_status": "int", "body": "string"},
@@ -60,6 +81,19 @@ MESSAGE_PLACE = {
 
 MESSAGES = TableSpec("event_messages", {**MESSAGE_PLACE, "payload": "binary"})
 
+# The positions that consumer groups saved. A null `next_offset` deletes the position.
+CONSUMER_OFFSETS = TableSpec(
+    "consumer_offsets",
+    {
+        "commit_id": "bigint",
+        "group_name": "string",
+        "topic_partition": "bigint",
+        "next_offset": "bigint",
+        "committed_at": "timestamp_ntz",
+    },
+    key=("commit_id",),
+)
+
 COMPETITIONS = TableSpec(
     "competitions",
     {
@@ -111,6 +145,14 @@ MATCHES = TableSpec(
     max_lengths={"status": 30, "winner": 30},
     references={"competition_id": "competitions", "home_team_id": "teams", "away_team_id": "teams"},
     updatable=("status", "home_goals", "away_goals", "winner"),
+    # A match keeps its first date, so it never changes its folder.
+    partition_by="trunc(date(match_date), 'month')",
+    sort_by=("competition_id", "id"),
+)
+
+# What each write of the match table changed: the rows that it withdrew with `sign` -1, and those it added with 1.
+MATCH_CHANGES = TableSpec(
+    "match_changes", {**MATCHES.columns, "sign": "int", "version": "bigint"}, partition_by="version", sort_by=("id",)
 )
 
 # A team's place in a league table and its eight counters.
@@ -135,12 +177,14 @@ STANDINGS = TableSpec(
         "season_year": "int",
         **dict.fromkeys(STANDING_VALUES, "int"),
         "updated_at": "timestamp_ntz",
-        "sync_id": "bigint",
-        "response_id": "bigint",
+        "code": "string",
+        **RECORD_PLACE,
     },
     key=("id",),
     required=("id",),
     references={"competition_id": "competitions", "team_id": "teams"},
+    partition_by=bucket_of("competition_id"),
+    sort_by=("competition_id", "id"),
 )
 
 # What a sender says about a match event.
@@ -175,6 +219,9 @@ TEAM_MEASURES = {
 
 TEAM_STATS = TableSpec("team_stats_agg", {"team_id": "bigint", **TEAM_MEASURES}, key=("team_id",))
 
+# The same table with what an update needs to tell a sum of 0 from an unknown one: the games behind each sum.
+TEAM_TALLIES = TEAM_STATS.extended(with_winner="bigint", with_scored="bigint", with_conceded="bigint")
+
 TEAM_FORM = TableSpec(
     "team_form", {"team_id": "bigint", "last_5_form": "array<string>"}, key=("team_id",)
 )
@@ -203,7 +250,9 @@ FEED_COVERAGE = TableSpec(
 )
 
 # The responses that the load has dealt with. `competition_id` is set for competition responses.
-LOADED_RESPONSES = TableSpec("loaded_responses", {**RESPONSE_KEY, "competition_id": "bigint"})
+LOADED_RESPONSES = TableSpec(
+    "loaded_responses", {**RESPONSE_KEY, "competition_id": "bigint"}, partition_by="sync_id", sort_by=("response_id",)
+)
 
 # Records that were turned away. The two indexes are null where a whole response was unusable.
 REJECTED_RECORDS = TableSpec(
@@ -215,6 +264,8 @@ REJECTED_RECORDS = TableSpec(
         "reason": "string",
         "json_text": "string",
     },
+    partition_by="sync_id",
+    sort_by=("response_id",),
 )
 
 REJECTED_MESSAGES = TableSpec("rejected_messages", {**MESSAGES.columns, "reason": "string"})
@@ -223,6 +274,7 @@ BASE_TABLES = (COMPETITIONS, TEAMS, MATCHES, STANDINGS, LIVE_EVENTS)
 
 STORE_TABLES = (
     *BASE_TABLES,
+    MATCH_CHANGES,
     TEAM_STATS,
     TEAM_FORM,
     STANDINGS_HISTORY,

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,7 +39,21 @@ class Folder:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def numbered(self) -> list[str]:
+        """Return the sorted names that are all digits."""
+        return [name for name in self.names() if name.isdigit()]
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self.child(name)._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file into the folder."""
+        with closing(self._files.create(self.child(name)._location, False)) as stream:
+            stream.write(text.encode())
+
     def rename(self, target: "Folder") -> None:
+        self._files.mkdirs(target._location.getParent())
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 

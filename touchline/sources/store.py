@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.schemas import BASE_TABLES, STORE_TABLES, TableSpec
 from touchline.sources.exports import is_exported, read_export
 from touchline.sources.folders import Folder
-from touchline.sources.tables import Table, superseded_parts
+from touchline.sources.tables import Table
 
 
 class Store:
@@ -45,10 +45,16 @@ class Store:
         """Return where a streaming job saves its position; it belongs with the job's tables."""
         return f"{self.root}/checkpoints/{job}"
 
-    def superseded(self) -> list[str]:
-        """Return the folders that new readers no longer need, for a retention policy to remove."""
-        root = Folder(self.spark, self.root)
-        return [path for name in root.names() for path in superseded_parts(root.child(name))]
+    def superseded(self, spec: TableSpec) -> list[str]:
+        """Return a table's folders that new readers no longer need, for a retention policy to remove."""
+        table, root = self.table(spec), Folder(self.spark, f"{self.root}/{spec.name}")
+        state = table.state()
+        needed, unneeded = set(table.paths(state)), []
+        for group in map(root.child, root.numbered()):
+            for part in (group.child(name) for name in group.numbered() if int(name) < state.version):
+                contents = {f"{part.path}/{name}" for name in part.names() if "=" in name} or {part.path}
+                unneeded += sorted(contents - needed) if contents & needed else [part.path]
+        return unneeded
 
     def sql(
         self,

@@ -1,194 +1,172 @@
 """Parquet tables that stay readable while a job writes to them, or fails to.
 
-Plain Parquet cannot be overwritten by a job that also reads it, and a repeated append adds its rows
-twice. So every write goes to a new numbered subfolder, a *part*, which is renamed into place once
-it is complete:
+Plain Parquet cannot be overwritten by a job that also reads it, and a repeated append adds its rows twice. So
+every write goes to a new numbered folder, a *part*, which is renamed into place once it is complete:
 
-    matches/00000001.full           all rows; earlier parts no longer count
-    matches/00000002.upsert         rows that take the place of those with the same key
-    live_events/00000002.append.b7  more rows, written under the label "b7"
+    matches/00000/00000007/part=2024-08-01/   the files of one partition, if the table has partitions
+    matches/00000/00000007/_state.json        which parts hold the table's rows from now on
 
-A table is either appended to or upserted, and has one writer at a time.
+Reading is a plain scan of those folders. Parts are grouped by the thousand, so that finding the newest never
+lists them all. A table has one writer at a time.
 """
 
-import re
+import json
 import uuid
-from typing import NamedTuple
+from collections import deque
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.merge import DELETED, apply_changes
+from touchline.operators.merge import apply_changes
 from touchline.schemas import TableSpec
-from touchline.session import file_stream
+from touchline.session import file_stream, shuffle_partitions
 from touchline.sources.folders import Folder
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+# A partition that has been appended to this often is written whole by its next append.
+MAX_PARTS = 64
 
-# Upserts that readers merge before the writer folds them into a new full part.
-MAX_UPSERTS = 20
-
-# Writes for which a superseded part is kept, so that readers who started on it can finish.
+# Writes for which a job keeps a folder that it has superseded, so that readers who started on it can finish.
 GRACE_WRITES = 200
 
-_PART_NAME = re.compile(rf"(\d+)\.({FULL}|{APPEND}|{UPSERT})\.?(.*)")
-_VERSION = "_version"
-
-
-class Part(NamedTuple):
-    version: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:08d}.{self.kind}.{self.label}".rstrip(".")
-
+_STATE, _PARTITION = "_state.json", "part"
 
-def _parts_in(folder: Folder) -> list[Part]:
-    found = filter(None, map(_PART_NAME.fullmatch, folder.names()))
-    return sorted(Part(int(name[1]), name[2], name[3]) for name in found)
 
+@dataclass(frozen=True)
+class State:
+    """A table after its write number `version`.
 
-def _current(parts: list[Part]) -> list[Part]:
-    start = max((part.version for part in parts if part.kind == FULL), default=0)
-    return [part for part in parts if part.version >= start]
+    Attributes:
+        since: The last write that did more than append. A table without partitions is the parts from it on.
+        partitions: The parts that hold each partition.
+        buckets: What `{buckets}` means in the table's `partition_by`; the first write's parallelism.
+        labels: The last label of each writer.
+        notes: Whatever the last write said about the table, such as its greatest id.
+    """
 
-
-def superseded_parts(table: Folder) -> list[str]:
-    """Return the paths of a table's parts that new readers no longer need."""
-    parts = _parts_in(table)
-    return [f"{table.path}/{part.name}" for part in parts[: len(parts) - len(_current(parts))]]
+    version: int = 0
+    since: int = 1
+    partitions: dict[str, list[int]] = field(default_factory=dict)
+    buckets: int = 0
+    labels: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 class Table:
-    """A table in the folder `path`. Until its first write it holds `initial`, or no rows."""
+    """A table in the folder `path`. Until its first write it holds `initial`, or no rows.
+
+    A write may have a `label` of the form `<writer>-<batch>`, and has no effect if that is the writer's last.
+    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None):
         self.spec = spec
         self._spark = spark
         self._folder = Folder(spark, path)
         self._initial = initial
-        self._own_parts: set[Part] = set()
+        self._own: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
 
-    def parts(self) -> list[Part]:
-        """Return the completed writes, oldest first."""
-        return _parts_in(self._folder)
+    def state(self) -> State:
+        for group in reversed(self._folder.numbered()):
+            for name in self._folder.child(group).numbered()[-1:]:
+                return State(**json.loads(self._folder.read_text(f"{group}/{name}/{_STATE}")))
+        return State(buckets=shuffle_partitions(self._spark))
 
     def exists(self) -> bool:
-        return bool(self.parts())
-
-    def version(self) -> int:
-        """Return the number of the latest write, 0 before the first."""
-        return max((part.version for part in self.parts()), default=0)
-
-    def last_label(self) -> str:
-        return next((part.label for part in reversed(self.parts())), "")
-
-    def has(self, label: str) -> bool:
-        """Tell whether a write with this label has been completed."""
-        return bool(label) and any(part.label == label for part in self.parts())
-
-    def read(self) -> DataFrame:
-        """Return the rows as they are now; later writes do not change the result."""
-        parts = _current(self.parts())
-        if not parts:
-            return self._initial_rows()
-        rows = self._scan([part for part in parts if part.kind != UPSERT], self.spec)
-        upserts = [part for part in parts if part.kind == UPSERT]
-        return apply_changes(rows, self._changes(upserts), self.spec.key) if upserts else rows
+        return self.state().version > 0
+
+    def paths(self, state: State, partitions: Iterable[str] | None = None) -> list[str]:
+        """Return the folders that hold the rows of some or all partitions."""
+        if not self.spec.partition_by:
+            return [self._path(version) for version in range(state.since, state.version + 1)]
+        names = state.partitions if partitions is None else partitions
+        return [f"{self._path(part)}/{_PARTITION}={name}" for name in names for part in state.partitions.get(name, ())]
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Return the partitions in which `rows` belong. They need only the columns that decide that."""
+        return {name for (name,) in rows.select(self._partition(self.state())).distinct().collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the rows of some or all partitions as they are now; later writes do not change the result."""
+        state = self.state()
+        if state.version or self._initial is None:
+            return self._scan(self.paths(state, partitions))
+        rows = self.spec.conformed(self._initial)
+        return rows if partitions is None else rows.where(self._partition(state).isin(list(partitions)))
+
+    def read_appended(self, after: int) -> DataFrame:
+        """Return the rows that a table without partitions has gained since its write number `after`."""
+        state = self.state()
+        return self._scan([self._path(part) for part in range(max(after + 1, state.since), state.version + 1)])
 
     def read_stream(self) -> DataFrame:
-        """Follow a table that is only appended to."""
-        if any(part.kind != APPEND for part in self.parts()[1:]):
+        """Follow a table that is only appended to, from its first row on."""
+        self.create()
+        if self.state().since > 1:
             raise ValueError(f"{self.spec.name} has been changed in place and cannot be followed")
-        return file_stream(self._spark).schema(self.spec.ddl).parquet(f"{self._folder.path}/[0-9]*")
-
-    def read_last_write(self) -> DataFrame:
-        """Return the rows that the latest write stored."""
-        parts = self.parts()
-        return self._scan(parts[-1:], self.spec) if parts else self._initial_rows()
-
-    def read_changes(self, since: int) -> DataFrame | None:
-        """Return the rows upserted after a version, or None if the table was rewritten since."""
-        later = [part for part in self.parts() if part.version > since]
-        if any(part.kind != UPSERT for part in later):
-            return None
-        return self._changes(later)
+        reader = file_stream(self._spark).schema(self.spec.ddl)
+        return reader.parquet(f"{self._folder.path}/[0-9]*", recursiveFileLookup=True)
 
     def create(self) -> None:
         """Write the table if it is absent."""
         if not self.exists():
-            self.replace(self._initial_rows())
+            self.replace(self.read())
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make `rows` the table's whole content."""
-        self._write(self._conformed(rows), FULL, label)
+    def replace(self, rows: DataFrame, label: str = "", only: Collection[str] | None = None, **notes) -> None:
+        """Put `rows` in the place of the whole table, or `only` of some partitions."""
+        state, writer = self.state(), label.rpartition("-")[0]
+        if label and state.labels.get(writer) == label:
+            return
+        rows, version = self.spec.conformed(rows), state.version + 1
+        if only is not None and version == 1:
+            rows = rows.union(self.read().where(~self._partition(state).isin(list(only))))
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add `rows`, unless a write with the same label has been completed."""
-        if not self.exists():
-            self.replace(self._initial_rows().unionByName(self._conformed(rows)), label)
-        elif not self.has(label):
-            self._write(self._conformed(rows), APPEND, label)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace one row per key, unless a write with the same label has been completed.
-
-        A row whose optional `DELETED` column is true removes its key from the table.
-        """
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        changes = self._conformed(rows, deleted.alias(DELETED))
-        if not self.exists():
-            self.replace(apply_changes(self._initial_rows(), changes, self.spec.key), label)
-        elif not self.has(label):
-            self._write(changes, UPSERT, label)
-            if len(_current(self.parts())) > MAX_UPSERTS:
-                self.replace(self.read(), label)
-
-    def _path(self, part: Part) -> str:
-        return f"{self._folder.path}/{part.name}"
-
-    def _scan(self, parts: list[Part], spec: TableSpec) -> DataFrame:
-        if not parts:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
-            return self._spark.range(1).limit(0).selectExpr(*nulls)
-        return self._spark.read.schema(spec.ddl).parquet(*map(self._path, parts))
-
-    def _initial_rows(self) -> DataFrame:
-        if self._initial is None:
-            return self._scan([], self.spec)
-        return self._conformed(self._initial)
-
-    def _conformed(self, rows: DataFrame, *extra) -> DataFrame:
-        columns = self.spec.columns.items()
-        casts = [F.expr(f"CAST(`{name}` AS {kind}) AS `{name}`") for name, kind in columns]
-        return rows.select(*casts, *extra)
-
-    def _changes(self, upserts: list[Part]) -> DataFrame:
-        rows = self._scan(upserts, self.spec.extended(**{DELETED: "boolean", _VERSION: "int"}))
-        if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self.spec.columns, DELETED)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        part = Part(self.version() + 1, kind, label)
-        if kind == UPSERT:
-            rows = rows.withColumn(_VERSION, F.lit(part.version))
         unfinished = self._folder.child(f"_writing-{uuid.uuid4().hex}")
-        rows.write.parquet(unfinished.path)
-        unfinished.rename(self._folder.child(part.name))
-        self._own_parts.add(part)
-        if kind == FULL:
-            self._remove_own_parts(superseded_by=part.version - GRACE_WRITES)
-
-    def _remove_own_parts(self, superseded_by: int) -> None:
-        """Keep a long-running stream from piling up parts. Those of other runs are left alone."""
-        own = self._own_parts
-        rewrites = [p.version for p in own if p.kind == FULL and p.version <= superseded_by]
-        for part in [p for p in own if p.version < max(rewrites, default=0)]:
-            self._folder.child(part.name).remove()
-            own.remove(part)
+        partitions = {name: parts for name, parts in state.partitions.items() if only is not None and name not in only}
+        for name in self._write(rows, state, unfinished):
+            partitions[name] = [*partitions.get(name, ()), version]
+        since = version if only is None or only else state.since
+        new = State(version, since, partitions, state.buckets, {**state.labels, writer: label}, notes)
+        unfinished.write_text(_STATE, json.dumps(vars(new)))
+        unfinished.rename(Folder(self._spark, self._path(version)))
+        if since == version or partitions:
+            self._retire(set(self.paths(state)), set(self.paths(new)))
+
+    def append(self, rows: DataFrame, label: str = "", **notes) -> None:
+        crowded = [name for name, parts in self.state().partitions.items() if len(parts) >= MAX_PARTS]
+        self.replace(self.spec.conformed(rows).union(self.read(crowded)) if crowded else rows, label, crowded, **notes)
+
+    def upsert(self, changes: DataFrame, label: str = "", **notes) -> None:
+        """Apply `changes` as `apply_changes` does, by writing the partitions that they fall in anew."""
+        touched = self.partitions_of(changes) if self.spec.partition_by and self.exists() else None
+        self.replace(apply_changes(self.read(touched), changes, self.spec.key), label, touched, **notes)
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder.path}/{version // 1000:05d}/{version:08d}"
+
+    def _partition(self, state: State) -> Column:
+        value = self.spec.partition_by.format(buckets=state.buckets) or "NULL"
+        return F.expr(f"coalesce(string({value}), 'none') AS {_PARTITION}")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spec.no_rows(self._spark)
+        return self._spark.read.schema(self.spec.ddl).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, state: State, folder: Folder) -> list[str]:
+        """Write the files, and return their partitions. Ranges cluster the rows and split a large partition."""
+        if not self.spec.partition_by:
+            rows.write.parquet(folder.path)
+            return []
+        order = [_PARTITION, *self.spec.sort_by]
+        clustered = rows.select("*", self._partition(state)).repartitionByRange(*order).sortWithinPartitions(*order)
+        clustered.write.partitionBy(_PARTITION).parquet(folder.path)
+        return [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_PARTITION}=")]
+
+    def _retire(self, before: set[str], after: set[str]) -> None:
+        """Keep a long-running job from piling up its own old folders. Those of other runs are left alone."""
+        self._superseded.append(self._own - after)
+        self._own = (self._own & after) | (after - before)
+        for path in self._superseded.popleft() if len(self._superseded) > GRACE_WRITES else ():
+            Folder(self._spark, path).remove()

@@ -1,7 +1,7 @@
-"""The event topic: on Kafka, or in a folder that stands in for it. Both yield the same columns."""
+"""The event topic: on Kafka, in a folder that stands in for it, or in an export. All yield the same columns."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.times import utc_time
 from touchline.schemas import MESSAGES, TableSpec
 from touchline.session import shuffle_partitions
+from touchline.sources.exports import read_export, stream_export
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
 
@@ -20,6 +21,8 @@ _MESSAGES_PER_TASK = 500_000
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
+_OFFSETS = TableSpec("offsets", {"topic_partition": "bigint", "next_offset": "bigint"})
+
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the columns of the message table."""
@@ -80,35 +83,43 @@ class FolderTopic:
         return Table(spark, self.path, MESSAGES)
 
     def subscribe(self, store: Store, group: str, from_latest: bool = True) -> DataFrame:
-        """Stream the messages. With `from_latest`, a new group skips those that are already there.
-
-        The group's starting offsets are saved in the store, so a restart skips nothing more.
-        """
+        """Stream the messages. With `from_latest`, a new group skips those that are already there."""
         messages = self.table(store.spark)
-        start = store.table(
-            TableSpec(f"{group}_start", {"topic_partition": "bigint", "next_offset": "bigint"})
-        )
-        if from_latest and not start.exists():
-            start.replace(_next_offsets(messages.read()))
-        start.create()
-        # There is one starting offset per topic partition.
-        return (
-            messages.read_stream()
-            .join(F.broadcast(start.read()), "topic_partition", "left")
-            .where("next_offset IS NULL OR topic_offset >= next_offset")
-            .select(*MESSAGES.columns)
-        )
+        return _from_start(messages.read_stream(), messages.read(), start_offsets(store, group), from_latest)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append each `payload`, all or none. Every task continues the topic partition of its number."""
-        table = self.table(messages.sparkSession)
+        """Append each `payload`, all or none. Every task continues the topic partition of its number.
+
+        A write notes the offsets that it starts from, so the next one has to read only that write.
+        """
+        spark, table = messages.sparkSession, self.table(messages.sparkSession)
+        state = table.state()
+        unnoted = table.read_appended(state.version - 1 if state.notes else 0)
+        starts = list(dict([*state.notes.get("starts", ()), *_next_offsets(unnoted).collect()]).items())
+        offsets = spark.createDataFrame(starts, _OFFSETS.ddl) if starts else _OFFSETS.no_rows(spark)
         row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-        table.append(
+        placed = (
             messages.select("payload", F.spark_partition_id().alias("topic_partition"), row.alias("row"))
-            .join(F.broadcast(_next_offsets(table.read())), "topic_partition", "left")
+            .join(F.broadcast(offsets), "topic_partition", "left")
             .withColumn("topic_offset", F.coalesce("next_offset", F.lit(0)) + F.col("row"))
             .withColumn("broker_time", utc_time(F.current_timestamp()))
         )
+        table.append(placed, starts=starts)
+
+
+@dataclass(frozen=True)
+class ExportedTopic:
+    """The table `event_messages` of the export in `folder`, to which another program may add files."""
+
+    folder: str
+
+    def subscribe(self, store: Store, group: str, from_latest: bool = True) -> DataFrame:
+        """Stream the messages. With `from_latest`, a new group skips those that are already there."""
+        stream, present = (read(store.spark, self.folder, MESSAGES) for read in (stream_export, read_export))
+        return _from_start(stream, present, start_offsets(store, group), from_latest)
+
+
+Topic = KafkaTopic | FolderTopic | ExportedTopic
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:
@@ -119,5 +130,19 @@ def open_topic(address: str) -> KafkaTopic | FolderTopic:
     return KafkaTopic(servers, name or DEFAULT_TOPIC)
 
 
+def start_offsets(store: Store, group: str) -> Table:
+    """Where a group began in each partition of a topic in files. In any other it begins at the first message."""
+    return store.table(replace(_OFFSETS, name=f"{group}_start"))
+
+
+def _from_start(stream: DataFrame, present: DataFrame, start: Table, from_latest: bool) -> DataFrame:
+    """Skip what came before the group's start, which is saved the first time so that a restart skips no more."""
+    if not start.exists():
+        start.replace(_next_offsets(present) if from_latest else start.read())
+    # There is one starting offset per topic partition.
+    started = stream.join(F.broadcast(start.read()), "topic_partition", "left")
+    return started.where("next_offset IS NULL OR topic_offset >= next_offset").select(*MESSAGES.columns)
+
+
 def _next_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))

@@ -15,7 +15,7 @@ from touchline.functions.events import GOAL, VAR_REVIEW, is_type
 from touchline.functions.times import interval, slot_start
 from touchline.schemas import LIVE_EVENTS, TableSpec
 from touchline.sources.store import Store
-from touchline.streaming.runner import cached, is_day_of, start_job
+from touchline.streaming.runner import cached, start_job
 
 REVIEW_REACH = timedelta(minutes=3)
 
@@ -34,7 +34,10 @@ GOAL_REVIEWS = TableSpec(
 _KEPT = ("id", "match_id", "team", "event_type", "event_time")
 
 GOALS_AND_REVIEWS = TableSpec(
-    "goals_and_reviews", {**{name: LIVE_EVENTS.columns[name] for name in _KEPT}, "event_day": "date"}
+    "goals_and_reviews",
+    {name: LIVE_EVENTS.columns[name] for name in _KEPT},
+    partition_by="date(event_time)",
+    sort_by=("match_id", "id"),
 )
 
 
@@ -74,10 +77,10 @@ def start_goal_reviews(
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            nearby = is_day_of(batch.select(F.explode(days_in_reach).alias("event_day")), "event_day")
+            nearby = seen.partitions_of(batch.select(F.explode(days_in_reach).alias("event_time")))
             # In this order, a replayed batch never finds itself among the earlier events.
-            alerts.append(new_goal_reviews(seen.read().where(nearby), batch, reach), label)
-            seen.append(batch.withColumn("event_day", F.to_date(time)), label)
+            alerts.append(new_goal_reviews(seen.read(nearby), batch, reach), label)
+            seen.append(batch, label)
 
     relevant = events.where(is_type(GOAL, VAR_REVIEW) & filled("match_id", "team", "event_time"))
     return start_job(relevant.select(*_KEPT), store, GOAL_REVIEWS.name, write, every)

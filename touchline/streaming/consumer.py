@@ -1,60 +1,82 @@
 """Consumers of the event topic. A bad message is quarantined and never stops the stream."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.columns import filled
 from touchline.operators.joins import with_keys_of, without_keys_of
 from touchline.operators.messages import decode_messages
-from touchline.operators.ordered import with_serial_ids
 from touchline.operators.payloads import sound
+from touchline.plans.live_page import LiveFeed
 from touchline.schemas import EVENT_VALUES, LIVE_EVENTS, REJECTED_MESSAGES, TableSpec
 from touchline.session import spread, staging
+from touchline.sources.serial import append_numbered
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
-from touchline.streaming.runner import cached, is_day_of, start_job
+from touchline.sources.topics import Topic
+from touchline.streaming.runner import start_job
 
 DEFAULT_GROUP = "touchline"
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "topic_offset")
 
-UNIQUE_EVENTS = TableSpec("unique_events", {**EVENT_VALUES, "event_day": "date"})
+UNIQUE_EVENTS = TableSpec(
+    "unique_events", EVENT_VALUES, partition_by="date(event_time)", sort_by=("event_time", "match_id", "team")
+)
 UNIQUE_EVENT_REJECTS = replace(REJECTED_MESSAGES, name="unique_event_rejects")
 
 
-def _quarantine(decoded: DataFrame, rejects: Table, label: str) -> int:
-    """Append the bad messages, if any, to `rejects`, and return the number of sound ones."""
-    received, bad = decoded.agg(F.count("*"), F.count("reason")).first()
-    if bad:
-        rejects.append(decoded.where(filled("reason")), label)
-    return received - bad
+@contextmanager
+def _sound_events(batch: DataFrame, rejects: Table, label: str) -> Iterator[tuple[DataFrame, int]]:
+    """Decode a batch once, append its bad messages to `rejects`, and yield the others with their number."""
+    # `delivery` tells copies of a message apart, so that even a flood of them is numbered in parallel.
+    # Staging fixes its values, which a recomputation would not.
+    kept = {"delivery": F.monotonically_increasing_id(), "payload": F.when(filled("reason"), F.col("payload"))}
+    tally, counts = Observation(), [F.count("*").alias("received"), F.count("reason").alias("bad")]
+    with staging(batch.sparkSession) as stage:
+        decoded = stage(decode_messages(spread(batch)).withColumns(kept).observe(tally, *counts))
+        if tally.get["bad"]:
+            rejects.append(decoded.where(filled("reason")), label)
+        yield sound(decoded), tally.get["received"] - tally.get["bad"]
 
 
 def start_event_consumer(
-    messages: DataFrame, store: Store, every: str | None = None, group: str = DEFAULT_GROUP
+    messages: DataFrame,
+    store: Store,
+    every: str | None = None,
+    group: str = DEFAULT_GROUP,
+    after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Append every sound message to `live_events`, repeats and late ones included.
 
     The events get serial ids in their order of arrival, which is what "latest" means to the reports.
     """
-    events, rejects = store.table(LIVE_EVENTS), store.table(REJECTED_MESSAGES)
-    events.create()
+    log, rejects = store.table(LIVE_EVENTS), store.table(REJECTED_MESSAGES)
+    log.create()
 
     def write(batch: DataFrame, label: str) -> None:
-        # `delivery` tells copies of a message apart, so that even a flood of them is numbered in parallel.
-        # Staging fixes its values, which a recomputation would not.
-        deliveries = decode_messages(spread(batch)).withColumn("delivery", F.monotonically_increasing_id())
-        with staging(store.spark) as stage:
-            decoded = stage(deliveries.withColumn("payload", F.when(filled("reason"), F.col("payload"))))
-            if _quarantine(decoded, rejects, label):
-                order = (*ARRIVAL_ORDER, "delivery")
-                events.append(with_serial_ids(sound(decoded), order, events.read_last_write()), label)
+        with _sound_events(batch, rejects, label) as (events, count):
+            if count:
+                append_numbered(log, events, count, (*ARRIVAL_ORDER, "delivery"), label)
+                after_batch()
 
     return start_job(messages, store, f"{LIVE_EVENTS.name}-{group}", write, every)
 
 
+def start_live_run(
+    topic: Topic, store: Store, every: str | None = None, group: str = DEFAULT_GROUP, from_latest: bool = False
+) -> StreamingQuery:
+    """Continue the event log from a topic, with the live page current from the start and after every batch."""
+    store.table(LIVE_EVENTS).create()
+    feed = LiveFeed(store)
+    feed.refresh()
+    return start_event_consumer(topic.subscribe(store, group, from_latest), store, every, group, feed.refresh)
+
+
 def start_unique_events(
     messages: DataFrame, store: Store, every: str | None = None, group: str = DEFAULT_GROUP
 ) -> StreamingQuery:
@@ -63,15 +85,13 @@ def start_unique_events(
     The table itself is the memory of what has been seen, rather than a second copy of every event in
     Spark's state. A batch is compared only with the stored events of the days that it touches.
     """
-    events, rejects = store.table(UNIQUE_EVENTS), store.table(UNIQUE_EVENT_REJECTS)
+    table, rejects = store.table(UNIQUE_EVENTS), store.table(UNIQUE_EVENT_REJECTS)
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(decode_messages(spread(batch))) as decoded:
-            if _quarantine(decoded, rejects, label):
-                arrived = sound(decoded).select(*EVENT_VALUES, F.to_date("event_time").alias("event_day"))
-                same_days = events.read().where(is_day_of(arrived, "event_day"))
-                seen = with_keys_of(same_days, arrived, arrived.columns)
-                unseen = without_keys_of(arrived.distinct(), seen, arrived.columns)
-                events.append(unseen.sortWithinPartitions("event_day"), label)
+        with _sound_events(batch, rejects, label) as (events, count):
+            if count:
+                arrived = events.select(*EVENT_VALUES)
+                seen = with_keys_of(table.read(table.partitions_of(arrived)), arrived, arrived.columns)
+                table.append(without_keys_of(arrived.distinct(), seen, arrived.columns), label)
 
     return start_job(messages, store, f"{UNIQUE_EVENTS.name}-{group}", write, every)

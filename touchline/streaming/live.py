@@ -11,24 +11,15 @@ from touchline.functions.events import GOAL, RED_CARD, YELLOW_CARD, acting_side,
 from touchline.functions.matches import AWAY, HOME
 from touchline.functions.times import slot_start
 from touchline.operators.events import enrich_events
-from touchline.operators.reports import (
-    LIVE_PAGE_COLUMNS,
-    LIVE_PAGE_SIZE,
-    event_type_distribution,
-    last_arrivals,
-)
-from touchline.schemas import COMPETITIONS, EVENT_VALUES, MATCHES, TableSpec
+from touchline.operators.reports import LIVE_PAGE_SIZE
+from touchline.plans.live_page import LIVE_FEED, LiveFeed
+from touchline.schemas import COMPETITIONS, MATCHES, TableSpec, bucket_of
+from touchline.session import staging
 from touchline.sources.store import Store
-from touchline.streaming.runner import start_job
+from touchline.streaming.runner import may_be_among, start_job
 
 RATE_WINDOW = timedelta(minutes=5)
 
-LIVE_FEED = TableSpec(
-    "live_feed", {"id": "bigint", **{name: EVENT_VALUES[name] for name in LIVE_PAGE_COLUMNS}}
-)
-LIVE_FEED_TYPES = TableSpec(
-    "live_feed_types", {"event_type": "string", "events": "bigint", "share": "double"}
-)
 SCOREBOARD = TableSpec(
     "scoreboard",
     {
@@ -42,11 +33,15 @@ SCOREBOARD = TableSpec(
         "last_event_type": "string",
     },
     key=("match_id",),
+    partition_by=bucket_of("match_id"),
+    sort_by=("match_id",),
 )
 EVENT_RATES = TableSpec(
     "event_rates",
     {"window_start": "timestamp_ntz", "event_type": "string", "events": "bigint"},
     key=("window_start", "event_type"),
+    partition_by="trunc(date(window_start), 'month')",
+    sort_by=("window_start",),
 )
 ENRICHED_EVENTS = TableSpec(
     "enriched_events",
@@ -67,21 +62,8 @@ def start_live_feed(
     events: DataFrame, store: Store, every: str | None = None, count: int = LIVE_PAGE_SIZE
 ) -> StreamingQuery:
     """Keep the `count` events that arrived last in `live_feed`, and their mix in `live_feed_types`."""
-    feed, types = store.table(LIVE_FEED), store.table(LIVE_FEED_TYPES)
-
-    def write(batch: DataFrame, label: str) -> None:
-        candidates = feed.read().unionByName(last_arrivals(batch, count)).distinct()
-        feed.replace(last_arrivals(candidates, count), label)
-        types.replace(event_type_distribution(feed.read(), count), label)
-
-    return start_job(events.select(*LIVE_FEED.columns), store, LIVE_FEED.name, write, every)
-
-
-def read_live_page(store: Store) -> DataFrame:
-    """The events of the live feed, each with the count and share of its type."""
-    types = store.read(LIVE_FEED_TYPES).toDF("counted_type", "type_count", "type_share")
-    same_type = F.col("event_type").eqNullSafe(F.col("counted_type"))
-    return store.read(LIVE_FEED).join(types, same_type, "left").drop("counted_type")
+    feed = LiveFeed(store, count)
+    return start_job(events.select(*LIVE_FEED.columns), store, LIVE_FEED.name, lambda batch, _: feed.add(batch), every)
 
 
 def _keep_current(totals: DataFrame, store: Store, spec: TableSpec, every: str | None) -> StreamingQuery:
@@ -89,7 +71,8 @@ def _keep_current(totals: DataFrame, store: Store, spec: TableSpec, every: str |
     table = store.table(spec)
 
     def write(changed: DataFrame, _: str) -> None:
-        table.upsert(changed)
+        with staging(store.spark) as stage:
+            table.upsert(stage(changed))
 
     return start_job(totals, store, spec.name, write, every, output_mode="update")
 
@@ -128,8 +111,8 @@ def start_event_enrichment(events: DataFrame, store: Store, every: str | None =
     """Append each event to `enriched_events`, with what the store knows of its match at the time."""
 
     def write(batch: DataFrame, label: str) -> None:
-        enriched = enrich_events(batch, store.read(MATCHES), store.read(COMPETITIONS))
-        store.table(ENRICHED_EVENTS).append(enriched, label)
+        matches = store.read(MATCHES).where(may_be_among(batch.select("match_id"), "id"))
+        store.table(ENRICHED_EVENTS).append(enrich_events(batch, matches, store.read(COMPETITIONS)), label)
 
     needed = events.select("id", "match_id", "event_type", "team", "home_team", "away_team")
     return start_job(needed, store, ENRICHED_EVENTS.name, write, every)

@@ -10,7 +10,7 @@ from touchline.operators import payloads
 from touchline.operators.form import FORM_LENGTH, check_form_length, latest_results
 from touchline.operators.games import team_results
 from touchline.operators.joins import with_keys_of
-from touchline.schemas import MATCHES, REJECTED_RECORDS, TableSpec
+from touchline.schemas import MATCHES, REJECTED_RECORDS, TableSpec, bucket_of
 from touchline.session import spread
 from touchline.sources.store import Store
 from touchline.streaming.runner import cached, start_job
@@ -22,6 +22,8 @@ MATCH_RESULTS = TableSpec(
     "match_results",
     {"id": "bigint", **{name: MATCHES.columns[name] for name in MATCHES.updatable}, **_SOURCE},
     key=("id",),
+    partition_by=bucket_of("id"),
+    sort_by=("id",),
 )
 MATCH_RESULT_REJECTS = replace(REJECTED_RECORDS, name="match_result_rejects")
 
@@ -35,6 +37,8 @@ LIVE_TEAM_FORM = TableSpec(
         "games": "array<struct<match_date:timestamp_ntz,match_id:bigint,side:string,result:string>>",
     },
     key=("team_id",),
+    partition_by=bucket_of("team_id"),
+    sort_by=("team_id",),
 )
 
 
@@ -64,7 +68,8 @@ def start_match_results(
     def write(batch: DataFrame, label: str) -> None:
         with cached(payloads.with_json_text(payloads.match_records(spread(batch), tracked))) as records:
             store.table(MATCH_RESULT_REJECTS).append(payloads.rejected(records), label)
-            with cached(newer_results(results.read(), payloads.sound(records))) as changes:
+            arrived = payloads.sound(records)
+            with cached(newer_results(results.read(results.partitions_of(arrived)), arrived)) as changes:
                 results.upsert(changes, label)
 
     matches = responses.where(F.col("kind") == "matches")
@@ -95,6 +100,7 @@ def start_team_form(
     form = store.table(LIVE_TEAM_FORM)
 
     def write(batch: DataFrame, label: str) -> None:
-        form.upsert(form_changes(form.read(), batch, length), label)
+        with cached(form_changes(form.read(form.partitions_of(batch)), batch, length)) as changes:
+            form.upsert(changes, label)
 
     return start_job(team_results(matches), store, LIVE_TEAM_FORM.name, write, every)

@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LISTED_KEYS = 2000
+
 
 def start_job(
     stream: DataFrame,
@@ -59,11 +61,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def is_day_of(rows: DataFrame, column: str) -> Column:
-    """True where the date `column` is null or holds one of the days that it holds in `rows`.
+def may_be_among(keys: DataFrame, column: str) -> Column:
+    """A condition of constants that holds at least where `column` is one of the `keys`, for a scan to skip by.
 
-    The condition lists constants, at most one per calendar day, so a scan can skip the other days' files.
+    A few keys are listed, and more are covered by their range.
     """
-    days = rows.agg(F.collect_set(F.unix_date(column))).first()[0]
-    listed = ", ".join(f"date_from_unix_date({day})" for day in days) or "NULL"
-    return F.expr(f"{column} IN ({listed}) OR {column} IS NULL")
+    keys = keys.toDF("key").where(F.isnotnull("key")).distinct()
+    listed = [key for (key,) in keys.limit(_LISTED_KEYS + 1).collect()]
+    if len(listed) <= _LISTED_KEYS:
+        return F.expr(f"{column} IN ({', '.join(f'{key}L' for key in listed) or 'NULL'})")
+    return F.col(column).between(*keys.agg(F.min("key"), F.max("key")).first())

@@ -29,9 +29,12 @@ SESSION_COLUMNS = {
     "goals": "bigint",
 }
 
-# `last_day` is the date of `session_end`; it lets a batch skip the files of older sessions.
 MATCH_SESSIONS = TableSpec(
-    "match_sessions", {**SESSION_COLUMNS, "last_day": "date"}, key=("match_id", "session_start")
+    "match_sessions",
+    SESSION_COLUMNS,
+    key=("match_id", "session_start"),
+    partition_by="date(session_end)",
+    sort_by=("match_id",),
 )
 
 
@@ -51,7 +54,7 @@ def activity_spans(events: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def session_changes(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Return the sessions that new `spans` create or extend, and as `DELETED` those absorbed."""
+    """Return the sessions that new `spans` create or extend, and as `DELETED` their earlier forms."""
     in_order = Window.partitionBy("match_id").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("session_start")
@@ -61,18 +64,13 @@ def session_changes(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> Da
         .unionByName(spans.withColumn("is_new", F.lit(True)))
         .withColumn("reached", reached)
         .withColumn("merged_start", F.max(F.when(continues, None).otherwise(start)).over(in_order))
+        .withColumn("has_grown", F.bool_or("is_new").over(Window.partitionBy("match_id", "merged_start")))
+        .where("has_grown")
     )
-    merged = (
-        pieces.groupBy("match_id", F.col("merged_start").alias("session_start"))
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("events").alias("events"),
-            F.sum("goals").alias("goals"),
-            F.bool_or("is_new").alias("is_new"),
-        )
-        .where("is_new")
+    merged = pieces.groupBy("match_id", F.col("merged_start").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events"), F.sum("goals").alias("goals")
     )
-    absorbed = pieces.where(~F.col("is_new") & (start != F.col("merged_start")))
+    absorbed = pieces.where(~F.col("is_new"))
     return merged.select(*SESSION_COLUMNS, F.lit(False).alias(DELETED)).unionByName(
         absorbed.select(*SESSION_COLUMNS, F.lit(True).alias(DELETED))
     )
@@ -86,17 +84,18 @@ def start_match_sessions(
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(activity_spans(batch, gap)) as spans:
-            earliest = F.to_date(F.min("session_start") - interval(gap))
-            first_day = spans.agg(F.unix_date(earliest)).first()[0]
-            if first_day is None:
-                return
-            nearby = (
-                table.read()
-                .where(F.col("last_day") >= F.date_from_unix_date(F.lit(first_day)))
-                .join(spans, "match_id", "left_semi")
+            # A session that a span touches ends at most its own length after the span's reach.
+            longest = table.state().notes.get("longest_days", 0)
+            reaches = spans.select(
+                F.to_date(F.col("session_start") - interval(gap)).alias("first"),
+                F.date_add(F.to_date(F.col("session_end") + interval(gap)), longest).alias("last"),
             )
-            changes = session_changes(nearby, spans, gap)
-            table.upsert(changes.withColumn("last_day", F.to_date("session_end")), label)
+            days = reaches.distinct().selectExpr("explode(sequence(first, last)) AS session_end")
+            nearby = table.read(table.partitions_of(days))
+            with cached(session_changes(nearby.join(spans, "match_id", "left_semi"), spans, gap)) as changes:
+                length = changes.agg(F.max(F.date_diff("session_end", "session_start"))).first()[0]
+                if length is not None:
+                    table.upsert(changes, label, longest_days=max(longest, length))
 
     needed = events.select("match_id", "event_type", "event_time")
     return start_job(needed, store, MATCH_SESSIONS.name, write, every)
