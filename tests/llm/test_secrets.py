@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, sample_rows
 from tests.support import bag, physical_plan
 from touchline.llm import queries
-from touchline.llm.secrets import PATTERN_KINDS, find_secrets, redact_secrets, secret_spans
+from touchline.llm.credentials import PATTERN_KINDS, find_secrets, redact_secrets, secret_spans
 
 noise = random.Random(1).randbytes
 

@@ -9,7 +9,7 @@ _DER_LETTERS = {0x02: "I", 0x04: "S", 0x06: "O"}
 _DER_SEQUENCE, _DER_CONSTRUCTED = 0x30, 0x20
 
 # Outlines of the key encodings of RFC 8017, OpenSSL's DSA, RFC 5915, RFC 5958 (two) and RFC 7292.
-# Round brackets are sequences, square ones tagged fields. Public keys and certificates match none.
+# Parentheses are sequences and brackets tagged fields. Public keys and certificates match none.
 _DER_KEYS = {
     "rsa_private_key": re.compile(r"\(I{9}(\(.*\))?\)"),
     "dsa_private_key": re.compile(r"\(I{6}\)"),

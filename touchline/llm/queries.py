@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, packing, pii, quality_classifier, quality_rules, secrets, sharding, simhash
+from touchline.llm import (
+    credentials,
+    decontamination,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+)
 from touchline.llm.pii_examples import starter_examples
 from touchline.llm.texts import text_bytes
 from touchline.llm.vocabulary import Vocabulary
@@ -36,8 +45,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document: counts and a digest of the pattern matches, and all spans."""
-    found = secrets.find_secrets(read_documents(spark, data_dir))
-    return _span_report(found, "secrets", secrets.PATTERN_KINDS)
+    found = credentials.find_secrets(read_documents(spark, data_dir))
+    return _span_report(found, "secrets", credentials.PATTERN_KINDS)
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +88,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the fixed rules and the outlier rule keep it."""
-    return quality_rules.judge_documents(read_documents(spark, data_dir)).select(
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 
