@@ -14,7 +14,7 @@ from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.packing import pack_documents
 from touchline.llm.quality_classifier import drop_low_quality, train_classifier
 from touchline.llm.queries import read_table, training_labels
-from touchline.llm.secrets import redact_secrets
+from touchline.llm.credentials import redact_secrets
 from touchline.llm.simhash import drop_near_duplicates
 from touchline.llm.vocabulary import Vocabulary
 from touchline.session import build_session, materialised, spread, staging
