@@ -1,6 +1,7 @@
 """Every query against the SQL that states its result."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_equals_sql, physical_plan
 from touchline.queries.catalog import all_queries, defining_sql
@@ -10,10 +11,25 @@ WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
+@pytest.fixture
+def inner_plans(spark, monkeypatch):
+    """The plans of all that is written or checkpointed. A job's result only reads that work back."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def watched_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    return plans
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_equals_sql(spark, export, name):
+def test_result_equals_sql(spark, export, inner_plans, name):
     result = QUERIES[name](spark, export)
-    plan = physical_plan(result)
+    plan = "".join([*inner_plans, physical_plan(result)])
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
     assert_equals_sql(result, export, defining_sql(QUERIES[name]))
 
