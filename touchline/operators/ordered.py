@@ -21,7 +21,7 @@ from touchline.session import shuffle_partitions
 # Session setting: a slice is never planned smaller than this many rows.
 MIN_SLICE_ROWS = "spark.touchline.minSliceRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 2000
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 _MAX_SLICES = 10_000

@@ -160,8 +160,10 @@ class Table:
             rows.write.parquet(folder.path)
             return []
         order = [_PARTITION, *self.spec.sort_by]
-        clustered = rows.select("*", self._partition(state)).repartitionByRange(*order).sortWithinPartitions(*order)
-        clustered.write.partitionBy(_PARTITION).parquet(folder.path)
+        # A first write may open hundreds of small partitions. Later ones get their tasks by size alone.
+        tasks = [] if state.version else [state.buckets]
+        clustered = rows.select("*", self._partition(state)).repartitionByRange(*tasks, *order)
+        clustered.sortWithinPartitions(*order).write.partitionBy(_PARTITION).parquet(folder.path)
         return [name.partition("=")[2] for name in folder.names() if name.startswith(f"{_PARTITION}=")]
 
     def _retire(self, before: set[str], after: set[str]) -> None:
