@@ -19,20 +19,14 @@ BAD_JSON, MISSING_KEY, BAD_VALUE, TOO_LONG = "bad_json", "missing_key", "bad_val
 
 DIGITS = r"\A[0-9]+\z"
 
-# An ISO-8601 date with an optional time of day (together group 1) and an optional zone.
+# An ISO-8601 calendar date with an optional time of day and zone, with or without separators. Any other text
+# matches the last alternative, which leaves all groups empty.
 _ISO_TIME = (
-    r"\A(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+    r"\A(?!0000)(?=\d{4}-\d\d-|\d{8}T)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?)?"
+    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z|(?s)\A.*"
 )
 
-# Rewritings that bring other ISO-8601 forms into that one: no separators, a decimal comma, and an hour alone.
-_ISO_VARIANTS = {
-    r"\A(\d{4})(\d\d)(\d\d)T": "$1-$2-$3T",
-    r"T(\d\d)(\d\d)(\d\d)": "T$1:$2:$3",
-    r"T(\d\d)(\d\d)": "T$1:$2",
-    r"T(\d\d)(?=[Z+-]|\z)": "T$1:00",
-    ",": ".",
-}
-
 # Random, so that no text can contain it.
 _END_MARK = uuid.uuid4().hex
 
@@ -103,11 +97,8 @@ def _value_sql(field: JsonField, raw: str) -> str:
     if field.is_integer:
         return f"if({is_integer_sql(raw)}, try_cast({raw} AS {field.type}), NULL)"
     if field.type == "timestamp_ntz":
-        rewritten = raw
-        for form, usual in _ISO_VARIANTS.items():
-            rewritten = f"regexp_replace({rewritten}, r'{form}', '{usual}')"
-        tries = (f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS timestamp_ntz)" for text in (raw, rewritten))
-        return f"coalesce({', '.join(tries)})"
+        normalised = f"regexp_replace({raw}, r'{_ISO_TIME}', '$1-$2-$3T$4:$5:$6.$7')"
+        return f"try_cast(trim(TRAILING 'T:.' FROM {normalised}) AS timestamp_ntz)"
     return raw
 
 
