@@ -64,7 +64,7 @@ def test_events_from_one_store_to_another(run, store, sample_export, tmp_path):
 
 def test_a_view_follows_a_log_that_starts_from_an_export(run, store, odd_export):
     run("follow", "scoreboard", "--store", store.root, "--start-from", odd_export)
-    assert_equals_sql(store.read(SCOREBOARD), odd_export, STREAM_SCOREBOARD_SQL)
+    assert_equals_sql(store.read(SCOREBOARD).drop("first_day"), odd_export, STREAM_SCOREBOARD_SQL)
 
 
 def test_the_live_page_is_current_before_the_first_message(run, store, odd, odd_export, tmp_path):

@@ -1,5 +1,6 @@
 """Each job gets its input in shuffled batches, is restarted for every one, and has to replay one."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -8,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_equals_sql, bag, frame, run_sql
+from tests.support import arrow_table, assert_equals_sql, bag, frame, physical_plan, run_sql
 from touchline.operators.feed_health import topic_offset_audit
 from touchline.operators.form import form_text
 from touchline.operators.messages import encode_events
@@ -30,6 +31,7 @@ from touchline.sources.store import Store
 from touchline.sources.tables import Table
 from touchline.sources.topics import ExportedTopic, FolderTopic, KafkaTopic, kafka_messages, open_topic, start_offsets
 from touchline.streaming import alerts, consumer, live, results, sessions
+from touchline.streaming.runner import may_be_among
 
 BATCHES = 3
 
@@ -78,7 +80,7 @@ def forget_commit(store, batch_id):
 def test_live_views(feed, store, odd_export, start, table, sql):
     feed(LIVE_EVENTS, start)
     assert len(run_sql(odd_export, sql)) > 5
-    assert_equals_sql(store.read(table), odd_export, sql)
+    assert_equals_sql(store.read(table).drop("first_day"), odd_export, sql)
 
 
 def test_live_feed(feed, store, odd_export):
@@ -108,7 +110,7 @@ def test_team_form(feed, store, odd_export):
 def test_match_results(spark, feed, store, odd, odd_export):
     tracked = frame(spark, TRACKED_COMPETITIONS, odd[TRACKED_COMPETITIONS.name])
     feed(RESPONSES, lambda responses, store: results.start_match_results(responses, tracked, store))
-    current = store.read(results.MATCH_RESULTS).drop("response_id", "element_index")
+    current = store.read(results.MATCH_RESULTS).select("id", *MATCHES.updatable, "sync_id")
     assert_equals_sql(current, odd_export, streams.STREAM_MATCH_RESULTS_SQL)
     assert set(bag(store.read(results.MATCH_RESULT_REJECTS)).values()) == {1}
 
@@ -242,11 +244,44 @@ def test_a_batch_reads_and_writes_only_its_own_days(spark, store, tmp_path, monk
     assert list(bag(store.read(result)).values()) == [1] * size
 
 
-def test_a_batch_of_one_match_rewrites_one_bucket_of_the_scoreboard(feed, store):
-    batches = [[{"id": n, "match_id": n} for n in range(30)], [{"id": 30, "match_id": 3}]]
-    feed(LIVE_EVENTS, live.start_scoreboard, batches)
-    *untouched, rewritten = sorted(store.table(live.SCOREBOARD).state().partitions.values())
-    assert untouched == [[1], [1]] and rewritten != [1] and store.read(live.SCOREBOARD).count() == 30
+def untouched_since_first_write(store, spec):
+    return [name for name, parts in store.table(spec).state().partitions.items() if parts == [1]]
+
+
+def test_a_batch_rewrites_only_the_days_of_its_matches_on_the_scoreboard(feed, store):
+    history = [{"id": n, "match_id": n, "event_time": datetime(2024, 5, 1 + n % 10)} for n in range(50)]
+    today = [{"id": n, "match_id": n, "event_time": datetime(2024, 5, 11)} for n in range(50, 100)]
+    late = {"id": 100, "match_id": 9, "event_time": datetime(2024, 4, 1)}
+    feed(LIVE_EVENTS, live.start_scoreboard, [history, [*today, late]])
+    assert len(untouched_since_first_write(store, live.SCOREBOARD)) == 9
+    assert bag(store.read(live.SCOREBOARD).select("match_id", "events")) == bag((n, 1 + (n == 9)) for n in range(100))
+
+
+def test_a_response_rewrites_only_its_own_season_of_the_results(spark, feed, store):
+    stored = [{"id": n, "competition_id": 7, "match_date": datetime(2022 + n % 3, 9, 1)} for n in range(90)]
+    store.table(MATCHES).replace(frame(spark, MATCHES, stored))
+    sides = {"homeTeam": {"id": 1}, "awayTeam": {"id": 2}}
+    moved = [{"id": n, **sides, "status": "TIMED", "utcDate": "2030-01-01"} for n in range(0, 90, 3)]
+    response = {"code": "PL", "kind": "matches", "http_status": 200, "body": json.dumps({"matches": moved})}
+    batches = [[{**response, "sync_id": n, "response_id": n}] for n in range(2)]
+    tracked = frame(spark, TRACKED_COMPETITIONS, [{"code": "PL", "name": "League"}])
+    feed(RESPONSES, lambda responses, store: results.start_match_results(responses, tracked, store), batches)
+    assert sorted(name[:4] for name in untouched_since_first_write(store, results.MATCH_RESULTS)) == ["2023", "2024"]
+    assert bag(store.read(results.MATCH_RESULTS).select("sync_id")) == {(1,): 30, (None,): 60}
+
+
+def test_one_match_rewrites_only_its_teams_buckets_of_the_form(feed, store):
+    games = [{"id": n, "home_team_id": n, "away_team_id": n + 1, "status": "FINISHED"} for n in range(30)]
+    feed(MATCHES, results.start_team_form, [games[1:], games[:1]])
+    assert untouched_since_first_write(store, results.LIVE_TEAM_FORM)
+    assert store.read(results.LIVE_TEAM_FORM).count() == 31
+
+
+@pytest.mark.parametrize("keys, pushed", [(20, "In(id"), (3000, "GreaterThanOrEqual(id")])
+def test_the_keys_of_a_batch_reach_the_scan(spark, store, keys, pushed):
+    store.table(MATCHES).create()
+    wanted = store.read(MATCHES).where(may_be_among(spark.range(2**40 + 10 - keys, 2**40 + 10), "id"))
+    assert wanted.count() == 10 and pushed in physical_plan(wanted)
 
 
 def test_a_job_with_an_interval_keeps_running(spark, store):

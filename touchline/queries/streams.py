@@ -103,7 +103,7 @@ def stream_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     store = data.new_store()
     live.start_scoreboard(data.stream(LIVE_EVENTS), store).awaitTermination()
-    return store.read(live.SCOREBOARD)
+    return store.read(live.SCOREBOARD).drop("first_day")
 
 
 STREAM_SCOREBOARD_SQL = f"""
@@ -194,7 +194,7 @@ def stream_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     store = data.new_store(MATCHES)
     results.start_match_results(data.stream(RESPONSES), data.tracked, store).awaitTermination()
-    return store.read(results.MATCH_RESULTS).drop("response_id", "element_index")
+    return store.read(results.MATCH_RESULTS).select("id", *MATCHES.updatable, "sync_id")
 
 
 STREAM_MATCH_RESULTS_SQL = f"""

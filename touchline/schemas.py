@@ -21,7 +21,7 @@ class TableSpec:
         max_lengths: The most code points that a text column may hold.
         references: The parent table whose `id` a column refers to.
         updatable: The columns that a load may change once a row exists.
-        partition_by: SQL for the number or date that names a row's folder in a store; see `bucket_of`.
+        partition_by: SQL for a plain value, such as a number or date, that names a row's folder in a store.
         sort_by: The columns by which a partition's rows are sorted and divided among its files.
     """
 

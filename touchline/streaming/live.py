@@ -13,7 +13,7 @@ from touchline.functions.times import slot_start
 from touchline.operators.events import enrich_events
 from touchline.operators.reports import LIVE_PAGE_SIZE
 from touchline.plans.live_page import LIVE_FEED, LiveFeed
-from touchline.schemas import COMPETITIONS, MATCHES, TableSpec, bucket_of
+from touchline.schemas import COMPETITIONS, MATCHES, TableSpec
 from touchline.session import staging
 from touchline.sources.store import Store
 from touchline.streaming.runner import may_be_among, start_job
@@ -31,9 +31,10 @@ SCOREBOARD = TableSpec(
         "red_cards": "bigint",
         "latest_minute": "int",
         "last_event_type": "string",
+        "first_day": "date",
     },
     key=("match_id",),
-    partition_by=bucket_of("match_id"),
+    partition_by="first_day",
     sort_by=("match_id",),
 )
 EVENT_RATES = TableSpec(
@@ -78,9 +79,15 @@ def _keep_current(totals: DataFrame, store: Store, spec: TableSpec, every: str |
 
 
 def start_scoreboard(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep every match's score, cards and latest event in `scoreboard`."""
+    """Keep every match's score, cards and latest event in `scoreboard`.
+
+    A match stays under `first_day`, the day of its events in the first batch that had any. A batch thus rewrites
+    the days of the matches that are being played, however many matches the table holds.
+    """
+    arrival = F.struct(F.current_timestamp().alias("batch_time"), F.to_date("event_time").alias("day"))
     totals = (
         events.where(filled("match_id"))
+        .withColumn("arrival", arrival)
         .groupBy("match_id")
         .agg(
             F.count("*").alias("events"),
@@ -90,6 +97,7 @@ def start_scoreboard(events: DataFrame, store: Store, every: str | None = None)
             F.count_if(is_type(RED_CARD)).alias("red_cards"),
             F.max("minute").alias("latest_minute"),
             F.max_by("event_type", "id").alias("last_event_type"),
+            F.min("arrival")["day"].alias("first_day"),
         )
     )
     return _keep_current(totals, store, SCOREBOARD, every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.functions.matches import season_year
 from touchline.operators import payloads
 from touchline.operators.form import FORM_LENGTH, check_form_length, latest_results
 from touchline.operators.games import team_results
@@ -13,16 +14,20 @@ from touchline.operators.joins import with_keys_of
 from touchline.schemas import MATCHES, REJECTED_RECORDS, TableSpec, bucket_of
 from touchline.session import spread
 from touchline.sources.store import Store
-from touchline.streaming.runner import cached, start_job
+from touchline.streaming.runner import cached, may_be_among, start_job
 
 # Where in the provider's responses a result was read.
 _SOURCE = {"sync_id": "bigint", "response_id": "bigint", "element_index": "int"}
 
+# A response covers one season of one competition, so the results that it changes share a partition. `league` is
+# a hash of the competition's id, or of its code for a match that is not stored. Neither column ever changes.
+_FOLDER = {"season_year": "int", "league": "bigint"}
+
 MATCH_RESULTS = TableSpec(
     "match_results",
-    {"id": "bigint", **{name: MATCHES.columns[name] for name in MATCHES.updatable}, **_SOURCE},
+    {"id": "bigint", **{name: MATCHES.columns[name] for name in MATCHES.updatable}, **_SOURCE, **_FOLDER},
     key=("id",),
-    partition_by=bucket_of("id"),
+    partition_by=f"concat_ws('_', season_year, {bucket_of('league')})",
     sort_by=("id",),
 )
 MATCH_RESULT_REJECTS = replace(REJECTED_RECORDS, name="match_result_rejects")
@@ -44,17 +49,19 @@ LIVE_TEAM_FORM = TableSpec(
 
 def newer_results(results: DataFrame, records: DataFrame) -> DataFrame:
     """Return each match's last record, if it is later than the one that `results` was read from."""
-    source = F.struct(*_SOURCE)
-    latest = records.groupBy("id").agg(F.max(F.struct(*_SOURCE, *MATCHES.updatable)).alias("last"))
-    applied = (
-        results.where(F.isnotnull("sync_id"))
-        .join(latest.select("id"), "id", "left_semi")
-        .select("id", source.alias("applied"))
+    folder = F.struct(season_year().alias("season_year"), F.xxhash64("code").alias("league"))
+    latest = records.groupBy("id").agg(
+        F.max(F.struct(*_SOURCE, *MATCHES.updatable)).alias("last"), F.min(folder).alias("new_folder")
+    )
+    present = results.join(latest.select("id"), "id", "left_semi").select(
+        "id", F.struct(*_SOURCE).alias("applied"), F.struct(*_FOLDER).alias("folder")
     )
     return (
-        latest.select("id", "last.*")
-        .join(applied, "id", "left")
-        .where(F.isnull("applied") | (source > F.col("applied")))
+        latest.select("id", "last.*", "new_folder")
+        .join(present, "id", "left")
+        .where(F.isnull("applied") | (F.struct(*_SOURCE) > F.col("applied")))
+        .withColumn("folder", F.coalesce("folder", "new_folder"))
+        .select("id", *MATCHES.updatable, *_SOURCE, "folder.*")
     )
 
 
@@ -62,14 +69,16 @@ def start_match_results(
     responses: DataFrame, tracked: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep statuses and scores in `match_results`, which starts from the stored matches."""
-    stored = store.read(MATCHES).withColumns(dict.fromkeys(_SOURCE, F.lit(None)))
+    folder = {"season_year": season_year(), "league": F.xxhash64("competition_id")}
+    stored = store.read(MATCHES).withColumns(dict.fromkeys(_SOURCE, F.lit(None)) | folder)
     results = store.table(MATCH_RESULTS, initial=stored)
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(payloads.with_json_text(payloads.match_records(spread(batch), tracked))) as records:
             store.table(MATCH_RESULT_REJECTS).append(payloads.rejected(records), label)
             arrived = payloads.sound(records)
-            with cached(newer_results(results.read(results.partitions_of(arrived)), arrived)) as changes:
+            present = results.read().where(may_be_among(arrived.select("id"), "id"))
+            with cached(newer_results(present, arrived)) as changes:
                 results.upsert(changes, label)
 
     matches = responses.where(F.col("kind") == "matches")
