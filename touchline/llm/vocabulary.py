@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How a byte-level tokenizer splits a text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer splits a text before it merges bytes. The atomic group only spares backtracking.
+_BYTE_LEVEL_SPLIT = r"""(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 onwards, in order.
 _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
