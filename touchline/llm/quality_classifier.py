@@ -78,18 +78,17 @@ def train_classifier(
         if not all(class_sizes):
             return CompressionClassifier(intercept=_log_odds(class_sizes))
 
-        bad_ids, good_ids = (_drawn(marks, label, "doc_id", sample_rows) for label in (_BAD, _GOOD))
         sample = stage(
             docs.select("doc_id", "text")
-            .join(F.broadcast(bad_ids.union(good_ids)), "doc_id")
+            .join(F.broadcast(_drawn(marks, "doc_id", sample_rows)), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.max(text_bytes()).alias("text"))
         )
         calibrates = F.pmod(F.xxhash64("text"), 3) == 0
         blocks = stage(_distinct_blocks(sample.where(~calibrates)))
-        drawn = (_drawn(blocks, label, "block", dictionary_blocks).collect() for label in (_BAD, _GOOD))
-        bad, good = (_dictionary([row.block for row in rows], dictionary_bytes) for rows in drawn)
-        classifier = CompressionClassifier(bad, good)
+        drawn = sorted(_drawn(blocks, "block", dictionary_blocks).collect(), key=lambda row: row.draw)
+        by_class = ([row.block for row in drawn if row.label == label] for label in (_BAD, _GOOD))
+        classifier = CompressionClassifier(*(_dictionary(texts, dictionary_bytes) for texts in by_class))
         points = sample.where(calibrates).select(classifier.size_difference(), F.length("text"), "label").collect()
     differences, lengths, classes = np.array(sorted(points), int).reshape(-1, 3).T
     usual_margin = float(differences.sum() / max(lengths.sum(), 1))
@@ -115,8 +114,11 @@ def _margin(difference: Column | np.ndarray, length: Column | np.ndarray, usual:
     return (difference + _PRIOR_BYTES * usual) / (length + _PRIOR_BYTES)
 
 
-def _drawn(rows: DataFrame, label: int, by: str, size: int) -> DataFrame:
-    return rows.where(F.col("label") == label).orderBy(F.xxhash64(by), by).limit(size)
+def _drawn(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """Return the `size` rows of each class with the least `draw`, which is a hash of the column `by`."""
+    rows = rows.withColumn("draw", F.xxhash64(by))
+    bad, good = (rows.where(F.col("label") == label).orderBy("draw").limit(size) for label in (_BAD, _GOOD))
+    return bad.union(good)
 
 
 def _blocks(text: bytes) -> list[bytes]:
