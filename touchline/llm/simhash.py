@@ -128,17 +128,19 @@ def drop_near_duplicates(
 
     Rows that share an id are told apart by their texts. Of rows equal in both, any one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(identity.alias("doc_id"), fingerprint(shingle_words).alias("fingerprint"))
+    identity = F.concat_ws(":", F.xxhash64("text"), F.col("doc_id").cast("string"))
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity.alias("identity"))
+    prints = docs.select(rank.alias("doc_id"), fingerprint(shingle_words).alias("fingerprint"))
     groups = _least_ids(materialised(prints), max_distance, code)
 
+    # The window and the join have the same key, so the texts are shuffled once.
     key, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
     firsts = (
         docs.withColumn(key, identity)
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
         .where(F.col(copy) == 1)
     )
-    keepers = groups.select(F.col("component_id").alias(key)).distinct()
+    keepers = groups.select(F.col("component_id.identity").alias(key)).distinct()
     return firsts.join(keepers, key, "left_semi").drop(key, copy)
 
 
