@@ -9,16 +9,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import chunks, whole_text
+from touchline.llm.texts import chunks, unused_name, whole_text
 from touchline.llm.vocabulary import Vocabulary
-from touchline.operators.ordered import with_line_numbers
-from touchline.session import materialised
+from touchline.session import materialised, shuffle_partitions
 
 MAX_LENGTH, END_OF_DOCUMENT = 2048, 1
 
+# A bucket has at most 2^16 slices, which bounds the table of their first ids.
+_MAX_SLICE_BITS = 16
+
 _PIECE = {"start": "bigint", "length": "bigint", "doc_tokens": "bigint", "token_ids": "binary"}
 
 
@@ -62,12 +64,19 @@ def bucket_by_length(pieces: DataFrame, seed: int = 0) -> DataFrame:
 
     Each length takes a consecutive range of ids, longest first. Within a range the pieces are in an order
     that `seed` shuffles, so consecutive ids make a batch. Equal pieces of repeated rows take neighbouring ids.
-    A bucket is numbered in slices, so it never has to pass through one task.
     """
-    order = [-F.col("length"), F.xxhash64("doc_id", "start", "doc_tokens", F.lit(seed))]
-    numbered = with_line_numbers(materialised(pieces), [], order)
-    places = {"sequence_id": F.col("line") - 1, "offset": F.lit(0).cast("bigint")}
-    return numbered.withColumns(places).drop("line")
+    # That order is a hash, so its top bits cut every bucket into even slices, which are numbered in parallel.
+    slice_bits = min((4 * shuffle_partitions(pieces.sparkSession)).bit_length(), _MAX_SLICE_BITS)
+    draw = F.xxhash64("doc_id", "start", "doc_tokens", F.lit(seed))
+    part, first = unused_name(pieces, "slice"), unused_name(pieces, "first")
+    slice_number = F.shiftright(draw, 64 - slice_bits) - F.col("length") * 2**slice_bits
+    sliced = materialised(pieces).withColumn(part, slice_number)
+
+    sizes = sliced.groupBy(part).count()
+    firsts = sizes.select(part, (F.sum("count").over(Window.orderBy(part)) - F.col("count")).alias(first))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(draw)) - 1
+    places = {"sequence_id": F.col(first) + place, "offset": F.lit(0).cast("bigint")}
+    return sliced.join(F.broadcast(firsts), part).withColumns(places).drop(part, first)
 
 
 def pack_documents(
