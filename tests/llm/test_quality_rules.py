@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import document, documents, junk, prose, sample_rows, with_clashing_columns
 from tests.support import bag, physical_plan
-from touchline.llm import queries, robust_covariance
+from touchline.llm import queries, robust_covariance, text_statistics
 from touchline.llm.quality_rules import drop_outliers, judge_documents
 from touchline.llm.robust_covariance import chi_squared_quantile, fit_estimates
 
@@ -68,6 +68,14 @@ def test_statistics_equal_a_plain_count(spark, odd_rows):
     assert not re.search("Python|Arrow|Pandas", physical_plan(judged))
 
 
+def test_long_texts_count_the_same_wherever_their_blocks_end(spark, monkeypatch):
+    monkeypatch.setattr(text_statistics, "_BLOCK_CHARACTERS", 3)
+    chance = random.Random(9)
+    pieces = ["a ", "a ", "B ", "é😀", "\n", "\n\n", "#|\t"]
+    texts = documents(spark, ["".join(chance.choices(pieces, k=n % 40)) for n in range(300)]).select("doc_id", "text")
+    assert bag(text_statistics.text_statistics(texts, long_text_bytes=0)) == bag(text_statistics.text_statistics(texts))
+
+
 def test_each_source_has_its_own_norm_which_copies_cannot_take_over(spark):
     def table(seed):
         return " | ".join(prose(seed).split())

@@ -11,34 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import evaluated_once
 from touchline.llm.robust_covariance import Estimates, chi_squared_quantile, fit_estimates, squared_distance
-from touchline.llm.texts import whole_text
+from touchline.llm.text_statistics import STATISTICS, text_statistics
+from touchline.llm.texts import unused_name, whole_text
 from touchline.session import materialised, staging
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
-_SPACE = r"\\x20\\x09-\\x0D"
-
-# Sorting a text's three-word windows brings equal ones together. Each equal pair marks its six words.
-_WINDOWS = "sort_array(arrays_zip(words, second, third, places))"
-_REPEAT_WORDS = """
-    size(array_distinct(flatten(transform(
-        filter(places, at -> at > 0 AND windows[at].third = windows[at - 1].third
-            AND windows[at].second = windows[at - 1].second AND windows[at].words = windows[at - 1].words),
-        at -> concat(sequence(windows[at].places, windows[at].places + 2),
-                     sequence(windows[at - 1].places, windows[at - 1].places + 2))))))"""
-
-_COUNTS = {
-    "n_words": "size(words)",
-    "word_chars": "length(concat_ws('', words))",
-    "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
-    "n_capitals": r"regexp_count(text, '\\p{Lu}')",
-    "n_lines": "size(lines)",
-    "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-    "n_repeat_words": _REPEAT_WORDS,
-}
-
 # The coordinates of a document's vector, each with the spread that counts as normal in any group. The arcsine
 # of the root evens out the variance of a share.
 _FEATURES = {
@@ -67,49 +46,29 @@ class OutlierRule:
 
 
 def judge_documents(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
-    """Return for every row its `doc_id`, statistics and verdict, and no other column. Texts are read once.
+    """Return for every row its `doc_id`, `text_statistics` and verdict, and no other column. Texts are read once.
 
-    Words are parted by ASCII white space, and lines by line feeds. The statistics are `n_words`, `word_chars`,
-    `n_symbols`, `n_capitals`, `n_lines` (with a word), `n_dup_lines` (of those, equal to an earlier one) and
-    `n_repeat_words` (in three-word windows that occur more than once). The verdict is `base_failed`,
-    `distance` (null if it was not judged by one) and `kept`.
+    The verdict is `base_failed`, `distance` (null if the row was not judged by one) and `kept`.
 
     Null and empty texts count 0 throughout and fail. A null `lang` or `source` is a value of its own. Equal
     vectors count once in an estimate, so a flood of copies cannot become the norm, and get the same verdict.
     """
-    measured = materialised(_measured(docs, F.struct("doc_id")))
-    judged = _judged(measured, _fitted(measured, rule), rule)
-    return judged.select("row.*", *_COUNTS, "base_failed", "distance", "kept")
+    return _verdicts(docs, F.col("doc_id"), rule).select("doc_id", *STATISTICS, "base_failed", "distance", "kept")
 
 
 def drop_outliers(docs: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
-    """Keep the rows that `judge_documents` keeps. Texts are read twice, which spares shuffling them."""
-    estimates = _fitted(_measured(docs, F.struct("doc_id")), rule)
-    return _judged(_measured(docs, F.struct("*")), estimates, rule).where("kept").select("row.*")
+    """Keep the rows that `judge_documents` keeps."""
+    identity = F.to_json(F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text")))
+    key = unused_name(docs, "identity")
+    rejected = materialised(_verdicts(docs, identity.alias(key), rule).where("NOT kept").select(key).distinct())
+    return docs.join(rejected, identity == F.col(key), "left_anti")
 
 
-def _measured(docs: DataFrame, row: Column) -> DataFrame:
-    """Return `row`, the keys of the document's group and of its language, and the `_COUNTS`."""
+def _verdicts(docs: DataFrame, carried: Column, rule: OutlierRule) -> DataFrame:
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
-    texts = docs.select(
-        row.alias("row"),
-        F.to_json(F.array(lang, source)).alias("own_group"),
-        F.to_json(F.array(lang)).alias("language"),
-        whole_text().alias("text"),
-    )
-    split = texts.selectExpr(
-        "*",
-        f"regexp_extract_all(text, '[^{_SPACE}]+', 0) AS words",
-        rf"filter(split(text, '\n'), line -> line RLIKE '[^{_SPACE}]') AS lines",
-    )
-    shifted = split.selectExpr(
-        "*",
-        "slice(words, 2, size(words)) AS second",
-        "slice(words, 3, size(words)) AS third",
-        "sequence(0, greatest(size(words) - 1, 0)) AS places",
-    )
-    counts = evaluated_once(**{name: F.expr(count).cast("bigint") for name, count in _COUNTS.items()})
-    return shifted.selectExpr("*", f"{_WINDOWS} AS windows").select("row", "own_group", "language", counts)
+    groups = F.to_json(F.array(lang, source)).alias("own_group"), F.to_json(F.array(lang)).alias("language")
+    measured = text_statistics(docs.select(carried, *groups, whole_text().alias("text")))
+    return _judged(measured, _fitted(measured, rule), rule)
 
 
 def _described(measured: DataFrame) -> DataFrame:
