@@ -109,6 +109,11 @@ def test_positions_hold_to_the_end_of_a_very_long_line(tagger):
     assert tagger.spans(["short", text])[1][-1] == ("name", len(text) - 12, len(text))
 
 
+def test_a_span_is_whole_where_a_long_line_is_cut_into_chains(tagger):
+    text = "word " * 2045 + "Mrs. Imogen Quill wrote"
+    assert [text[start:end] for _, start, end in tagger.spans([text])[0]] == ["Imogen Quill"]
+
+
 PIECES = ["a", "@", ".", "b.c", "@x.y", " ", "-", "+", "1", "+44", "255.", "256.", "007.", "4111", "0000", "(5)", "é"]
 
 

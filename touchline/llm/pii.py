@@ -32,6 +32,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OUTSIDE = 0
 _MIN_WORD_COUNT = 4
 
+# A longer line is decoded as several chains side by side. Features and spans still reach across the cuts.
+_CHAIN_TOKENS = 2048
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -54,10 +57,12 @@ class Tagger:
 
     def _tag(self, passage: str) -> Iterator[Span]:
         tokens = tokens_of(passage)
-        labels = self.model.decode(features_of(tokens, self.vocabulary), tokens.opens)
-        goes_on = (labels != _OUTSIDE) & (labels % 2 == 0) & ~tokens.opens
-        firsts = np.flatnonzero((labels != _OUTSIDE) & ~goes_on)
-        lasts = np.flatnonzero((labels != _OUTSIDE) & ~np.roll(goes_on, -1))
+        places = np.arange(len(tokens.opens))
+        in_line = places - np.maximum.accumulate(places * tokens.opens)
+        labels = self.model.decode(features_of(tokens, self.vocabulary), in_line % _CHAIN_TOKENS == 0)
+        is_inside = labels != _OUTSIDE
+        goes_on = is_inside & np.roll(is_inside, 1) & (labels % 2 == 0) & ~tokens.opens
+        firsts, lasts = np.flatnonzero(is_inside & ~goes_on), np.flatnonzero(is_inside & ~np.roll(goes_on, -1))
         for first, last in zip(firsts, lasts):
             yield self.kinds[(labels[first] - 1) // 2], int(tokens.starts[first]), int(tokens.ends[last])
 
@@ -100,8 +105,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = 20_000) -> Tagger:
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add `personal_data`: the spans in each text, by start and then as in `PATTERN_KINDS`.
 
-    The tagger only adds spans, and none that lies within a pattern's. A null or empty text has none. Every
-    line is a chain of its own; one of over `CHUNK_SIZE` characters is tagged as several, parted at spaces.
+    The tagger only adds spans, and none that lies within a pattern's. A null or empty text has none. Lines
+    are tagged apart; one of over `CHUNK_SIZE` characters counts as several, parted at spaces.
     This is one pass with no shuffle.
     """
 
