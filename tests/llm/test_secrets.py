@@ -84,6 +84,12 @@ def test_a_key_whose_lengths_do_not_add_up_is_not_reported(kind):
     assert found_in(pem("PRIVATE KEY", KEYS[kind][:-9])) == []
 
 
+def test_a_key_that_is_encrypted_whole_must_fill_its_cipher_blocks():
+    headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0F' * 16}\n\n"
+    whole, cut = (pem("RSA PRIVATE KEY", noise(size)).replace("\n", headers, 1) for size in (320, 317))
+    assert found_in(f"{whole}\n{cut}") == [("encrypted_private_key", whole)]
+
+
 def test_lookalikes_are_left_alone():
     certificate = der(0x30, der(0x30, ZERO, ALGORITHM, PUBLIC_KEY), ALGORITHM, der(3, noise(128)))
     wrong_inner_length = RSA[:8] + bytes([RSA[8] + 1]) + RSA[9:]

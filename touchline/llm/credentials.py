@@ -33,6 +33,10 @@ _FIRST_LINE = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 _NEXT_LINE = re.compile(r"\s++([A-Za-z0-9+/_-]+)")
 _HEX_BYTES = re.compile(r"(0x)?((?:[0-9A-Fa-f]{2}){12,}+)")
 _PADDING = re.compile(r"={0,2}")
+_SEALED_KEY = re.compile(
+    r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----\s+Proc-Type: 4,ENCRYPTED\s+DEK-Info: [\w-]+,((?:[0-9A-F]{16}){1,2})\s"
+    r"([A-Za-z0-9+/\s]++)=*\s*-----END \1-----"
+)
 _DOTTED_TOKEN = re.compile(r"(e[wy](?<![\w-]..)[\w-]{10,}+)(?=\.[\w-]*+\.([\w-]+))", re.ASCII)
 
 
@@ -61,7 +65,8 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
 def secret_spans(text: str) -> list[Span]:
     # A key inside a string literal has its line ends escaped. Blanking them keeps all positions.
     unescaped = _ESCAPED_LINE_END.sub("  ", text)
-    return by_start([*_pattern_spans(text), *_token_spans(unescaped), *_encoded_spans(unescaped)])
+    confirmed = [*_token_spans(unescaped), *_sealed_key_spans(unescaped), *_encoded_spans(unescaped)]
+    return by_start([*_pattern_spans(text), *confirmed])
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -78,6 +83,14 @@ def _token_spans(text: str) -> Iterator[Span]:
             yield "signed_token", found.start(), found.end(2)
 
 
+def _sealed_key_spans(text: str) -> Iterator[Span]:
+    """Yield keys that are encrypted whole (RFC 1421). Only their length shows: blocks as long as the IV."""
+    for found in _SEALED_KEY.finditer(text):
+        size = len(from_base64("".join(found[3].split())))
+        if size and size % (len(found[2]) // 2) == 0:
+            yield "encrypted_private_key", *found.span()
+
+
 def _encoded_spans(text: str) -> Iterator[Span]:
     """Yield the confirmed runs of base64 or hexadecimal digits, with their BEGIN and END lines if any."""
     armour = list(_ARMOUR.finditer(text))
