@@ -8,7 +8,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from tests.support import bag
 from touchline.operators.merge import DELETED
 from touchline.schemas import TEAM_STATS, TableSpec, bucket_of
-from touchline.session import CHECKPOINT_DIR, concurrently, default_settings, shared_folder, staging
+from touchline.session import (
+    CHECKPOINT_DIR,
+    checkpointed,
+    concurrently,
+    default_settings,
+    discard_checkpoint,
+    shared_folder,
+    staging,
+)
 from touchline.sources import tables
 from touchline.sources.folders import Folder
 from touchline.sources.store import Store
@@ -119,6 +127,15 @@ def test_staged_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert shared.exists() and not any(file.exists() for file in files)
 
 
+def test_a_discarded_checkpoint_leaves_no_files(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/rdd-*"))
+    step = checkpointed(spark.range(3))
+    [made] = set(shared.glob("*/rdd-*")) - before
+    discard_checkpoint(step)
+    assert not made.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):

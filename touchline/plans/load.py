@@ -129,8 +129,7 @@ class Load:
         table.append(loaded.join(self._loaded_before(), list(RESPONSE_KEY), "left_anti"))
 
     def _loaded_before(self) -> DataFrame:
-        table = self._store.table(LOADED_RESPONSES)
-        return table.read(list(map(str, self.syncs)) if table.exists() else None)
+        return self._store.table(LOADED_RESPONSES).read(list(map(str, self.syncs)))
 
     def _staged(self, records: DataFrame) -> DataFrame:
         return self._stage(payloads.with_json_text(records))

@@ -27,7 +27,8 @@ def read_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(export_path(folder, spec))
 
 
-def stream_export(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read one table as a stream of its files."""
+def stream_export(spark: SparkSession, folder: str, spec: TableSpec, at_once: bool = False) -> DataFrame:
+    """Read one table as a stream of its files. With `at_once`, a batch takes all files that are waiting."""
+    reader = spark.readStream if at_once else file_stream(spark)
     # The file source takes a single file only if the path is a glob, hence the braces.
-    return file_stream(spark).schema(spec.ddl).parquet(f"{folder}/{{{export_name(spec)}}}.parquet")
+    return reader.schema(spec.ddl).parquet(f"{folder}/{{{export_name(spec)}}}.parquet")

@@ -115,7 +115,9 @@ class ExportedTopic:
 
     def subscribe(self, store: Store, group: str, from_latest: bool = True) -> DataFrame:
         """Stream the messages. With `from_latest`, a new group skips those that are already there."""
-        stream, present = (read(store.spark, self.folder, MESSAGES) for read in (stream_export, read_export))
+        # The files of an export are in no order, so only a batch of all of them can restore that of arrival.
+        stream = stream_export(store.spark, self.folder, MESSAGES, at_once=True)
+        present = read_export(store.spark, self.folder, MESSAGES)
         return _from_start(stream, present, start_offsets(store, group), from_latest)
 
 
