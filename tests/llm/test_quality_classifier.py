@@ -26,6 +26,15 @@ def test_the_whole_text_counts(spark, classifier):
     assert bag(drop_low_quality(documents(spark, texts), classifier).select("doc_id")) == bag([(0,), (3,)])
 
 
+def test_a_footer_that_is_common_in_bad_documents_does_not_condemn_good_ones(spark):
+    footer = " ".join(prose(1000, 40).split())
+    good = [f"{prose(n)}\n{footer}" if n < 4 else prose(n) for n in range(600)]
+    docs = documents(spark, [*good, *(f"{junk(n)}\n{footer}" for n in range(600, 700))])
+    classifier = train_classifier(docs, labels(spark, [(n, int(n < 600)) for n in range(700)]))
+    unseen = documents(spark, [f"{prose(900, 30)}\n{footer}", f"{junk(901)}\n{footer}"])
+    assert bag(drop_low_quality(unseen, classifier).select("doc_id")) == bag([(0,)])
+
+
 def test_calibration_recovers_a_known_curve_from_a_lopsided_sample():
     chance = np.random.default_rng(0)
     margins = chance.normal(0.03, 0.05, 60_000)

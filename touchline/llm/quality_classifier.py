@@ -57,7 +57,7 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 5000,
-    dictionary_blocks: int = 6000,
+    dictionary_lines: int = 20_000,
     dictionary_bytes: int = 32 * 1024,
 ) -> CompressionClassifier:
     """Learn from the documents whose `doc_id` has a `quality` of 0 (bad) or 1 (good) in `labels`.
@@ -69,7 +69,8 @@ def train_classifier(
     Args:
         sample_rows: The most documents of each class to learn from, chosen by a hash of their ids. Two thirds
             of them, by a hash of the text, feed the dictionaries, and the others calibrate the score.
-        dictionary_blocks: The most blocks of a kilobyte, from anywhere in those texts, behind a dictionary.
+        dictionary_lines: The most distinct lines, from anywhere in those texts, behind a dictionary. A line of
+            over a kilobyte counts as several.
     """
     marks = labels.where(F.col("quality").isin(_BAD, _GOOD)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     with staging(docs.sparkSession) as stage:
@@ -85,9 +86,9 @@ def train_classifier(
             .agg(F.max(text_bytes()).alias("text"))
         )
         calibrates = F.pmod(F.xxhash64("text"), 3) == 0
-        blocks = stage(_distinct_blocks(sample.where(~calibrates)))
-        drawn = sorted(_drawn(blocks, "block", dictionary_blocks).collect(), key=lambda row: row.draw)
-        by_class = ([row.block for row in drawn if row.label == label] for label in (_BAD, _GOOD))
+        lines = stage(_distinct_lines(sample.where(~calibrates)))
+        drawn = sorted(_drawn(lines, "line", dictionary_lines).collect(), key=lambda row: row.draw)
+        by_class = ([row.line for row in drawn if row.label == label] for label in (_BAD, _GOOD))
         classifier = CompressionClassifier(*(_dictionary(texts, dictionary_bytes) for texts in by_class))
         points = sample.where(calibrates).select(classifier.size_difference(), F.length("text"), "label").collect()
     differences, lengths, classes = np.array(sorted(points), int).reshape(-1, 3).T
@@ -125,20 +126,26 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
 
 
-def _distinct_blocks(sample: DataFrame) -> DataFrame:
-    def cut_blocks(texts: list[bytes]) -> list[list[bytes]]:
-        return [_blocks(text) for text in texts]
+def _distinct_lines(sample: DataFrame) -> DataFrame:
+    """Return each `line` once, with the `label` good if any good text has it.
 
-    cut = sample.withColumn("blocks", over_texts(cut_blocks, "array<binary>", F.col("text")))
-    return cut.select("label", F.explode("blocks").alias("block")).distinct()
+    Bad documents carry the same notices and footers as good ones. In the bad dictionary such a line would
+    condemn every short document that has it.
+    """
+
+    def cut_lines(texts: list[bytes]) -> list[list[bytes]]:
+        return [[block for line in set(text.splitlines()) for block in _blocks(line + b"\n")] for text in texts]
+
+    cut = sample.withColumn("lines", over_texts(cut_lines, "array<binary>", F.col("text")))
+    return cut.select("label", F.explode("lines").alias("line")).groupBy("line").agg(F.max("label").alias("label"))
 
 
-def _dictionary(blocks: list[bytes], size: int) -> bytes:
+def _dictionary(lines: list[bytes], size: int) -> bytes:
     """Train a dictionary. Text that is too little to train on is a dictionary as it is."""
     try:
-        return zstandard.train_dictionary(size, blocks, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, lines, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(blocks)
+        return b"".join(lines)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
