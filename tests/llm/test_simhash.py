@@ -59,6 +59,12 @@ def test_anchors_find_exactly_the_close_pairs_once(spark, check_bits, distance):
     assert bag(close_pairs(table, distance, HammingCode(check_bits))) == bag(expected)
 
 
+@pytest.mark.parametrize("fingerprints", [0, 10**6, 2**33, 2**33 + 1, 10**12])
+def test_the_average_home_stays_small_at_any_size(fingerprints):
+    code = HammingCode.for_size(fingerprints)
+    assert fingerprints / 2 ** (code.length - code.check_bits) <= 128
+
+
 def test_components_are_found_across_many_small_tasks(spark):
     chance = random.Random(5)
     nodes = [signed(chance.getrandbits(64)) for _ in range(500)]

@@ -46,6 +46,11 @@ class HammingCode:
         if not 2 <= self.check_bits <= 6:
             raise ValueError("check_bits must be from 2 to 6")
 
+    @classmethod
+    def for_size(cls, fingerprints: int) -> "HammingCode":
+        """The shorter code, until the average home would be fuller than any can be under the longer one."""
+        return cls(5 if fingerprints <= 128 * 2**26 else 6)
+
     @property
     def length(self) -> int:
         return 2**self.check_bits - 1
@@ -82,10 +87,14 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     return over_texts(simhash, "bigint", text_bytes())
 
 
-def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, code: HammingCode = HammingCode()) -> DataFrame:
-    """Return the pairs `a` < `b` of the distinct `fingerprint`s that differ in at most `max_distance` bits."""
+def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, code: HammingCode | None = None) -> DataFrame:
+    """Return the pairs `a` < `b` of the distinct `fingerprint`s that differ in at most `max_distance` bits.
+
+    Every `code` gives the same pairs. The default is that which suits the number of fingerprints.
+    """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {_LARGEST_DISTANCE}")
+    code = code or HammingCode.for_size(prints.count())
     # A scan of bare fingerprints would put far too many into a task that multiplies them.
     placed = code.placed(prints.select("fingerprint").repartition(shuffle_partitions(prints.sparkSession)))
 
@@ -105,7 +114,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
 ) -> DataFrame:
     """Return each row's `doc_id`, `fingerprint` and `component_id`, the least id that its links reach.
 
@@ -122,7 +131,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`: that with the least `doc_id`, nulls last.
 
