@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import bag
+from tests.support import bag, physical_plan
+from touchline.llm import arc_conversion
 from touchline.llm.arc import read_arc
 from touchline.llm.arc_conversion import convert_arc
 from touchline.llm.warc import HEADERS, read_warc, write_warc
@@ -78,13 +79,13 @@ def test_both_versions_become_equivalent_records(spark, source, tmp_path):
     assert bag(payloads) == bag([(TRICKY, None), (b"bye", None), (b"A", None)])
 
 
-@pytest.mark.parametrize("least_bytes, broadcast, revisits", [(0, 100, "acdf"), (1, 0, "acd")])
-def test_later_equal_payloads_revisit_the_first(spark, source, tmp_path, least_bytes, broadcast, revisits):
+@pytest.mark.parametrize("least_bytes, revisits", [(0, "acdf"), (1, "acd")])
+def test_later_equal_payloads_revisit_the_first(spark, source, tmp_path, least_bytes, revisits):
     pages = [("a", b"same", 2003), ("b", b"same", 2001), ("c", b"same", 2001), ("d", b"same", 2002)]
     pages += [("e", b"", 2001), ("f", b"", 2002), ("g", b"other", 2001)]
     fetched = (record(f"http://{name}", HTTP + payload, date=f"{year}0101000000") for name, payload, year in pages)
     (source / "one.arc").write_bytes(b"".join(arc(1, *fetched)))
-    convert_arc(spark, str(source), str(tmp_path / "warc"), least_bytes, broadcast_revisits=broadcast)
+    convert_arc(spark, str(source), str(tmp_path / "warc"), least_bytes)
 
     records = {row.url[-1]: row for row in read_warc(spark, str(tmp_path / "warc")).collect() if row.url}
     assert {name: row.record_type for name, row in records.items()} == {
@@ -96,6 +97,31 @@ def test_later_equal_payloads_revisit_the_first(spark, source, tmp_path, least_b
         assert (row.http_headers, row.payload, row.payload_digest) == (HTTP, b"", sha1(first.payload))
 
 
+def test_many_revisits_are_written_in_parts_that_read_only_their_own_files(spark, source, tmp_path, monkeypatch):
+    for number, name in enumerate(["a", "b c", "b%20c", "é", "m", "z"]):
+        payloads = [b"only in %d" % number, *[b"same"] * (3 * (name not in "amz"))]
+        fetched = (record(f"http://{number}/{at}", HTTP + payload) for at, payload in enumerate(payloads))
+        (source / f"{name}.arc").write_bytes(b"".join(arc(1, *fetched)))
+    convert_arc(spark, str(source), str(tmp_path / "at_once"))
+
+    files_read = []
+
+    def inspected(part):
+        if "binaryFile" in physical_plan(part):
+            assert "Exchange hashpartitioning" not in physical_plan(part)
+            scan = part._jdf.queryExecution().sparkPlan().collectLeaves().head()
+            files_read.append(scan.selectedPartitions().totalNumberOfFiles())
+        return part
+
+    monkeypatch.setattr(arc_conversion, "write_warc", lambda parts, path: write_warc(map(inspected, parts), path))
+    convert_arc(spark, str(source), str(tmp_path / "in_parts"), broadcast_bytes=1)
+    assert len(files_read) == 3 and sum(files_read) == 6
+
+    at_once, in_parts = (read_warc(spark, str(tmp_path / name)) for name in ("at_once", "in_parts"))
+    assert bag(in_parts.drop("file", "offset")) == bag(at_once.drop("file", "offset"))
+    assert bag(in_parts.groupBy("record_type").count()) == bag([("warcinfo", 6), ("response", 7), ("revisit", 8)])
+
+
 def test_damage_is_reported_and_the_rest_is_converted(spark, source, tmp_path):
     damaged = arc(
         1,

@@ -5,9 +5,9 @@ from collections.abc import Iterator
 from datetime import datetime
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from touchline.llm.archive_files import read_block, read_records, split_http
+from touchline.llm.archive_files import read_block, read_files, read_records, split_http
 
 FILE_HEADER_SCHEME = "filedesc:"
 
@@ -35,7 +35,12 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     line that does not fit the file's version, `bad_length` for content that does not end where it is declared
     to, and `bad_compression` for the unreadable rest of a file.
     """
-    return read_records(spark, path, _records, _COLUMNS)
+    return parse_arc(read_files(spark, path))
+
+
+def parse_arc(files: DataFrame, skipped: Column | None = None) -> DataFrame:
+    """Do as `read_arc` for some rows of `read_files`, leaving out the records at each one's `skipped` offsets."""
+    return read_records(files, _records, _COLUMNS, skipped)
 
 
 def _records(stream: BinaryIO) -> Iterator[dict]:

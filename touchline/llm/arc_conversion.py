@@ -5,19 +5,23 @@ does have, so converting the same files again gives the same records.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.arc import FILE_HEADER_SCHEME, read_arc
+from touchline.llm.arc import FILE_HEADER_SCHEME, parse_arc
+from touchline.llm.archive_files import read_files
 from touchline.llm.warc import block, digest, write_warc
 from touchline.operators.joins import splittable_join
+from touchline.operators.ordered import ordered_groups, total
 from touchline.session import materialised, staging
 
-# The ids of up to this many revisits, at about 100 bytes each, are broadcast. More are joined by a shuffle.
-BROADCAST_REVISITS = 500_000
+# The places of revisits are broadcast in parts of this size, which holds some eight million.
+BROADCAST_BYTES = 64 * 1024**2
 
+_BYTES_PER_OFFSET, _BYTES_PER_ROW = 8, 64
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE, _UNKNOWN_TYPE = "application/http; msgtype=response", "application/octet-stream"
 _UNKNOWN_ADDRESSES = ("0", "0.0.0.0")
@@ -29,18 +33,20 @@ def convert_arc(
     warc_path: str,
     min_revisit_bytes: int = 0,
     precedence: Sequence[Column | str] = ("date",),
-    broadcast_revisits: int = BROADCAST_REVISITS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Write a WARC record for every sound record of the ARC files into the new folder `warc_path`.
 
     Of the responses with equal payloads of at least `min_revisit_bytes`, empty ones included, the first by
     `precedence` keeps its payload; nulls come first, and ties go by file and place. The others become revisit
     records, which keep their HTTP headers and refer to it. One pass over the files finds them from digests
-    alone, and a second writes. Without records the folder holds none.
+    alone, and a second writes. That one takes as many files at a time as have `broadcast_bytes` of revisits'
+    places, so each file is read twice in all and no payload is shuffled. Without records the folder holds none.
 
     Returns the `file`, `offset`, `url` and `error` of what was too damaged to convert.
     """
-    records = as_warc_records(read_arc(spark, arc_path))
+    files = read_files(spark, arc_path)
+    records = as_warc_records(parse_arc(files))
     is_compared = (F.col("record_type") == "response") & (F.length("payload") >= min_revisit_bytes)
     keys = (F.col(key) if isinstance(key, str) else key for key in precedence)
     rank = F.struct(*(key.alias(f"key_{at}") for at, key in enumerate(keys)), "file", "offset")
@@ -50,12 +56,8 @@ def convert_arc(
     with staging(spark) as stage:
         index = stage(records.withColumns({"content_key": content_key, "rank": rank}).drop("payload"))
         revisits = stage(_revisits(index.where(F.isnotnull("content_key"))))
-        revisit_ids = revisits.select("record_id")
-        if revisits.count() <= broadcast_revisits:
-            revisit_ids = F.broadcast(revisit_ids)
-        whole = records.where(F.isnull("error")).join(revisit_ids, "record_id", "left_anti")
-        converted = whole.unionByName(revisits, allowMissingColumns=True)
-        write_warc(converted.withColumn("block_digest", digest(block())), warc_path)
+        parts = chain(_whole_records(files, revisits, broadcast_bytes, stage), [revisits])
+        write_warc((part.withColumn("block_digest", digest(block())) for part in parts), warc_path)
         return materialised(index.where(F.isnotnull("error")).select("file", "offset", "url", "error"))
 
 
@@ -99,5 +101,24 @@ def _revisits(responses: DataFrame) -> DataFrame:
         F.col("first.record_id").alias("refers_to"),
         F.col("first.url").alias("refers_to_url"),
         F.col("first.date").alias("refers_to_date"),
-        *("record_id", "date", "url", "ip_address", "payload_digest", "content_type", "http_headers"),
+        F.lit(b"").alias("payload"),
+        *("record_id", "date", "url", "ip_address", "payload_digest", "content_type", "http_headers", "file", "offset"),
     )
+
+
+def _whole_records(files: DataFrame, revisits: DataFrame, limit: int, stage: Callable) -> Iterator[DataFrame]:
+    """Yield the sound records that are no revisits, for one range of file names after another.
+
+    The places of a range's revisits exceed `limit` bytes by less than those of one file.
+    """
+    places = stage(revisits.groupBy("file").agg(F.collect_list("offset").alias("offsets")))
+    size = _BYTES_PER_ROW + F.octet_length("file") + _BYTES_PER_OFFSET * F.size("offsets").cast("bigint")
+    summed = ordered_groups(places.select("file", size.alias("size")), [], ["file"]).running(end=total(F.col("size")))
+    ranges = summed.rows().groupBy(F.ceil(F.col("end") / limit)).agg(F.min("file").alias("first"))
+    cuts = sorted(row.first for row in ranges.collect())[1:]
+    no_references = dict.fromkeys(("profile", "refers_to", "refers_to_url", "refers_to_date"), F.lit(None))
+    for start, end in pairwise(["", *cuts, None]):
+        in_range = (F.col("file") >= start) & (end is None or F.col("file") < end)
+        marked = files.where(in_range).join(F.broadcast(places.where(in_range)), "file", "left")
+        records = as_warc_records(parse_arc(marked, skipped=F.col("offsets")))
+        yield records.where(F.isnull("error")).withColumns(no_references)

@@ -5,11 +5,13 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,13 +23,18 @@ _BATCH_BYTES = 4 * 1024**2
 _END_OF_HTTP_HEADERS = re.compile(rb"\n\r?\n")
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Return the URL `file` and the `content` of each file. Those that a filter on `file` rejects are not opened."""
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"), "content")
+
+
 def read_records(
-    spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], columns: str
+    files: DataFrame, parse: Callable[[BinaryIO], Iterator[dict]], columns: str, skipped: Column | None = None
 ) -> DataFrame:
     """Return the records that `parse` finds in each plain or gzipped file, with `file`, `offset` and `error`.
 
     A task holds one file as stored, and inflates and hands on its records a few megabytes at a time. Where the
-    compression is damaged, a last row for that file says so.
+    compression is damaged, a last row for that file says so. `skipped` is a file's array of offsets to leave out.
     """
     schema = StructType.fromDDL(f"file string, offset bigint, {columns}, error string")
     arrow_schema = to_arrow_schema(schema)
@@ -41,16 +48,19 @@ def read_records(
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows, sent = [], 0
+            for file, content, offsets in zip(batch["file"].to_pylist(), batch["content"], batch["skipped"]):
+                rows, sent, unwanted = [], 0, set(offsets.as_py() or ())
                 for record in records_of(content.as_buffer()):
+                    if record.get("offset") in unwanted:
+                        continue
                     rows.append({"file": file, **record})
                     if record.get("offset", 0) - sent > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                         rows, sent = [], record["offset"]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse_files, schema)
+    skipped = F.lit(None).cast("array<bigint>") if skipped is None else skipped
+    return files.select("file", "content", skipped.alias("skipped")).mapInArrow(parse_files, schema)
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -71,10 +81,12 @@ def split_http(block: bytes, is_http: bool) -> dict:
     return {"http_headers": block[:cut], "payload": block[cut:]}
 
 
-def write_records(rows: DataFrame, record: Column, path: str, suffix: str, gzip_level: int = 1) -> None:
+def write_records(
+    rows: DataFrame | Iterable[DataFrame], record: Column, path: str, suffix: str, gzip_level: int = 1
+) -> None:
     """Write the bytes of `record` to a new folder, a file per task and a gzip member per record.
 
-    The folder appears only once it is complete.
+    Several tables are written one after another. The folder appears only once it is complete.
     """
 
     def gzip_members(records: list[bytes]) -> list[bytes]:
@@ -83,12 +95,15 @@ def write_records(rows: DataFrame, record: Column, path: str, suffix: str, gzip_
         members = (gzip.compress(content, gzip_level, mtime=0) for content in records)
         return [(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]
 
-    target = Folder(rows.sparkSession, path)
+    tables = iter([rows] if isinstance(rows, DataFrame) else rows)
+    first = next(tables)
+    target = Folder(first.sparkSession, path)
     if target.exists():
         raise FileExistsError(target.path)
-    unfinished = Folder(rows.sparkSession, f"{target.path}.writing-{uuid.uuid4().hex}")
-    members = rows.select(over_texts(gzip_members, "binary", record).cast("string"))
-    members.write.option("maxRecordsPerFile", 0).text(unfinished.path, compression="none", lineSep="\0")
+    unfinished = Folder(first.sparkSession, f"{target.path}.writing-{uuid.uuid4().hex}")
+    for table in chain([first], tables):
+        writer = table.select(over_texts(gzip_members, "binary", record).cast("string")).write.mode("append")
+        writer.option("maxRecordsPerFile", 0).text(unfinished.path, compression="none", lineSep="\0")
     for name in unfinished.names():
         if name.endswith(".txt"):
             unfinished.child(name).rename(unfinished.child(name.removesuffix(".txt") + suffix))

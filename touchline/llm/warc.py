@@ -4,13 +4,13 @@ A *record* is a row with the columns that `HEADERS` names, and its content as `h
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.archive_files import read_block, read_records, split_http, write_records
+from touchline.llm.archive_files import read_block, read_files, read_records, split_http, write_records
 
 # The columns of a record, all text, and the WARC headers that hold them.
 HEADERS = {
@@ -47,8 +47,8 @@ def block() -> Column:
     return F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("http_headers", "payload")))
 
 
-def write_warc(records: DataFrame, path: str, gzip_level: int = 1) -> None:
-    """Write records as `.warc.gz` files into the new folder `path`, with no shuffle.
+def write_warc(records: DataFrame | Iterable[DataFrame], path: str, gzip_level: int = 1) -> None:
+    """Write one or more tables of records as `.warc.gz` files into the new folder `path`, with no shuffle.
 
     A null header is left out, null content is empty, and line ends inside a header become spaces. Other
     columns are ignored.
@@ -66,7 +66,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     the next record that can be found.
     """
     columns = [*(f"{column} string" for column in HEADERS), "http_headers binary", "payload binary"]
-    return read_records(spark, path, _records, ", ".join(columns))
+    return read_records(read_files(spark, path), _records, ", ".join(columns))
 
 
 def _records(stream: BinaryIO) -> Iterator[dict]:
