@@ -89,6 +89,9 @@ def test_hand_written_lines_are_redacted(spark, tagger):
         ),
         "Questions? Call (555) 010-0199 or +1 (555) 010-0142 now": "Questions? Call [LOCAL_PHONE] or [PHONE] now",
         "Bitte an Frau Ödön Weißling senden.\nSSN: 000-12-3456": "Bitte an Frau [NAME] senden.\nSSN: [ID_NUMBER]",
+        "Reply to renée.weiß@example.org by noon.": "Reply to [MAILBOX] by noon.",
+        "Ask quill [at] example [dot] com for tickets": "Ask [MAILBOX] for tickets",
+        "Tickets are sold on www.example.org/shop from today.": None,
         "Paid with 4111 1111 1111 1111 from 192.0.2.7": "Paid with [CARD] from [IP]",
         "The Northern League began on 12 March 2019. Version 2.0 has 300 pages.": None,
     }

@@ -2,7 +2,8 @@
 
 Email addresses, IP addresses, card numbers and international phone numbers have fixed forms, and are found by
 patterns with checks. What only its context gives away, such as names, street addresses and dates of birth, is
-found by a conditional random field over word shapes that is trained from a small labelled table.
+found by a conditional random field over word shapes that is trained from a small labelled table. So are the
+email addresses that the pattern misses or cuts short: those with accented letters or a spelt-out at sign.
 """
 
 import re

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.spans import SPANS
 
-# In a format, # is a digit, ? a capital letter, @ a capitalised word, ~ a lower-case word and % a month.
+# In a format, # is a digit, ? a capital letter, @ a capitalised word, ~ a lower-case word, % a month and ^ an at sign.
 _FORMATS = {
     "name": ["@ @", "@ @", "@ @", "@", "@ ?. @", "@ @-@"],
     "address": [
@@ -24,6 +24,10 @@ _FORMATS = {
     "birth_date": ["##/##/19##", "##.##.19##", "19##-##-##", "## % 19##", "% #, 20##"],
     "id_number": ["###-##-####", "?########", "??######?", "########?", "#########"],
     "local_phone": ["(###) ###-####", "###-###-####", "0## #### ####", "0### #######", "0# ## ## ## ##"],
+    "mailbox": [
+        "~^~.com", "~.~^~.org", "@.@^~.de", "~##^~.net", "~.##^~#.~.com", "~_~^~-~.fr", "~.~#^~.~.es",
+        "~ [at] ~ [dot] com", "~.~(at)~.org",
+    ],
 }
 
 _CONTEXTS = {
@@ -42,6 +46,7 @@ _CONTEXTS = {
         "Personalausweis {}", "passeport {}", "DNI {}",
     ],
     "local_phone": ["{}", "call {}", "call me at {}", "Tel. {}", "Phone: {}", "Telefon {}", "teléfono {}"],
+    "mailbox": ["{}", "{}", "{}", "write to {}", "Email: {}", "<{}>"],
 }
 
 # Things that resemble personal data and are none.
@@ -51,6 +56,7 @@ _LOOKALIKES = [
     "################", "order #########", "number ####", "on ## % 20##", "% #, 19##", "20##-##-##",
     "am ##.##.20##", "le ##/##/20##", "el ## % 20##", "in 19##", "19##-20##", "pages ###-###", "(20##)",
     "$#,###.##", "## ~", "### @", "at ##:##", "ISBN ###-#-##-######-#", "~.##.~#.~", '~ = "#?##?#?###??#?"',
+    "~.~.com", "www.~.org/~", "## ^ $#.##", "[~] ~", "~(~)", "? ? ? ? ? ? ? ?", "@ @ @ @ @ @",
     "the street", "a long road", "the name of", "was born in", "to call", "de la @", "de de la la la la la ~",
 ]
 
@@ -103,5 +109,6 @@ def _filled(form: str, chance: random.Random) -> str:
         "@": lambda: _word(chance).capitalize(),
         "~": lambda: _word(chance),
         "%": lambda: chance.choice(_MONTHS),
+        "^": lambda: "@",
     }
-    return re.sub("[#?@~%]", lambda mark: makers[mark[0]](), form)
+    return re.sub("[#?@~%^]", lambda mark: makers[mark[0]](), form)
