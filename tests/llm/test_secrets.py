@@ -114,6 +114,14 @@ def test_a_wrapped_key_ends_before_the_next_word_and_a_list_of_keys_is_found_who
     assert found_in(f"{b64(RSA)}\n" * 3) == [("rsa_private_key", b64(RSA))] * 3
 
 
+@pytest.mark.parametrize("encode", [b64, bytes.hex])
+@pytest.mark.parametrize("separator", ["\n", " "])
+def test_a_key_is_found_in_a_list_of_harmless_values_of_its_width(encode, separator):
+    key, harmless = encode(der(0x30, der(2, b"\1"), der(4, noise(41)))), encode(noise(48))
+    listed = separator.join([harmless, key, harmless, key, harmless, "end"])
+    assert found_in(listed) == [("ec_private_key", key)] * 2
+
+
 PIECES = ["token", "ToKen", "to\u212aen", "API_KEY", "=", ": ", '"', " ", "AKIA", "A1B2C3D", "0123abcd", "é", "\\n"]
 
 

@@ -99,20 +99,18 @@ def _encoded_spans(text: str) -> Iterator[Span]:
     # The dashes are base64 digits too, so the armour is masked.
     text = _ARMOUR.sub(lambda line: "#" * len(line[0]), text)
 
-    at = 0
+    at = next_block = 0
     while first := _FIRST_LINE.search(text, at):
-        lines = [first.span()]
-        found = _confirmed(text, lines, wrapped=False)
-        if not found:
+        at, found = first.end(), _confirmed(text, [first.span()], wrapped=False)
+        if not found and first.start() >= next_block:
             lines = _wrapped_lines(text, first)
             found = _confirmed(text, lines, wrapped=True)
+            # A block that is no secret may be a list, so its lines are still tried singly. The last may open another.
+            next_block = at if found else lines[-1][0]
         if found:
             kind, at = found
             closing = _BEFORE_ARMOUR.match(text, at).end()
             yield kind, opened_at.get(first.start(), first.start()), closed_at.get(closing, at)
-        else:
-            # The last line may belong to something else, so it gets a try of its own.
-            at = max(first.end(), lines[-1][0])
 
 
 def _wrapped_lines(text: str, first: re.Match) -> list[tuple[int, int]]:
