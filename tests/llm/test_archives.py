@@ -79,6 +79,15 @@ def test_both_versions_become_equivalent_records(spark, source, tmp_path):
     assert bag(payloads) == bag([(TRICKY, None), (b"bye", None), (b"A", None)])
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_content_type_may_have_parameters(spark, source, version):
+    kinds = ["text/html; charset=utf-8", "multipart/mixed; boundary=x; charset=ascii", "text/plain;", "no-type"]
+    fetched = (record("http://example.org/a; b=c", b"body", version, kind=kind) for kind in kinds)
+    (source / "one.arc").write_bytes(b"".join(arc(version, *fetched)))
+    read = read_arc(spark, str(source)).where("offset > 0").select("url", "content_type", "payload", "error")
+    assert bag(read) == bag(("http://example.org/a; b=c", kind, b"body", None) for kind in kinds)
+
+
 @pytest.mark.parametrize("least_bytes, revisits", [(0, "acdf"), (1, "acd")])
 def test_later_equal_payloads_revisit_the_first(spark, source, tmp_path, least_bytes, revisits):
     pages = [("a", b"same", 2003), ("b", b"same", 2001), ("c", b"same", 2001), ("d", b"same", 2002)]

@@ -16,10 +16,16 @@ _HEADER_FIELDS = {
     1: ("url", "ip_address", "date", "content_type", "length"),
     2: ("url", "ip_address", "date", "content_type", "status", "checksum", "location", "place", "name", "length"),
 }
+# A field is one word, but old crawlers left spaces in URLs and before the parameters of a content type.
 _FIELD_FORMS = {
-    "url": re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:.*", re.DOTALL),
-    "date": re.compile(r"[0-9]{14}"),
-    "length": re.compile(r"[0-9]{1,18}"),
+    "url": r"[A-Za-z][A-Za-z0-9+.-]*+:.*",
+    "date": r"[0-9]{14}",
+    "content_type": r"[^ ]*+(?:(?<=;) [^ =]++=[^ ]*+)*+",
+    "length": r"[0-9]{1,18}",
+}
+_HEADER_LINES = {
+    version: re.compile(" ".join(f"(?P<{name}>{_FIELD_FORMS.get(name, '[^ ]*+')})" for name in names))
+    for version, names in _HEADER_FIELDS.items()
 }
 _COLUMNS = """arc_version int, url string, ip_address string, captured_at timestamp_ntz, content_type string,
     status string, checksum string, location string, http_headers binary, payload binary"""
@@ -71,18 +77,16 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _header(line: bytes, version: int) -> dict | None:
-    """Parse a header line from the right, since old crawlers left spaces in URLs."""
-    names = _HEADER_FIELDS[version]
+    """Return the fields of a header line, or None if it is not one of that version."""
     try:
         text = line.decode()
     except UnicodeDecodeError:
         text = line.decode("latin-1")
-    fields = dict(zip(names, text.rstrip("\r\n").rsplit(" ", len(names) - 1)))
-    if len(fields) < len(names) or not all(form.fullmatch(fields[name]) for name, form in _FIELD_FORMS.items()):
+    if not (fields := _HEADER_LINES[version].fullmatch(text.rstrip("\r\n"))):
         return None
     try:
         captured_at = datetime.fromisoformat(f"{fields['date'][:8]}T{fields['date'][8:]}")
     except ValueError:
         return None
-    known = {name: value for name, value in fields.items() if value not in ("-", "")}
+    known = {name: value for name, value in fields.groupdict().items() if value not in ("-", "")}
     return {**known, "arc_version": version, "captured_at": captured_at, "length": int(fields["length"])}
