@@ -1,8 +1,15 @@
+from contextlib import nullcontext
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.failures import losing_shuffles
-from tests.support import assert_equals_sql
+from tests.support import arrow_table, assert_equals_sql, bag, frame
+from touchline.operators.messages import encode_events
 from touchline.queries import jobs, streams, teams
+from touchline.schemas import LIVE_EVENTS, MESSAGES
+from touchline.streaming import consumer
 
 
 @pytest.mark.parametrize(
@@ -17,3 +24,16 @@ def test_a_result_is_right_when_shuffled_rows_are_lost(spark, odd_export, query,
     with losing_shuffles(spark) as lost:
         assert_equals_sql(query(spark, odd_export), odd_export, statement)
     assert lost
+
+
+def test_copies_get_gapless_ids_when_a_batch_is_decoded_anew_for_every_use(spark, store, tmp_path, monkeypatch):
+    payload = encode_events(frame(spark, LIVE_EVENTS, [{"id": 1, "match_id": 7}])).first().payload
+    message = {"topic_offset": 0, "topic_partition": 0, "broker_time": datetime(2025, 3, 1), "payload": payload}
+    (tmp_path / "topic").mkdir()
+    pq.write_table(arrow_table(MESSAGES, [message] * 500), tmp_path / "topic" / "0.parquet")
+    monkeypatch.setattr(consumer, "cached", nullcontext)
+    with losing_shuffles(spark) as lost:
+        messages = spark.readStream.schema(MESSAGES.ddl).parquet(str(tmp_path / "topic"))
+        consumer.start_event_consumer(messages, store).awaitTermination()
+    assert lost
+    assert bag(store.read(LIVE_EVENTS).select("id", "match_id")) == bag((n, 7) for n in range(1, 501))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,12 @@ from touchline.operators.messages import decode_messages
 from touchline.operators.payloads import sound
 from touchline.plans.live_page import LiveFeed
 from touchline.schemas import EVENT_VALUES, LIVE_EVENTS, REJECTED_MESSAGES, TableSpec
-from touchline.session import spread, staging
+from touchline.session import spread
 from touchline.sources.serial import append_numbered
 from touchline.sources.store import Store
 from touchline.sources.tables import Table
 from touchline.sources.topics import Topic
-from touchline.streaming.runner import start_job
+from touchline.streaming.runner import cached, start_job
 
 DEFAULT_GROUP = "touchline"
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "topic_offset")
@@ -33,15 +33,14 @@ UNIQUE_EVENT_REJECTS = replace(REJECTED_MESSAGES, name="unique_event_rejects")
 @contextmanager
 def _sound_events(batch: DataFrame, rejects: Table, label: str) -> Iterator[tuple[DataFrame, int]]:
     """Decode a batch once, append its bad messages to `rejects`, and yield the others with their number."""
-    # `delivery` tells copies of a message apart, so that even a flood of them is numbered in parallel.
-    # Staging fixes its values, which a recomputation would not.
-    kept = {"delivery": F.monotonically_increasing_id(), "payload": F.when(filled("reason"), F.col("payload"))}
-    tally, counts = Observation(), [F.count("*").alias("received"), F.count("reason").alias("bad")]
-    with staging(batch.sparkSession) as stage:
-        decoded = stage(decode_messages(spread(batch)).withColumns(kept).observe(tally, *counts))
-        if tally.get["bad"]:
+    # `delivery` parts the copies of a message by the task that read them, so that even a flood of them is
+    # numbered in parallel. Unlike a row's place in its task, it is the same when lost rows are computed again.
+    kept = {"delivery": F.spark_partition_id(), "payload": F.when(filled("reason"), F.col("payload"))}
+    with cached(decode_messages(spread(batch)).withColumns(kept)) as decoded:
+        received, bad = decoded.agg(F.count("*"), F.count("reason")).first()
+        if bad:
             rejects.append(decoded.where(filled("reason")), label)
-        yield sound(decoded), tally.get["received"] - tally.get["bad"]
+        yield sound(decoded), received - bad
 
 
 def start_event_consumer(
