@@ -54,7 +54,10 @@ def standings_history(standings: DataFrame) -> DataFrame:
 
 
 def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFrame:
-    """Set each team's latest snapshot of a season against its results up to that snapshot."""
+    """Set each team's latest snapshot of a season against its results up to that snapshot.
+
+    Games are summed per kick-off time first, so a match that is stored many times reaches the join as one row.
+    """
     placed = standings.where(filled(*TEAM_SEASON))
     latest = _last_rows(placed, TEAM_SEASON, SNAPSHOT_ORDER)
     cut_offs = placed.groupBy(*TEAM_SEASON).agg(F.max("updated_at").alias("updated_at"))
@@ -63,17 +66,22 @@ def standings_reconciliation(standings: DataFrame, matches: DataFrame) -> DataFr
         "counted_points": "points",
         "counted_goals": "goals_for",
     }
-    games = played_games(matches).withColumn("season_year", season_year())
-    counted = (
-        splittable_join(games, cut_offs, TEAM_SEASON)
-        .where(F.col("match_date") < F.col("updated_at"))
-        .groupBy(*TEAM_SEASON)
+    by_kickoff = (
+        played_games(matches)
+        .withColumn("season_year", season_year())
+        .groupBy(*TEAM_SEASON, "match_date")
         .agg(
             F.count("*").alias("counted_games"),
             F.sum("points").alias("counted_points"),
             sum_or_zero("scored").alias("counted_goals"),
         )
     )
+    counted = (
+        splittable_join(by_kickoff, cut_offs, TEAM_SEASON)
+        .where(F.col("match_date") < F.col("updated_at"))
+        .groupBy(*TEAM_SEASON)
+        .agg(*(F.sum(name).alias(name) for name in reported))
+    )
     agrees = all_of(F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in reported.items())
     return (
         latest.join(counted, list(TEAM_SEASON), "left")
