@@ -1,6 +1,7 @@
 """Each job gets its input in shuffled batches, is restarted for every one, and has to replay one."""
 
 import json
+import os
 import random
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -234,7 +235,10 @@ def test_a_batch_reads_and_writes_only_its_own_days(spark, store, tmp_path, monk
         patch.setattr(Table, "read", watched_read)
         for batches in (range(10), range(10, days)):
             for day in batches:
-                pq.write_table(arrow_table(spec, rows[2 * day : 2 * day + 2]), tmp_path / "source" / f"{day}.parquet")
+                path = tmp_path / "source" / f"{day}.parquet"
+                pq.write_table(arrow_table(spec, rows[2 * day : 2 * day + 2]), path)
+                # Spark takes files by modification time, and those of the same millisecond in any order.
+                os.utime(path, (day, day))
             source = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "source"))
             start(source, store).awaitTermination()
             forget_commit(store, batches[-1])
